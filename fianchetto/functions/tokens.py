@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 # Any run of Unicode White_Space characters (Java's \s under UNICODE_CHARACTER_CLASS).
 WHITE_SPACE = r"(?U)\s+"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def tokens(c: Column | str) -> Column:
     """Tokens of a text column; NULL and blank text give an empty array."""
-    return F.coalesce(F.array_remove(F.split(_col(c), WHITE_SPACE), ""), EMPTY_STRINGS)
+    return F.coalesce(F.array_remove(F.split(_col(c), WHITE_SPACE), ""), empty_strings())
 
 
 def distinct_tokens(c: Column | str) -> Column:
@@ -35,7 +37,7 @@ def element_tokens(c: Column | str) -> Column:
     """Tokens of every element of an array of text, in element order, first
     occurrence kept.  NULL arrays, NULL elements and blank elements give
     nothing, and one element may carry several tags."""
-    arr = F.coalesce(_col(c), EMPTY_STRINGS)
+    arr = F.coalesce(_col(c), empty_strings())
     return F.array_distinct(F.flatten(F.transform(arr, lambda e: tokens(e))))
 
 
