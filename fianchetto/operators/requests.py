@@ -63,7 +63,7 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     else:
         picks = picks.join(score_to_rating, "puzzle_id")
     numbered = picks.withColumn("position", F.row_number().over(
-        Window.partitionBy(*bs.PARAMS).orderBy("rating", "puzzle_id")).cast("int"))
+        Window.partitionBy(*bs.PARAMS).orderBy(F.col("rating").asc_nulls_last(), "puzzle_id")).cast("int"))
     return normalized.select("request_id", *bs.PARAMS).join(numbered, bs.PARAMS)
 
 
