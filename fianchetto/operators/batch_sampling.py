@@ -149,7 +149,7 @@ def picked_positions(probed: DataFrame) -> DataFrame:
     bucket_hi = F.when(last, F.col("max_rating")).otherwise(F.col("x") + F.col("w") - F.lit(1))
     first_pos = F.when((F.col("i") < F.col("k")) & F.col("next_score").isNotNull()
                        & (F.col("next_score") <= bucket_hi), F.col("below") + F.lit(1))
-    per = probed.groupBy(*PARAMS).agg(
+    per = probed.groupBy(*PARAMS, "w", "k").agg(
         F.array_sort(F.collect_list(first_pos)).alias("tier0"),
         F.max(F.when(F.col("i") == 0, F.col("below"))).alias("start"),
         F.max(F.when(F.col("i") == F.col("k"), F.col("below"))).alias("end"))
@@ -158,8 +158,8 @@ def picked_positions(probed: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<bigint>"))
     fill = F.slice(F.array_except(span, F.col("tier0")), 1,
                    F.greatest((total - F.size("tier0")).cast("int"), F.lit(0)))
-    zero = per.select(*PARAMS, F.explode("tier0").alias("pos"), F.lit(0).alias("tier"))
-    one = per.select(*PARAMS, F.explode(fill).alias("pos"), F.lit(1).alias("tier"))
+    zero = per.select(*PARAMS, "w", "k", F.explode("tier0").alias("pos"), F.lit(0).alias("tier"))
+    one = per.select(*PARAMS, "w", "k", F.explode(fill).alias("pos"), F.lit(1).alias("tier"))
     return zero.unionByName(one)
 
 
@@ -174,8 +174,7 @@ def sample_parameter_sets(keyed: DataFrame, params: DataFrame) -> DataFrame:
     probed, rungs = _resolved_probes(keyed, params)
     picks = picked_positions(probed)
     ranked = _ranked(keyed, rungs)
-    geo = with_geometry(params)
-    out = picks.join(ranked, [*KEY, "pos"]).join(geo, PARAMS)
+    out = picks.join(ranked, [*KEY, "pos"])
     bucket = F.least(F.floor((F.col("score") - F.col("min_rating")) / F.col("w")).cast("int"),
                      F.col("k") - F.lit(1))
     return out.select(*PARAMS, "puzzle_id", "score", bucket.alias("bucket"), F.col("tier").cast("int"))
