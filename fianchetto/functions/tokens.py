@@ -44,3 +44,14 @@ def element_tokens(c: Column | str) -> Column:
 def with_wildcard(c: Column | str) -> Column:
     """The tags of a row plus the wildcard ``''`` that stands for "any tag"."""
     return F.array_union(F.array(F.lit("")), _col(c))
+
+
+def any_tokens(c: Column | str, data_type, distinct: bool = True) -> Column:
+    """Tokens of a column that may hold text or a list of text, chosen from
+    its data type.  Tag columns drop repeats (first kept); move lists keep
+    every token."""
+    from pyspark.sql.types import ArrayType
+    if isinstance(data_type, ArrayType):
+        flat = F.flatten(F.transform(F.coalesce(_col(c), empty_strings()), lambda e: tokens(e)))
+        return F.array_distinct(flat) if distinct else flat
+    return distinct_tokens(c) if distinct else tokens(c)

@@ -46,17 +46,16 @@ def newest_per_puzzle(records: DataFrame) -> DataFrame:
 def upsert_puzzles(target: DataFrame, records: DataFrame) -> DataFrame:
     """Apply normalised records to a token-form puzzle table.
 
-    An id's newest record replaces its row when that record's seq is higher
-    than the seq stored with the row (rows without a seq always lose), so
-    re-applying the same or an older batch changes nothing.
+    Target rows and records are unioned and one ``max_by`` per id keeps the
+    row with the highest seq (rows without a seq always lose), so
+    re-applying the same or an older batch changes nothing.  The
+    aggregation combines map-side, so an id with millions of revisions
+    costs one row per map task and there is a single shuffle.
     """
-    newest = newest_per_puzzle(records)
-    both = target.unionByName(newest)
-    winner = both.groupBy("puzzle_id").agg(
-        F.max_by(F.struct(*RECORD_FIELDS, "seq"),
-                 F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))).alias("r"))
-    return winner.select("puzzle_id", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS + ["seq"]]) \
-        .select(*PUZZLE_COLUMNS)
+    order = F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))
+    both = target.select(*PUZZLE_COLUMNS).unionByName(records.select(*PUZZLE_COLUMNS))
+    winner = both.groupBy("puzzle_id").agg(F.max_by(F.struct(*RECORD_FIELDS, "seq"), order).alias("r"))
+    return winner.select("puzzle_id", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS + ["seq"]])
 
 
 def record_links(records: DataFrame, tags_col: str, tag: str) -> DataFrame:
@@ -80,19 +79,20 @@ def insert_new_links(links: DataFrame, records: DataFrame, tags_col: str, tag: s
     link (NULL for links of unknown origin).  A feed-created link is replaced
     only by a record of the same pair with a lower seq, so batches applied in
     any order, or twice, give the same table as one load of everything.
-    Links of unknown origin are never touched.
+    Links of unknown origin are never touched.  Incoming pairs and loaded
+    links meet in one partial ``min_by`` aggregation.
     """
     if "seq" not in links.columns:
         links = links.withColumn("seq", F.lit(None).cast("bigint"))
-    incoming = first_links(records, tags_col, tag)
-    fixed = links.where(F.col("seq").isNull())
-    loaded = links.where(F.col("seq").isNotNull())
-    fresh = incoming.join(fixed.select("puzzle_id", tag), ["puzzle_id", tag], "left_anti")
-    merged = (loaded.unionByName(fresh)
+    fixed = links.where(F.col("seq").isNull()).select("puzzle_id", tag, "rating", "seq")
+    loaded = links.where(F.col("seq").isNotNull()).select("puzzle_id", tag, "rating", "seq")
+    incoming = record_links(records, tags_col, tag).join(fixed.select("puzzle_id", tag),
+                                                         ["puzzle_id", tag], "left_anti")
+    merged = (loaded.unionByName(incoming)
               .groupBy("puzzle_id", tag)
               .agg(F.min_by(F.struct("rating", "seq"), F.col("seq")).alias("r"))
               .select("puzzle_id", tag, F.col("r.rating").alias("rating"), F.col("r.seq").alias("seq")))
-    return fixed.select("puzzle_id", tag, "rating", "seq").unionByName(merged)
+    return fixed.unionByName(merged)
 
 
 def puzzle_tags(puzzles: DataFrame, text_col: str, tag: str) -> DataFrame:

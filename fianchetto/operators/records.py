@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fianchetto.functions.tokens import element_tokens, tokens
-from fianchetto.sources.schemas import FEED_RECORD_COLUMNS
+from pyspark.sql.types import StringType, StructType
+
+from fianchetto.functions.tokens import any_tokens
+from fianchetto.sources.schemas import FEED_RECORD_COLUMNS, TAGS
 
 
 def has_id() -> Column:
@@ -39,17 +41,25 @@ def scan_records(feed: DataFrame) -> DataFrame:
     return distinct_records(feed.select(*FEED_RECORD_COLUMNS))
 
 
-def normalized_columns() -> list[Column]:
+def normalized_columns(schema: StructType | None = None) -> list[Column]:
     """One representation for every loadable record: token arrays for moves
-    and tags, an integer rating, empty text for a missing position."""
+    and tags, an integer rating, empty text for a missing position.
+
+    Moves and tags may arrive as lists or as text; with ``schema`` the
+    tokeniser is chosen from each column's type, otherwise the landed
+    feed's types (text moves, list tags) are assumed.
+    """
+    def kind(name, default):
+        return schema[name].dataType if schema is not None and name in schema.fieldNames() else default
+
     return [
         F.col("seq"),
         F.col("puzzle_id"),
         F.coalesce(F.col("fen"), F.lit("")).alias("fen"),
-        tokens("moves").alias("moves"),
+        any_tokens("moves", kind("moves", StringType()), distinct=False).alias("moves"),
         F.col("rating").try_cast("int").alias("rating"),
-        element_tokens("themes").alias("themes"),
-        element_tokens("opening_tags").alias("openings"),
+        any_tokens("themes", kind("themes", TAGS)).alias("themes"),
+        any_tokens("opening_tags", kind("opening_tags", TAGS)).alias("openings"),
     ]
 
 
@@ -59,13 +69,13 @@ def normalize_valid(feed: DataFrame) -> DataFrame:
     Used where the consumer is insensitive to replays (newest-per-id and
     first-per-pair aggregations), which saves a shuffle on seq.
     """
-    return feed.where(is_valid()).select(*normalized_columns())
+    return feed.where(is_valid()).select(*normalized_columns(feed.schema))
 
 
 def feed_normalize(feed: DataFrame) -> DataFrame:
     """One normalised row per distinct seq of the loadable records."""
     return distinct_records(feed.where(is_valid()).select(*FEED_RECORD_COLUMNS)) \
-        .select(*normalized_columns())
+        .select(*normalized_columns(feed.schema))
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:

@@ -183,3 +183,18 @@ def test_count_labels(spark):
     df = spark.createDataFrame([(999,), (1999,), (4000000,)], "n bigint")
     assert [r[0] for r in df.select(labels.count_label(F.col("n"))).collect()] == ["999", "1K+", "4000K+"]
     assert df.select(labels.thousands(F.col("n"))).collect()[2][0] == "4,000,000"
+
+
+@pytest.mark.parametrize("moves_type,moves,themes_type,themes", [
+    ("string", " e2e4\te7e5  g1f3 ", "array<string>", ["fork pin", "fork"]),
+    ("array<string>", ["e2e4", "e7e5 g1f3"], "string", "fork  pin fork"),
+    ("string", None, "string", None),
+])
+def test_records_arrive_as_text_lists_or_null(spark, moves_type, moves, themes_type, themes):
+    schema = (f"seq bigint, puzzle_id string, fen string, moves {moves_type}, rating bigint, "
+              f"themes {themes_type}, opening_tags {themes_type}")
+    df = spark.createDataFrame([(1, "p", None, moves, 1500, themes, themes)], schema)
+    row = records.feed_normalize(df).first()
+    want_moves = [] if moves is None else ["e2e4", "e7e5", "g1f3"]
+    want_tags = [] if themes is None else ["fork", "pin"]
+    assert (row["fen"], row["moves"], row["themes"], row["openings"]) == ("", want_moves, want_tags, want_tags)
