@@ -79,15 +79,16 @@ def insert_new_links(links: DataFrame, records: DataFrame, tags_col: str, tag: s
     link (NULL for links of unknown origin).  A feed-created link is replaced
     only by a record of the same pair with a lower seq, so batches applied in
     any order, or twice, give the same table as one load of everything.
-    Links of unknown origin are never touched.  Incoming pairs and loaded
-    links meet in one partial ``min_by`` aggregation.
+    Links of unknown origin are never touched.  Incoming pairs are first
+    reduced to one row per pair by a partial aggregation, so the hot
+    puzzle's many revisions shrink before any shuffle.
     """
     if "seq" not in links.columns:
         links = links.withColumn("seq", F.lit(None).cast("bigint"))
     fixed = links.where(F.col("seq").isNull()).select("puzzle_id", tag, "rating", "seq")
     loaded = links.where(F.col("seq").isNotNull()).select("puzzle_id", tag, "rating", "seq")
-    incoming = record_links(records, tags_col, tag).join(fixed.select("puzzle_id", tag),
-                                                         ["puzzle_id", tag], "left_anti")
+    incoming = first_links(records, tags_col, tag).join(fixed.select("puzzle_id", tag),
+                                                        ["puzzle_id", tag], "left_anti")
     merged = (loaded.unionByName(incoming)
               .groupBy("puzzle_id", tag)
               .agg(F.min_by(F.struct("rating", "seq"), F.col("seq")).alias("r"))
