@@ -40,15 +40,25 @@ def worksheet_rows(selection: DataFrame, normalized: DataFrame, puzzles: DataFra
         trigger.alias("trigger"), "summary")
 
 
-def answer_key_rows(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame) -> DataFrame:
+def answer_key_rows(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame,
+                    algebraic: bool = False) -> DataFrame:
+    """Answer-key rows.  With ``algebraic`` the solution moves are written in
+    standard algebraic notation, computed once per selected puzzle."""
     rows = _with_request(selection, normalized, puzzles)
     sizes = selection.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("set_size"))
     trigger = F.try_element_at(tokens("moves"), F.lit(1))
     black = (chess.black_to_play(F.col("fen")) + F.when(trigger.isNotNull(), 1).otherwise(0)) % 2 == 1
+    if algebraic:
+        from fianchetto.operators.rules import san_solution
+        chosen = puzzles.join(selection.select("puzzle_id").distinct(), "puzzle_id", "left_semi")
+        rows = rows.join(san_solution(chosen), "puzzle_id")
+        solution = F.col("solution")
+    else:
+        solution = solution_line()
     return rows.join(sizes, "request_id").select(
         "request_id", F.col("position").cast("int").alias("number"), "puzzle_id",
         F.col("rating").cast("int"), side_to_move(black).alias("side_to_move"),
-        solution_line().alias("solution"), "set_size", "summary")
+        solution.alias("solution"), "set_size", "summary")
 
 
 def export_summary(requests: DataFrame, worksheet: DataFrame, selection: DataFrame) -> DataFrame:

@@ -80,6 +80,12 @@ def answer_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.answer_key_rows(selection, normalized, puzzles)
 
 
+def answer_key_san(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer keys with solutions in standard algebraic notation."""
+    _, puzzles, normalized, selection = _export_inputs(spark, folder)
+    return sheets.answer_key_rows(selection, normalized, puzzles, algebraic=True)
+
+
 def export_worksheets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole export job.  The selection is written once and the three
     tables are derived from the written copy, so they agree with each other;

@@ -198,3 +198,51 @@ def test_records_arrive_as_text_lists_or_null(spark, moves_type, moves, themes_t
     want_moves = [] if moves is None else ["e2e4", "e7e5", "g1f3"]
     want_tags = [] if themes is None else ["fork", "pin"]
     assert (row["fen"], row["moves"], row["themes"], row["openings"]) == ("", want_moves, want_tags, want_tags)
+
+
+LEGALITY = [
+    # Position, moves, first illegal ply (None when every move is legal).
+    ("rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq - 0 1", "e2e4 e7e5 g1f3 b8c6", None),
+    ("r3k2r/8/8/8/8/8/8/R3K2R w KQkq - 0 20", "e1g1 e8c8", None),
+    ("4k3/8/8/3pP3/8/8/8/4K3 w - d6 0 30", "e5d6 e8d7", None),
+    ("4k3/8/8/8/8/8/1p2K3/R7 b - - 0 50", "b2a1q e2d3", None),
+    ("4k3/8/8/8/8/8/4P3/4K3 w - - 0 60", "e2e5", 0),
+    ("R3k3/8/8/8/8/8/8/R3K3 w - - 0 1", "a1a7 e8f8", 1),
+    ("r3k2r/8/8/8/8/8/8/R3K2R w Qkq - 0 20", "e1g1", 0),
+    ("r3k2r/8/8/8/2b5/8/8/R3K2R w KQkq - 0 20", "e1g1", 0),
+    ("4k3/8/8/8/8/8/4P3/4K3 b - - 0 60", "e2e3", 0),
+    ("4k3/8/8/8/8/8/8/R3K3 w - - 0 1", "a1h8", 0),
+]
+
+
+def test_move_legality(spark):
+    from fianchetto.operators import rules
+    df = spark.createDataFrame([(f"m{i}", fen, mv, 1000, "t", None) for i, (fen, mv, _) in enumerate(LEGALITY)],
+                               schemas.STORED_PUZZLES)
+    got = {r["puzzle_id"]: r["ply"] for r in rules.moves_legality(df).collect()}
+    assert got == {f"m{i}": ply for i, (_, _, ply) in enumerate(LEGALITY) if ply is not None}
+
+
+def test_algebraic_solution_lines(spark):
+    from fianchetto.operators import rules
+    got = {r["puzzle_id"]: r["solution"] for r in rules.san_solution(seed_puzzles(spark)).collect()}
+    assert got["s0"] == "1... e5 2. Nf3 Nc6"
+    assert got["s2"] == "20... O-O-O"
+    assert got["s3"] == "21. Ra8+ Kb7 22. Rxd8"
+    assert got["s5"] == "51. Kd3"
+    assert got["s6"] == "-" and got["s7"] == "-"
+
+
+def test_algebraic_disambiguation_and_promotion(spark):
+    from fianchetto.operators import rules
+    df = spark.createDataFrame([
+        ("d1", "4k3/8/8/8/8/8/4K3/R6R b - - 0 1", "e8d8 a1d1", 1000, "t", None),
+        ("d0", "4k3/8/8/8/8/8/8/R3K2R b - - 0 1", "e8d8 a1d1", 1000, "t", None),
+        ("d2", "4k3/P7/8/8/8/8/8/4K3 b - - 0 1", "e8f7 a7a8q", 1000, "t", None),
+        ("d3", "4k3/8/8/8/8/8/N7/4K1N1 b - - 0 1", "e8f7 a2b4", 1000, "t", None),
+    ], schemas.STORED_PUZZLES)
+    got = {r["puzzle_id"]: r["solution"] for r in rules.san_solution(df).collect()}
+    assert got["d1"] == "2. Rad1+"
+    assert got["d0"] == "2. Rd1+"
+    assert got["d2"] == "2. a8=Q"
+    assert got["d3"] == "2. Nb4"
