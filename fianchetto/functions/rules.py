@@ -82,13 +82,40 @@ def attacks(board: Column, p: Column, sf, sr, tf, tr) -> Column:
             .otherwise(F.lit(False)))
 
 
+STRAIGHT = [(1, 0), (-1, 0), (0, 1), (0, -1)]
+DIAGONAL = [(1, 1), (1, -1), (-1, 1), (-1, -1)]
+KNIGHT = [(1, 2), (2, 1), (2, -1), (1, -2), (-1, -2), (-2, -1), (-2, 1), (-1, 2)]
+KING = STRAIGHT + DIAGONAL
+
+
+def first_on_ray(board: Column, tf, tr, dx: int, dy: int) -> Column:
+    """The first piece met walking from (tf, tr) in direction (dx, dy), or ''."""
+    ray = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7)),
+                                   lambda i: F.coalesce(at(board, tf + i * dx, tr + i * dy), F.lit(""))), "")
+    return F.regexp_extract(ray, r"^\.*([^.])", 1)
+
+
 def attacked_by(board: Column, tf, tr, white: Column) -> Column:
-    """Whether any piece of the given colour attacks (tf, tr)."""
-    def hit(i):
-        p = F.substring(board, i, F.lit(1))
-        mine = F.when(white, is_white(p)).otherwise(is_black(p))
-        return mine & attacks(board, p, file_of(i), rank_of(i), tf, tr)
-    return F.exists(F.sequence(F.lit(1), F.lit(64)), hit)
+    """Whether any piece of the given colour attacks (tf, tr).
+
+    Looks outward from the square: the first piece on each straight and
+    diagonal ray, then the fixed knight, king and pawn squares.
+    """
+    def mine(letter: str) -> Column:
+        return F.when(white, F.lit(letter.upper())).otherwise(F.lit(letter))
+
+    rook_like = F.array(mine("r"), mine("q"))
+    bishop_like = F.array(mine("b"), mine("q"))
+    straight = F.array(*[first_on_ray(board, tf, tr, dx, dy) for dx, dy in STRAIGHT])
+    diagonal = F.array(*[first_on_ray(board, tf, tr, dx, dy) for dx, dy in DIAGONAL])
+    near = F.array(*[F.coalesce(at(board, tf + dx, tr + dy), F.lit("")) for dx, dy in KNIGHT])
+    ring = F.array(*[F.coalesce(at(board, tf + dx, tr + dy), F.lit("")) for dx, dy in KING])
+    # A white pawn attacks from one rank below, a black pawn from one above.
+    behind = F.when(white, F.lit(-1)).otherwise(F.lit(1))
+    pawns = F.array(*[F.coalesce(at(board, tf + dx, tr + behind), F.lit("")) for dx in (-1, 1)])
+    return (F.arrays_overlap(straight, rook_like) | F.arrays_overlap(diagonal, bishop_like)
+            | F.array_contains(near, mine("n")) | F.array_contains(ring, mine("k"))
+            | F.array_contains(pawns, mine("p")))
 
 
 def king_square(board: Column, white: Column) -> Column:
@@ -207,12 +234,30 @@ def next_en_passant(board: Column, move: Column) -> Column:
     return F.when(m.is_pawn & (F.abs(m.dr) == 2) & (m.df == 0), crossed).otherwise(F.lit("-"))
 
 
+def reaches(board: Column, p: Column, sf, sr, tf, tr, ep: Column) -> Column:
+    """Whether piece ``p`` on (sf, sr) could move to (tf, tr) by its pattern
+    (pawn pushes and captures included), ignoring king safety and castling."""
+    white = is_white(p)
+    fwd = F.when(white, F.lit(1)).otherwise(F.lit(-1))
+    start = F.when(white, F.lit(2)).otherwise(F.lit(7))
+    target = at(board, tf, tr)
+    own = F.when(white, is_white(target)).otherwise(is_black(target))
+    df, dr = tf - sf, tr - sr
+    ep_here = F.concat(F.substring(F.lit("abcdefgh"), (tf + 1).cast("int"), F.lit(1)), tr.cast("string")) == ep
+    pawn = (((df == 0) & (dr == fwd) & (target == chess.EMPTY))
+            | ((df == 0) & (dr == fwd * 2) & (sr == start) & (target == chess.EMPTY)
+               & (at(board, sf, sr + fwd) == chess.EMPTY))
+            | ((F.abs(df) == 1) & (dr == fwd) & ((target != chess.EMPTY) | ep_here)))
+    return (target.isNotNull() & ~own
+            & F.when(F.upper(p) == "P", pawn).otherwise(attacks(board, p, sf, sr, tf, tr)))
+
+
 def san(board: Column, move: Column, after: Column | None = None, their_king: Column | None = None,
-        parts: bool = False) -> Column:
-    """A move in standard algebraic notation, with ``+`` when it gives
-    check.  A move from an empty square is left in coordinate notation.
-    Disambiguation considers every same piece that could reach the square,
-    pinned or not."""
+        parts: bool = False, mate: Column | None = None, check: Column | None = None) -> Column:
+    """A move in standard algebraic notation, with ``+`` when it gives check
+    and ``#`` when ``mate`` says it mates.  A move from an empty square is
+    left in coordinate notation.  Disambiguation considers every same piece
+    that could reach the square, pinned or not."""
     m = Move.of_columns(board, move) if parts else Move(board, move)
     dest = F.substring(move, 3, 2)
     capture = (m.target != chess.EMPTY) | (m.is_pawn & (m.df != 0))
@@ -234,6 +279,9 @@ def san(board: Column, move: Column, after: Column | None = None, their_king: Co
             .when(m.is_pawn, pawn).otherwise(piece))
     after = chess.apply_trigger(board, move) if after is None else after
     mover_white = is_white(m.piece)
-    check = F.coalesce(king_in_check(after, ~mover_white, their_king), F.lit(False))
-    notated = F.concat(body, F.when(check, F.lit("+")).otherwise(F.lit("")))
+    if check is None:
+        check = F.coalesce(king_in_check(after, ~mover_white, their_king), F.lit(False))
+    mark = F.when(F.coalesce(mate, F.lit(False)) if mate is not None else F.lit(False), F.lit("#")) \
+        .when(check, F.lit("+")).otherwise(F.lit(""))
+    notated = F.concat(body, mark)
     return F.when(~m.ok | m.piece.isNull() | (m.piece == chess.EMPTY), move).otherwise(notated)

@@ -74,8 +74,11 @@ def moves_legality(puzzles: DataFrame) -> DataFrame:
     checked = _with_after(ply_positions(readable)).withColumn(
         "legal", rules.legal(F.col("board"), F.col("white"), F.col("castling"), F.col("ep"),
                              F.col("uci"), F.col("after"), F.col("_own_king"), parts=True))
-    first_bad = checked.where(~F.col("legal")).groupBy("puzzle_id").agg(
-        F.min_by(F.struct("ply", "uci"), F.col("ply")).alias("b"))
+    # The first illegal ply is found inside the aggregation rather than by a
+    # filter, which the optimizer would push below the legality expression
+    # and so copy it into the scan.
+    first_bad = checked.groupBy("puzzle_id").agg(
+        F.min(F.when(~F.col("legal"), F.struct("ply", "uci"))).alias("b")).where(F.col("b").isNotNull())
     illegal = first_bad.select(
         "puzzle_id", F.col("b.ply").alias("ply"), F.col("b.uci").alias("uci"),
         F.when(F.col("b.ply") == 0, F.lit("illegal_trigger")).otherwise(F.lit("illegal_solution"))
@@ -83,11 +86,56 @@ def moves_legality(puzzles: DataFrame) -> DataFrame:
     return illegal.unionByName(unreadable)
 
 
+def gives_check(plies: DataFrame) -> DataFrame:
+    """Plies (with their move parts and after-board) marked ``_check`` when
+    the move leaves the opponent's king attacked."""
+    mover_white = rules.is_white(F.col("_piece"))
+    return plies.withColumn("_check", F.coalesce(
+        rules.king_in_check(F.col("after"), ~mover_white, F.col("_their_king")), F.lit(False)))
+
+
+def mated(checks: DataFrame) -> DataFrame:
+    """``(puzzle_id, ply)`` of checking moves after which the defender has no
+    legal reply.  Every defender piece is exploded with the squares its
+    pattern reaches; each such reply is tested with the full legality rule
+    and the results are aggregated per ply.  A promotion is tried as a
+    queen, which is legal exactly when any promotion is."""
+    board = F.col("after")
+    defender_white = ~rules.is_white(F.col("_piece"))
+    position = checks.select(
+        "puzzle_id", "ply", board.alias("dboard"), defender_white.alias("dwhite"),
+        rules.next_castling(F.col("castling"), F.col("uci")).alias("dcastling"),
+        rules.next_en_passant(F.col("board"), F.col("uci")).alias("dep"))
+    pieces = position.select("*", F.posexplode(F.split("dboard", "")).alias("i", "p")) \
+        .where(F.when(F.col("dwhite"), rules.is_white(F.col("p"))).otherwise(rules.is_black(F.col("p"))))
+    i = F.col("i") + F.lit(1)
+    sf, sr = rules.file_of(i), rules.rank_of(i)
+    targets = F.filter(F.sequence(F.lit(1), F.lit(64)), lambda t: rules.reaches(
+        F.col("dboard"), F.col("p"), sf, sr, rules.file_of(t), rules.rank_of(t), F.col("dep")))
+    replies = pieces.select("puzzle_id", "ply", "dboard", "dwhite", "dcastling", "dep", "p",
+                            chess.square_name(i).alias("from"), F.explode(targets).alias("t"))
+    to = chess.square_name(F.col("t"))
+    last_rank = F.when(F.col("dwhite"), F.lit("8")).otherwise(F.lit("1"))
+    promo = F.when((F.upper("p") == "P") & (F.substring(to, 2, 1) == last_rank), F.lit("q")).otherwise(F.lit(""))
+    moves = replies.select("puzzle_id", "ply", F.col("dboard").alias("board"), F.col("dwhite").alias("white"),
+                           F.col("dcastling").alias("castling"), F.col("dep").alias("ep"),
+                           F.concat("from", to, promo).alias("uci"))
+    tested = _with_after(moves).select("puzzle_id", "ply", rules.legal(
+        F.col("board"), F.col("white"), F.col("castling"), F.col("ep"), F.col("uci"), F.col("after"),
+        F.col("_own_king"), parts=True).alias("ok"))
+    escapes = tested.groupBy("puzzle_id", "ply").agg(F.max("ok").alias("escapes"))
+    return checks.select("puzzle_id", "ply").join(escapes, ["puzzle_id", "ply"], "left") \
+        .where(~F.coalesce(F.col("escapes"), F.lit(False))).select("puzzle_id", "ply", F.lit(True).alias("_mate"))
+
+
 def san_moves(puzzles: DataFrame) -> DataFrame:
     """Per puzzle, its moves in algebraic notation, in ply order (at most one
     entry per ply of the move list)."""
-    notated = _with_after(ply_positions(puzzles)).withColumn(
-        "san", rules.san(F.col("board"), F.col("uci"), F.col("after"), F.col("_their_king"), parts=True))
+    plies = gives_check(_with_after(ply_positions(puzzles))).checkpoint(eager=True)
+    mates = mated(plies.where(F.col("_check") & (F.col("ply") > 0)))
+    notated = plies.join(mates, ["puzzle_id", "ply"], "left").withColumn(
+        "san", rules.san(F.col("board"), F.col("uci"), F.col("after"), F.col("_their_king"), parts=True,
+                         mate=F.col("_mate"), check=F.col("_check")))
     return notated.groupBy("puzzle_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ply", "san"))), lambda e: e["san"]).alias("san"))
 

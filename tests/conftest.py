@@ -19,7 +19,7 @@ def data_dir(name: str) -> str:
 def spark():
     from fianchetto.session import build_session
     session = build_session("local[8]", app="fianchetto-tests",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")

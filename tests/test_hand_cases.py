@@ -227,6 +227,7 @@ def test_algebraic_solution_lines(spark):
     from fianchetto.operators import rules
     got = {r["puzzle_id"]: r["solution"] for r in rules.san_solution(seed_puzzles(spark)).collect()}
     assert got["s0"] == "1... e5 2. Nf3 Nc6"
+    assert got["s1"] == "4. Qxf7#"
     assert got["s2"] == "20... O-O-O"
     assert got["s3"] == "21. Ra8+ Kb7 22. Rxd8"
     assert got["s5"] == "51. Kd3"
@@ -240,9 +241,13 @@ def test_algebraic_disambiguation_and_promotion(spark):
         ("d0", "4k3/8/8/8/8/8/8/R3K2R b - - 0 1", "e8d8 a1d1", 1000, "t", None),
         ("d2", "4k3/P7/8/8/8/8/8/4K3 b - - 0 1", "e8f7 a7a8q", 1000, "t", None),
         ("d3", "4k3/8/8/8/8/8/N7/4K1N1 b - - 0 1", "e8f7 a2b4", 1000, "t", None),
+        ("m1", "6k1/5ppp/8/8/8/8/8/R3K3 b - - 0 1", "g8h8 a1a8", 1000, "t", None),
+        ("m2", "6k1/5pp1/8/8/8/8/8/R3K3 b - - 0 1", "g8h8 a1a8", 1000, "t", None),
     ], schemas.STORED_PUZZLES)
     got = {r["puzzle_id"]: r["solution"] for r in rules.san_solution(df).collect()}
     assert got["d1"] == "2. Rad1+"
     assert got["d0"] == "2. Rd1+"
     assert got["d2"] == "2. a8=Q"
     assert got["d3"] == "2. Nb4"
+    assert got["m1"] == "2. Ra8#"
+    assert got["m2"] == "2. Ra8+"
