@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fianchetto.operators import catalog as cat
 from fianchetto.operators import profile as prof
+from fianchetto.plans.output import publish_table
 from fianchetto.session import new_run_dir
 from fianchetto.sources import tables
 from fianchetto.sources.store import VersionedStore
@@ -36,21 +37,27 @@ def puzzle_opening_tags(spark: SparkSession, folder: str) -> DataFrame:
 # Link migrations -----------------------------------------------------------
 
 def links_backfill_themes(spark: SparkSession, folder: str) -> DataFrame:
-    """Add missing theme links with a NULL rating; repeating changes nothing."""
-    return cat.backfill_links(tables.theme_links(spark, folder), _puzzles(spark, folder), *THEMES)
+    """Add missing theme links with a NULL rating and publish the table in
+    place of the old one (as a new version); repeating changes nothing."""
+    links = cat.backfill_links(tables.theme_links(spark, folder), _puzzles(spark, folder), *THEMES)
+    return publish_table(spark, "theme_links", links, ["theme", "rating"])
 
 
 def links_backfill_openings(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.backfill_links(tables.opening_links(spark, folder), _puzzles(spark, folder), *OPENINGS)
+    links = cat.backfill_links(tables.opening_links(spark, folder), _puzzles(spark, folder), *OPENINGS)
+    return publish_table(spark, "opening_links", links, ["opening", "rating"])
 
 
 def links_rating_backfill_themes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every theme link's rating overwritten with its puzzle's current one."""
-    return cat.backfill_link_ratings(tables.theme_links(spark, folder), _puzzles(spark, folder), "theme")
+    """Every theme link's rating overwritten with its puzzle's current one;
+    publishes the table and reports how many links now have a rating."""
+    links = cat.backfill_link_ratings(tables.theme_links(spark, folder), _puzzles(spark, folder), "theme")
+    return publish_table(spark, "theme_links", links, ["theme", "rating"], rated=True)
 
 
 def links_rating_backfill_openings(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.backfill_link_ratings(tables.opening_links(spark, folder), _puzzles(spark, folder), "opening")
+    links = cat.backfill_link_ratings(tables.opening_links(spark, folder), _puzzles(spark, folder), "opening")
+    return publish_table(spark, "opening_links", links, ["opening", "rating"], rated=True)
 
 
 def migrate_links(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

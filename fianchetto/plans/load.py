@@ -90,8 +90,11 @@ def feed_ingest_opening_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be loaded, with the reason."""
-    return rec.feed_rejects(tables.feed(spark, folder))
+    """Records that cannot be loaded, with the reason, written to a rejects
+    table (the batch load writes the same table beside the catalogue and
+    loads every valid record regardless)."""
+    from fianchetto.plans.output import publish_table
+    return publish_table(spark, "rejects", rec.feed_rejects(tables.feed(spark, folder)), ["seq"])
 
 
 def feed_normalize(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fianchetto.operators import requests as rq
 from fianchetto.operators import sheets
 from fianchetto.operators.board import start_squares
+from fianchetto.plans.output import publish_table
 from fianchetto.session import new_run_dir
 from fianchetto.sources import tables
 
@@ -24,8 +25,10 @@ def request_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's selection, written as one table keyed by request."""
     requests, puzzles = _load(spark, folder)
-    return rq.request_selection(requests, puzzles)
+    return publish_table(spark, "selections", rq.request_selection(requests, puzzles),
+                         ["request_id", "position"])
 
 
 def request_selection_by_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +74,17 @@ def _export_inputs(spark, folder):
 
 
 def worksheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One worksheet table for all requests, written and read back."""
     _, puzzles, normalized, selection = _export_inputs(spark, folder)
-    return sheets.worksheet_rows(selection, normalized, puzzles)
+    return publish_table(spark, "worksheet_rows", sheets.worksheet_rows(selection, normalized, puzzles),
+                         ["request_id", "number"])
 
 
 def answer_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One answer-key table for all requests, written and read back."""
     _, puzzles, normalized, selection = _export_inputs(spark, folder)
-    return sheets.answer_key_rows(selection, normalized, puzzles)
+    return publish_table(spark, "answer_key_rows", sheets.answer_key_rows(selection, normalized, puzzles),
+                         ["request_id", "number"])
 
 
 def answer_key_san(spark: SparkSession, folder: str) -> DataFrame:
