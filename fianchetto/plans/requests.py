@@ -5,7 +5,6 @@ worksheet and answer-key tables of every request."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fianchetto.operators import requests as rq
 from fianchetto.operators import sheets
