@@ -30,6 +30,7 @@ Everything per parameter set is bounded by ``k + 1 <= 31`` probes and
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,8 +102,35 @@ def _probes(geo: DataFrame) -> DataFrame:
     return probes.withColumn("x", x.cast("int"))
 
 
-def _ladder_and_lookups(keyed: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    counts = keyed.groupBy(*KEY, "score").agg(F.count(F.lit(1)).alias("cnt"))
+def rating_counts(keyed: DataFrame) -> DataFrame:
+    """Candidates per (key, score): a partial aggregation, one row per key
+    and distinct rating."""
+    return keyed.groupBy(*KEY, "score").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def lowest_per_rating(keyed: DataFrame) -> DataFrame:
+    """The 100 lowest ids of every (key, score), ranked.  The window limit is
+    applied before and after the shuffle, so a rating shared by most of the
+    catalogue still moves at most 100 rows per map task."""
+    rn = F.row_number().over(Window.partitionBy(*KEY, "score").orderBy("puzzle_id"))
+    return keyed.withColumn("rn", rn).where(F.col("rn") <= F.lit(MAX_PUZZLES))
+
+
+def ladder(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two small tables every probe and pick is answered from, written
+    once to the shared checkpoint folder: per-rating counts and the lowest
+    100 ids per rating.  Both are bounded by keys x distinct ratings (x 100),
+    not by the catalogue.  The keyed candidates are kept on executor
+    storage only while both are built, so the catalogue is scanned and
+    exploded once and the fan-out never reaches shared storage."""
+    cached = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return rating_counts(cached).checkpoint(eager=True), lowest_per_rating(cached).checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+def _ladder_and_lookups(counts: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
     points = probes.select(*KEY, F.col("x").alias("score")).distinct()
     merged = (counts.select(*KEY, "score", "cnt", F.lit(1).alias("kind"))
               .unionByName(points.select(*KEY, "score", F.lit(None).cast("bigint").alias("cnt"),
@@ -123,20 +151,17 @@ def _ladder_and_lookups(keyed: DataFrame, probes: DataFrame) -> tuple[DataFrame,
     return rungs, lookups
 
 
-def _ranked(keyed: DataFrame, rungs: DataFrame) -> DataFrame:
-    """The 100 lowest ids of every (key, score) with their position in the key.
-    The window limit is applied before and after the shuffle."""
-    rn = F.row_number().over(Window.partitionBy(*KEY, "score").orderBy("puzzle_id"))
-    top = keyed.withColumn("rn", rn).where(F.col("rn") <= F.lit(MAX_PUZZLES))
-    # For a ladder rung, "below" counts the candidates rated under it.
+def _ranked(top: DataFrame, rungs: DataFrame) -> DataFrame:
+    """The lowest ids of every (key, score) with their position in the key:
+    for a ladder rung, "below" counts the candidates rated under it."""
     return top.join(rungs, [*KEY, "score"]).select(
         *KEY, "score", "puzzle_id", (F.col("below") + F.col("rn")).alias("pos"))
 
 
-def _resolved_probes(keyed: DataFrame, params: DataFrame):
+def _resolved_probes(counts: DataFrame, params: DataFrame):
     geo = with_geometry(params)
     probes = _probes(geo)
-    rungs, lookups = _ladder_and_lookups(keyed, probes)
+    rungs, lookups = _ladder_and_lookups(counts, probes)
     probed = probes.join(lookups, [*KEY, "x"], "left").select(
         *PARAMS, "w", "k", "i", "x",
         F.coalesce(F.col("below"), F.lit(0)).alias("below"), "next_score")
@@ -163,17 +188,19 @@ def picked_positions(probed: DataFrame) -> DataFrame:
     return zero.unionByName(one)
 
 
-def sample_parameter_sets(keyed: DataFrame, params: DataFrame) -> DataFrame:
+def sample_parameter_sets(keyed: DataFrame, params: DataFrame, tables=None) -> DataFrame:
     """Selections of distinct normalised parameter sets.
 
     ``keyed`` holds (theme, opening, score, puzzle_id) candidates and
     ``params`` the distinct (theme, opening, min_rating, max_rating,
-    n_puzzles) sets.  Returns one row per (parameter set, pick) with the
+    n_puzzles) sets; ``tables`` may pass the result of :func:`ladder`
+    computed earlier.  Returns one row per (parameter set, pick) with the
     pick's ``puzzle_id``, ``score``, ``bucket`` and ``tier``.
     """
-    probed, rungs = _resolved_probes(keyed, params)
+    counts, top = tables if tables is not None else (rating_counts(keyed), lowest_per_rating(keyed))
+    probed, rungs = _resolved_probes(counts, params)
     picks = picked_positions(probed)
-    ranked = _ranked(keyed, rungs)
+    ranked = _ranked(top, rungs)
     out = picks.join(ranked, [*KEY, "pos"])
     bucket = F.least(F.floor((F.col("score") - F.col("min_rating")) / F.col("w")).cast("int"),
                      F.col("k") - F.lit(1))
@@ -183,7 +210,7 @@ def sample_parameter_sets(keyed: DataFrame, params: DataFrame) -> DataFrame:
 def bucket_match_counts(keyed: DataFrame, params: DataFrame) -> DataFrame:
     """Per parameter set and bucket 0..k-1, the number of candidates in it,
     zero for an empty bucket."""
-    probed, _ = _resolved_probes(keyed, params)
+    probed, _ = _resolved_probes(rating_counts(keyed), params)
     nxt = F.lead("below").over(Window.partitionBy(*PARAMS).orderBy("i"))
     return (probed.withColumn("upper", nxt)
             .where(F.col("i") < F.col("k"))

@@ -54,13 +54,14 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     The picks of a parameter set are numbered once by (rating, puzzle_id),
     then fanned out to the requests that share it; adaptive execution splits
     the join partition of a parameter set that thousands of requests share.
-    The distinct parameter sets and the keyed candidates are each read
-    several times by the plan, so both are checkpointed into the shared
-    checkpoint folder once.
+    The distinct parameter sets and the two small ladder tables are each
+    read several times by the plan, so they are checkpointed into the shared
+    checkpoint folder once; the keyed candidates (a fan-out of the
+    catalogue) are never materialised.
     """
     params = parameter_sets(normalized).checkpoint(eager=True)
-    keyed = keyed_for(params.select(*bs.KEY).distinct()).checkpoint(eager=True)
-    picks = bs.sample_parameter_sets(keyed, params)
+    keyed = keyed_for(params.select(*bs.KEY).distinct())
+    picks = bs.sample_parameter_sets(keyed, params, bs.ladder(keyed))
     if score_to_rating is None:
         picks = picks.withColumn("rating", F.col("score").cast("int"))
     else:

@@ -25,5 +25,5 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, layout: list[st
         counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("rated")).first()
         log.info("%s: %d rows, %d with a rating", name, counts["rows"], counts["rated"])
     else:
-        log.info("%s: %d rows", name, store.published_counts().first()["rows"])
+        log.info("%s: %d rows", name, store.last_counts[name])
     return written

@@ -24,6 +24,8 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: int | None = None
+        self.last_counts: dict[str, int] = {}
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -32,6 +34,10 @@ class VersionedStore:
             return None
 
     def latest_version(self) -> int | None:
+        """The newest published version.  A store that has just published
+        knows it without reading the manifest (one writer is assumed)."""
+        if self._published is not None:
+            return self._published
         m = self._manifest()
         if m is None:
             return None
@@ -75,6 +81,7 @@ class VersionedStore:
             [(version, name, int(rows), note, dt.datetime.now(dt.timezone.utc)) for name, rows in counts.items()],
             "version int, table_name string, rows bigint, note string, committed_at timestamp")
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
+        self._published, self.last_counts = version, counts
         return version
 
     def published_counts(self, version: int | None = None) -> DataFrame:
