@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,15 @@ class VersionedStore:
         counts = {}
         for name, df in tables.items():
             cols = (layout or {}).get(name)
-            out = df.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else df
-            out.write.mode("overwrite").parquet(f"{base}/{name}")
+            # Range partitioning samples its input before shuffling it; keeping
+            # the input on executor storage stops the plan from running twice.
+            src = df.persist(StorageLevel.MEMORY_AND_DISK) if cols else df
+            try:
+                out = src.repartitionByRange(*cols).sortWithinPartitions(*cols) if cols else src
+                out.write.mode("overwrite").parquet(f"{base}/{name}")
+            finally:
+                if cols:
+                    src.unpersist()
             counts[name] = self.spark.read.parquet(f"{base}/{name}").count()
         entry = self.spark.createDataFrame(
             [(version, name, int(rows), note, dt.datetime.now(dt.timezone.utc)) for name, rows in counts.items()],
