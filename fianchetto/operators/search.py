@@ -68,17 +68,25 @@ def number_by_rating(df: DataFrame, name: str = "position", rating: str = "ratin
     return df.withColumn(name, F.row_number().over(Window.orderBy(rating, "puzzle_id")))
 
 
+# Pages reaching past this many rows are cut from a numbered sort instead of
+# a top-k, whose every task would keep offset + limit rows.
+TOP_K_PAGE_LIMIT = 100_000
+
+
 def paginate(matches: DataFrame, limit: int | None, offset: int = 0) -> DataFrame:
     """One page of matches in (rating, puzzle_id) order, numbered from 1.
 
-    With a limit the plan is a distributed top-(offset + limit); without one,
-    every match is returned, numbered after a range-partitioned sort, and the
-    offset is ignored.
+    A shallow page is a distributed top-(offset + limit).  A deep page, or
+    no limit at all (every match, offset ignored), numbers the matches after
+    a range-partitioned sort and keeps the wanted positions.
     """
     cols = matches.columns
     ordered = matches.orderBy("rating", "puzzle_id")
     if limit is None:
         return number_sorted(matches, ["rating", "puzzle_id"]).select("position", *cols)
+    if offset + limit > TOP_K_PAGE_LIMIT:
+        numbered = number_sorted(matches, ["rating", "puzzle_id"])
+        return numbered.where(F.col("position").between(offset + 1, offset + limit)).select("position", *cols)
     page = ordered.offset(offset).limit(limit) if offset else ordered.limit(limit)
     return (page.withColumn("position", (F.row_number().over(Window.orderBy("rating", "puzzle_id"))
                                          + F.lit(offset)).cast("bigint"))
