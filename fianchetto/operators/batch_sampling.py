@@ -50,19 +50,20 @@ def with_geometry(params: DataFrame) -> DataFrame:
             .withColumn("k", F.least(cap, span + F.lit(1)).cast("int")))
 
 
-def keyed_candidates_from_tags(puzzles: DataFrame, keys: DataFrame) -> DataFrame:
+def keyed_candidates_from_tags(puzzles: DataFrame, keys: DataFrame | None) -> DataFrame:
     """(theme, opening, score, puzzle_id) rows of flat stored puzzles for the
-    requested keys, from the puzzles' own tags.  The theme side is pruned to
+    requested keys (every key the catalogue can answer when ``keys`` is
+    None), from the puzzles' own tags.  The theme side is pruned to
     requested themes before the opening side is exploded."""
-    themes = keys.select("theme").distinct()
     rated = puzzles.where(F.col("rating").isNotNull()).select(
         "puzzle_id", F.col("rating").alias("score"),
         with_wildcard(distinct_tokens("themes")).alias("_t"),
         with_wildcard(distinct_tokens("opening_tags")).alias("_o"))
-    by_theme = rated.select("puzzle_id", "score", F.explode("_t").alias("theme"), "_o") \
-        .join(themes, "theme", "left_semi")
+    by_theme = rated.select("puzzle_id", "score", F.explode("_t").alias("theme"), "_o")
+    if keys is not None:
+        by_theme = by_theme.join(keys.select("theme").distinct(), "theme", "left_semi")
     both = by_theme.select("puzzle_id", "score", "theme", F.explode("_o").alias("opening"))
-    return both.join(keys, KEY, "left_semi")
+    return both if keys is None else both.join(keys, KEY, "left_semi")
 
 
 def keyed_candidates_from_links(puzzles: DataFrame, theme_links: DataFrame, opening_links: DataFrame,

@@ -21,10 +21,11 @@ from fianchetto.operators.profile import rating_bounds
 DEFAULT_PUZZLES = 20
 
 
-def normalize_requests(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
-    """One cleaned row per request.  The catalogue's bounds enter the plan as
-    two scalar subqueries, computed once and broadcast."""
-    bounds = rating_bounds(puzzles)
+def normalize_requests(requests: DataFrame, puzzles: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """One cleaned row per request.  The catalogue's bounds (``bounds``, or
+    computed from ``puzzles``) enter the plan as two scalar subqueries,
+    computed once and broadcast."""
+    bounds = rating_bounds(puzzles) if bounds is None else bounds
     b_lo = bounds.select("min_rating").scalar()
     b_hi = bounds.select("max_rating").scalar()
     lo = F.least(F.greatest(F.coalesce(F.col("min_rating"), b_lo), b_lo), b_hi)
@@ -47,7 +48,8 @@ def parameter_sets(normalized: DataFrame) -> DataFrame:
     return normalized.select(*bs.PARAMS).distinct()
 
 
-def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataFrame | None = None) -> DataFrame:
+def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataFrame | None = None,
+                        ladder: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Selections of every request.
 
     ``keyed_for(keys)`` returns the keyed candidates for the requested keys.
@@ -60,8 +62,10 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     catalogue) are never materialised.
     """
     params = parameter_sets(normalized).checkpoint(eager=True)
-    keyed = keyed_for(params.select(*bs.KEY).distinct())
-    picks = bs.sample_parameter_sets(keyed, params, bs.ladder(keyed))
+    if ladder is None:
+        keyed = keyed_for(params.select(*bs.KEY).distinct())
+        ladder = bs.ladder(keyed)
+    picks = bs.sample_parameter_sets(None, params, ladder)
     if score_to_rating is None:
         picks = picks.withColumn("rating", F.col("score").cast("int"))
     else:
@@ -71,13 +75,31 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     return normalized.select("request_id", *bs.PARAMS).join(numbered, bs.PARAMS)
 
 
-def request_selection(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
-    """Every request's selection, judged on the puzzles' own tags."""
-    normalized = normalize_requests(requests, puzzles)
-    sel = select_for_requests(normalized, lambda keys: bs.keyed_candidates_from_tags(puzzles, keys))
+def request_selection(requests: DataFrame, puzzles: DataFrame, prepared: "PreparedCatalogue | None" = None
+                      ) -> DataFrame:
+    """Every request's selection, judged on the puzzles' own tags.  With
+    ``prepared`` the catalogue side is taken from it instead of being built
+    for these requests."""
+    if prepared is None:
+        normalized = normalize_requests(requests, puzzles)
+        sel = select_for_requests(normalized, lambda keys: bs.keyed_candidates_from_tags(puzzles, keys))
+    else:
+        normalized = normalize_requests(requests, puzzles, prepared.bounds)
+        sel = select_for_requests(normalized, None, ladder=prepared.ladder)
     return sel.select("request_id", "position", "puzzle_id", "rating", "tier")
 
 
+class PreparedCatalogue:
+    """The catalogue side of the sampler built once for every key the
+    catalogue can answer, for serving many batches of requests against an
+    unchanging catalogue: its rating bounds and the two ladder tables, all
+    checkpointed into the shared folder."""
+
+    def __init__(self, puzzles: DataFrame):
+        self.bounds = rating_bounds(puzzles).checkpoint(eager=True)
+        self.ladder = bs.ladder(bs.keyed_candidates_from_tags(puzzles, None))
+
+
 def request_selection_by_links(requests: DataFrame, puzzles: DataFrame, theme_links: DataFrame,
                                opening_links: DataFrame) -> DataFrame:
     """Every request's selection as the link tables answer it: matched and

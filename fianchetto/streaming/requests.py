@@ -13,20 +13,24 @@ from fianchetto.streaming.common import landed_stream, run_available
 def stream_request_selection(spark: SparkSession, landing: str, puzzles: DataFrame, out: str,
                              checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer each micro-batch of requests against ``puzzles`` (read whole,
-    unchanged during the run) and write its selections and statuses.
+    unchanged during the run) and write its selections and statuses.  The
+    catalogue side of the sampler is prepared once, before the stream
+    starts, and shared by every batch.
 
     Output is partitioned by batch id and each batch overwrites only its own
     partition, so a batch replayed after a stop replaces its earlier copy
     and every request is emitted once.  Returns all selections written.
     """
 
+    prepared = rq.PreparedCatalogue(puzzles)
+
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            normalized = rq.normalize_requests(batch, puzzles)
-            selection = rq.request_selection(batch, puzzles).withColumn("batch_id", F.lit(batch_id))
+            normalized = rq.normalize_requests(batch, puzzles, prepared.bounds)
+            selection = rq.request_selection(batch, puzzles, prepared).withColumn("batch_id", F.lit(batch_id))
             status = rq.request_status(normalized, selection).withColumn("batch_id", F.lit(batch_id))
             for name, df in (("selections", selection), ("statuses", status)):
                 df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
