@@ -99,3 +99,16 @@ def test_request_stream_equals_batch_selection(spark, scratch):
     got = request_stream.stream_request_selection(spark, f"{scratch}/requests", puzzles, f"{scratch}/out",
                                                   f"{scratch}/ckpt", max_files_per_trigger=2)
     assert norm_rows(got.collect()) == spark_rows(rq.request_selection(reqs, puzzles))
+
+
+def test_stateful_theme_counts_match_statement_across_restart(spark, scratch):
+    from fianchetto.streaming import tag_counts
+    folder = data_dir(FOLDER)
+    landing = land(spark, folder, scratch)
+    extra = tables.feed(spark, folder).where(F.col("source_file").endswith("-late.parquet"))
+    tag_counts.stream_theme_counts(spark, landing, f"{scratch}/store", f"{scratch}/ckpt", max_files_per_trigger=2)
+    extra.write.mode("append").parquet(landing)
+    store = tag_counts.stream_theme_counts(spark, landing, f"{scratch}/store", f"{scratch}/ckpt")
+    got = spark_rows(feed_reports.tag_counts(store))
+    want = duck_rows(duck(folder), stream_sql.statement("feed_stream_tag_counts"))
+    assert got == want, diff(got, want)
