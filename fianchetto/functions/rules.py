@@ -95,6 +95,16 @@ def first_on_ray(board: Column, tf, tr, dx: int, dy: int) -> Column:
     return F.regexp_extract(ray, r"^\.*([^.])", 1)
 
 
+def first_square_on_ray(board: Column, tf, tr, dx: int, dy: int) -> Column:
+    """The first piece met walking from (tf, tr) in direction (dx, dy), with
+    its square: ``struct(piece, file, rank)``; piece is '' when none."""
+    ray = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7)),
+                                   lambda i: F.coalesce(at(board, tf + i * dx, tr + i * dy), F.lit(""))), "")
+    step = F.length(F.regexp_extract(ray, r"^(\.*)", 1)) + F.lit(1)
+    return F.struct(F.regexp_extract(ray, r"^\.*([^.])", 1).alias("piece"),
+                    (tf + step * dx).alias("file"), (tr + step * dy).alias("rank"))
+
+
 def attacked_by(board: Column, tf, tr, white: Column) -> Column:
     """Whether any piece of the given colour attacks (tf, tr).
 
@@ -252,6 +262,45 @@ def reaches(board: Column, p: Column, sf, sr, tf, tr, ep: Column) -> Column:
             & F.when(F.upper(p) == "P", pawn).otherwise(attacks(board, p, sf, sr, tf, tr)))
 
 
+def _ray_stops(board: Column, p: Column, sf, sr, dx: int, dy: int) -> Column:
+    """Board indices a slider on (sf, sr) reaches along (dx, dy): every empty
+    square up to the first piece, and that piece's square if it is the
+    opponent's."""
+    ray = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7)),
+                                   lambda i: F.coalesce(at(board, sf + i * dx, sr + i * dy), F.lit(""))), "")
+    empties = F.length(F.regexp_extract(ray, r"^(\.*)", 1))
+    met = F.regexp_extract(ray, r"^\.*([^.])", 1)
+    enemy = F.when(is_white(p), is_black(met)).otherwise(is_white(met))
+    reach = empties + F.when(enemy, F.lit(1)).otherwise(F.lit(0))
+    return F.when(reach > 0, F.transform(F.sequence(F.lit(1), F.greatest(reach, F.lit(1))),
+                                         lambda k: index(sf + k * dx, sr + k * dy))) \
+        .otherwise(F.array().cast("array<int>"))
+
+
+def destinations(board: Column, p: Column, sf, sr, ep: Column) -> Column:
+    """Board indices (1..64) piece ``p`` on (sf, sr) can move to by its
+    pattern, castling aside: slider lines walked to their first piece, the
+    fixed knight and king jumps, and the pawn's four candidates."""
+    kind = F.upper(p)
+
+    def jumps(offsets):
+        cands = F.array(*[F.struct((sf + dx).alias("f"), (sr + dy).alias("r")) for dx, dy in offsets])
+        ok = F.filter(cands, lambda c: reaches(board, p, sf, sr, c["f"], c["r"], ep))
+        return F.transform(ok, lambda c: index(c["f"], c["r"]))
+
+    def lines(directions):
+        return F.flatten(F.array(*[_ray_stops(board, p, sf, sr, dx, dy) for dx, dy in directions]))
+
+    fwd = F.when(is_white(p), F.lit(1)).otherwise(F.lit(-1))
+    pawn_cands = F.array(*[F.struct((sf + dx).alias("f"), (sr + fwd * k).alias("r"))
+                           for dx, k in ((0, 1), (0, 2), (-1, 1), (1, 1))])
+    pawn = F.transform(F.filter(pawn_cands, lambda c: reaches(board, p, sf, sr, c["f"], c["r"], ep)),
+                       lambda c: index(c["f"], c["r"]))
+    return (F.when(kind == "N", jumps(KNIGHT)).when(kind == "K", jumps(KING))
+            .when(kind == "P", pawn).when(kind == "R", lines(STRAIGHT)).when(kind == "B", lines(DIAGONAL))
+            .when(kind == "Q", lines(STRAIGHT + DIAGONAL)).otherwise(F.array().cast("array<int>")))
+
+
 def san(board: Column, move: Column, after: Column | None = None, their_king: Column | None = None,
         parts: bool = False, mate: Column | None = None, check: Column | None = None) -> Column:
     """A move in standard algebraic notation, with ``+`` when it gives check
@@ -264,12 +313,19 @@ def san(board: Column, move: Column, after: Column | None = None, their_king: Co
     promo = F.when(m.promo != "", F.concat(F.lit("="), F.upper(m.promo))).otherwise(F.lit(""))
     pawn = F.concat(F.when(capture, F.concat(F.substring(move, 1, 1), F.lit("x"))).otherwise(F.lit("")),
                     dest, promo)
-    from_idx = index(m.sf, m.sr)
-    rivals = F.filter(F.sequence(F.lit(1), F.lit(64)),
-                      lambda i: (F.substring(board, i, F.lit(1)) == m.piece) & (i != from_idx)
-                      & attacks(board, m.piece, file_of(i), rank_of(i), m.tf, m.tr))
-    same_file = F.exists(rivals, lambda i: file_of(i) == m.sf)
-    same_rank = F.exists(rivals, lambda i: rank_of(i) == m.sr)
+    # Rivals are same pieces that also reach the square: the first piece on
+    # each line from it (for rooks, bishops and queens) or a knight's jump away.
+    kind = F.upper(m.piece)
+    lines = ([(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("R", "Q")) for dx, dy in STRAIGHT]
+             + [(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("B", "Q")) for dx, dy in DIAGONAL]
+             + [(F.struct(F.coalesce(at(board, m.tf + dx, m.tr + dy), F.lit("")).alias("piece"),
+                          (m.tf + dx).alias("file"), (m.tr + dy).alias("rank")), kind == "N")
+                for dx, dy in KNIGHT])
+    seen = F.array(*[F.when(ok, sq) for sq, ok in lines])
+    rivals = F.filter(seen, lambda r: r.isNotNull() & (r["piece"] == m.piece)
+                      & ~((r["file"] == m.sf) & (r["rank"] == m.sr)))
+    same_file = F.exists(rivals, lambda r: r["file"] == m.sf)
+    same_rank = F.exists(rivals, lambda r: r["rank"] == m.sr)
     origin = (F.when(F.size(rivals) == 0, F.lit(""))
               .when(~same_file, F.substring(move, 1, 1))
               .when(~same_rank, F.substring(move, 2, 1))

@@ -97,8 +97,9 @@ def gives_check(plies: DataFrame) -> DataFrame:
 def mated(checks: DataFrame) -> DataFrame:
     """``(puzzle_id, ply)`` of checking moves after which the defender has no
     legal reply.  Every defender piece is exploded with the squares its
-    pattern reaches; each such reply is tested with the full legality rule
-    and the results are aggregated per ply.  A promotion is tried as a
+    pattern reaches (lines walked to their first piece, fixed jumps); each
+    such reply is tested with the full legality rule and the results are
+    aggregated per ply.  A promotion is tried as a
     queen, which is legal exactly when any promotion is."""
     board = F.col("after")
     defender_white = ~rules.is_white(F.col("_piece"))
@@ -110,8 +111,7 @@ def mated(checks: DataFrame) -> DataFrame:
         .where(F.when(F.col("dwhite"), rules.is_white(F.col("p"))).otherwise(rules.is_black(F.col("p"))))
     i = F.col("i") + F.lit(1)
     sf, sr = rules.file_of(i), rules.rank_of(i)
-    targets = F.filter(F.sequence(F.lit(1), F.lit(64)), lambda t: rules.reaches(
-        F.col("dboard"), F.col("p"), sf, sr, rules.file_of(t), rules.rank_of(t), F.col("dep")))
+    targets = rules.destinations(F.col("dboard"), F.col("p"), sf, sr, F.col("dep"))
     replies = pieces.select("puzzle_id", "ply", "dboard", "dwhite", "dcastling", "dep", "p",
                             chess.square_name(i).alias("from"), F.explode(targets).alias("t"))
     to = chess.square_name(F.col("t"))

@@ -50,7 +50,10 @@ def answer_key_rows(selection: DataFrame, normalized: DataFrame, puzzles: DataFr
     black = (chess.black_to_play(F.col("fen")) + F.when(trigger.isNotNull(), 1).otherwise(0)) % 2 == 1
     if algebraic:
         from fianchetto.operators.rules import san_solution
-        chosen = puzzles.join(selection.select("puzzle_id").distinct(), "puzzle_id", "left_semi")
+        # The selected ids are written once so the notation plan, which is
+        # large, does not carry the selection's plan inside it.
+        ids = selection.select("puzzle_id").distinct().checkpoint(eager=True)
+        chosen = puzzles.join(ids, "puzzle_id", "left_semi")
         rows = rows.join(san_solution(chosen), "puzzle_id")
         solution = F.col("solution")
     else:
