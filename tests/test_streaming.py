@@ -112,3 +112,19 @@ def test_stateful_theme_counts_match_statement_across_restart(spark, scratch):
     got = spark_rows(feed_reports.tag_counts(store))
     want = duck_rows(duck(folder), stream_sql.statement("feed_stream_tag_counts"))
     assert got == want, diff(got, want)
+
+
+def test_stream_statements_state_the_batch_results():
+    from fianchetto.plans import sql as plan_sql
+    s = stream_sql.statements()
+    assert s["feed_stream_ingest"] == plan_sql.statement("feed_ingest")
+    assert s["request_stream_selection"] == plan_sql.statement("request_selection")
+
+
+def test_stream_dedup_matches_statement(spark, scratch):
+    folder = data_dir(FOLDER)
+    landing = land(spark, folder, scratch)
+    out = feed_reports.stream_dedup(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=3)
+    got = spark_rows(out)
+    want = duck_rows(duck(folder), stream_sql.statement("feed_stream_dedup"))
+    assert got == want, diff(got, want)
