@@ -154,3 +154,16 @@ def test_board_ops_keep_bad_placements_out(spark):
     df = spark.createDataFrame([("x", "8/8/8 w - - 0 1", "e2e4", 1000, "", None),
                                 ("y", None, "e2e4", 1000, "", None)], schemas.STORED_PUZZLES)
     assert board_ops.start_squares(df).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_estimate_targets_are_exactly_the_unrated_ids(spark, folder):
+    path = data_dir(folder)
+    got = feed.rating_estimate_for_unrated(spark, path).collect()
+    want = {r[0] for r in duck(path).execute("""
+        SELECT puzzle_id FROM puzzle_feed WHERE puzzle_id IS NOT NULL AND puzzle_id <> ''
+        GROUP BY puzzle_id HAVING count(rating) = 0
+        EXCEPT SELECT puzzle_id FROM stored_puzzles WHERE rating IS NOT NULL""").fetchall()}
+    assert {r["puzzle_id"] for r in got} == want
+    assert len(got) == len(want)
+    assert all(399 <= r["estimated_rating"] <= 3300 for r in got)
