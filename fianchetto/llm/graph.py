@@ -12,23 +12,20 @@ def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (``a long, b long``); the
     component is the smallest id reachable.
 
-    Each pass merges every id into the neighbour of lowest random priority (or
-    keeps it, if its own is lowest) and drops links that became loops. A pass
-    removes a constant share of the ids, chains included, so there are few,
-    and it needs only minima, which combine before the shuffle: an id with
-    very many links costs no more than others.
+    Each pass merges every id into its smallest neighbour (or keeps it, if it
+    is smaller), follows such merges up to eight steps, and drops links that
+    became loops. A star is gone after two passes and a chain shrinks eightfold,
+    so there are few. Only minima are needed, which combine before the shuffle:
+    an id with very many links costs no more than others.
     """
     links = staged(links.select("a", "b").where("a <> b").distinct(), "links")
-    merged, passes = None, 0
+    merged = None
     while not links.isEmpty():
-        def priority(column, seed=passes):
-            return F.xxhash64(F.lit(seed), column)
-
-        both = links.union(links.select("b", "a"))
-        into = staged(both.groupBy("a").agg(F.min_by("b", priority(F.col("b"))).alias("b"))
-                      .select(F.col("a").alias("id"),
-                              F.when(priority(F.col("a")) < priority(F.col("b")), F.col("a"))
-                              .otherwise(F.col("b")).alias("to")), "merges")
+        into = staged(links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"))
+                      .select(F.col("a").alias("id"), F.least("a", "b").alias("to")), "merges")
+        for _ in range(3):
+            into = into.join(into.select(F.col("id").alias("to"), F.col("to").alias("next")), "to").select("id", F.col("next").alias("to"))
+        into = staged(into, "merges")
         links = staged(links.join(into.select(F.col("id").alias("a"), F.col("to").alias("a_to")), "a")
                        .join(into.select(F.col("id").alias("b"), F.col("to").alias("b_to")), "b")
                        .where("a_to <> b_to")
@@ -36,7 +33,6 @@ def components(links: DataFrame) -> DataFrame:
         merged = into if merged is None else (
             merged.join(into.select(F.col("id").alias("to"), F.col("to").alias("next")), "to", "left")
             .select("id", F.coalesce("next", "to").alias("to")))
-        passes += 1
     if merged is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     merged = staged(merged, "merged")

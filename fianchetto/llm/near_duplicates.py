@@ -104,7 +104,7 @@ def _similar_components(docs: DataFrame, members: DataFrame, size: int, percent:
     bucket that still holds several goes on with more pivots each time, until
     each pair of its members has been compared or joined otherwise.
     """
-    links, found, pivots = None, None, 1
+    found, pivots = None, 1
     while True:
         if found is not None:
             members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -119,10 +119,11 @@ def _similar_components(docs: DataFrame, members: DataFrame, size: int, percent:
         pairs = staged(members.join(chosen, "key").where("component <> of_pivot")
                        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pairs")
         new = staged(_linked(docs, pairs, size, percent), "similar")
-        links = new if links is None else links.union(new)
-        found = staged(components(links), "components")
+        if not new.isEmpty():
+            # What is joined already stands for the links that joined it.
+            found = staged(components(new if found is None else new.union(found.select("id", "component"))), "components")
         members = members.drop("component").join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-        pivots *= 4
+        pivots *= 8
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
