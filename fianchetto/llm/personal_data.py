@@ -256,9 +256,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
+    def count(kind):
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
+
     order = F.array(*map(F.lit, KINDS))
     every = F.array_sort(F.transform(F.concat("base_spans", "added_spans"), lambda s: F.struct(
         F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return found.select(
-        "doc_id", *[F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(joined(F.col("base_spans")), 256).alias("base_sha256"), joined(every).alias("spans"))

@@ -1,10 +1,12 @@
+import hashlib
 import itertools
+import os
 import random
 import re
 
 import numpy as np
 
-from fianchetto.llm.personal_data import FEATURES, KINDS, _best, _lattice, _passages, find_spans, fit, luhn, masked, pattern_spans, personal_data, span_chances
+from fianchetto.llm.personal_data import FEATURES, KINDS, _best, _lattice, _passages, document_personal_data, find_spans, fit, luhn, masked, pattern_spans, personal_data, span_chances
 
 
 def plain(text):
@@ -74,3 +76,14 @@ def test_adds_numbers_without_plus_and_spares_clean_text(spark):
     assert {r["text"] for r in masked(docs, weights).where("doc_id < 3 or doc_id is null").collect()} == {"é mail <email>.", None, ""}
     assert personal_data(docs.where("false"), weights).collect() == []
     assert fit([]).shape == (len(KINDS), FEATURES)
+
+
+def test_report_of_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    for row in document_personal_data(spark, folder).collect():
+        base = sorted(plain(texts[row["doc_id"]]), key=lambda s: (KINDS.index(s[0]), s[1]))
+        joined = [f"{kind}:{start}:{end}" for kind, start, end in base]
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == kind for s in base) for kind in KINDS]
+        assert row["base_sha256"] == hashlib.sha256(",".join(joined).encode()).hexdigest()
+        assert set(joined) <= set(row["spans"].split(",")) | {""}
