@@ -40,24 +40,24 @@ def links_backfill_themes(spark: SparkSession, folder: str) -> DataFrame:
     """Add missing theme links with a NULL rating and publish the table in
     place of the old one (as a new version); repeating changes nothing."""
     links = cat.backfill_links(tables.theme_links(spark, folder), _puzzles(spark, folder), *THEMES)
-    return publish_table(spark, "theme_links", links, ["theme", "rating"])
+    return publish_table(spark, "theme_links", links, ["theme", "rating", "puzzle_id"])
 
 
 def links_backfill_openings(spark: SparkSession, folder: str) -> DataFrame:
     links = cat.backfill_links(tables.opening_links(spark, folder), _puzzles(spark, folder), *OPENINGS)
-    return publish_table(spark, "opening_links", links, ["opening", "rating"])
+    return publish_table(spark, "opening_links", links, ["opening", "rating", "puzzle_id"])
 
 
 def links_rating_backfill_themes(spark: SparkSession, folder: str) -> DataFrame:
     """Every theme link's rating overwritten with its puzzle's current one;
     publishes the table and reports how many links now have a rating."""
     links = cat.backfill_link_ratings(tables.theme_links(spark, folder), _puzzles(spark, folder), "theme")
-    return publish_table(spark, "theme_links", links, ["theme", "rating"], rated=True)
+    return publish_table(spark, "theme_links", links, ["theme", "rating", "puzzle_id"], rated=True)
 
 
 def links_rating_backfill_openings(spark: SparkSession, folder: str) -> DataFrame:
     links = cat.backfill_link_ratings(tables.opening_links(spark, folder), _puzzles(spark, folder), "opening")
-    return publish_table(spark, "opening_links", links, ["opening", "rating"], rated=True)
+    return publish_table(spark, "opening_links", links, ["opening", "rating", "puzzle_id"], rated=True)
 
 
 def migrate_links(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def migrate_links(spark: SparkSession, folder: str, store_root: str | None = Non
         cat.backfill_links(tables.opening_links(spark, folder), puzzles, *OPENINGS), puzzles, "opening")
     store = VersionedStore(spark, store_root or new_run_dir(spark, "links"))
     store.publish({"theme_links": themes, "opening_links": openings},
-                  {"theme_links": ["theme", "rating"], "opening_links": ["opening", "rating"]},
+                  {"theme_links": ["theme", "rating", "puzzle_id"], "opening_links": ["opening", "rating", "puzzle_id"]},
                   note="link migration")
     return prof.table_counts({"theme_links": store.read("theme_links"),
                               "opening_links": store.read("opening_links")})

@@ -17,11 +17,12 @@ from fianchetto.sources.store import VersionedStore
 CATALOG_TABLES = ["puzzles", "theme_links", "opening_links", "rejects"]
 
 # File layout of each published table: range-split and sorted so that rating
-# lookups and (tag, rating) lookups skip row groups by their statistics.
+# lookups and (tag, rating) lookups skip row groups by their statistics. Ids
+# come last so that links of one tag without a rating spread over files.
 CATALOG_LAYOUT = {
     "puzzles": ["rating", "puzzle_id"],
-    "theme_links": ["theme", "rating"],
-    "opening_links": ["opening", "rating"],
+    "theme_links": ["theme", "rating", "puzzle_id"],
+    "opening_links": ["opening", "rating", "puzzle_id"],
     "rejects": ["seq"],
 }
 
