@@ -15,7 +15,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fianchetto.llm import words
@@ -24,6 +24,7 @@ from fianchetto.llm.scratch import documents, staged
 
 BAND = 6  # coordinates in a band
 MISSED = 1e-5  # chance that a pair right at the threshold shares no band
+PARITY = [f"parity{i}" for i in range(8)]  # 64 bits each
 
 
 def _permuted(x: np.ndarray) -> np.ndarray:
@@ -51,6 +52,17 @@ def _shingles(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]
     return (key >> np.uint64(48)).astype(np.int64), key & np.uint64((1 << 48) - 1)
 
 
+def _parities(text: np.ndarray, found: np.ndarray, texts: int) -> np.ndarray:
+    """Per text 512 bits: whether an odd number of its shingles fall on each.
+
+    A shingle that only one of two sets has changes one bit, so the sets differ
+    in at least as many shingles as their bits do.
+    """
+    bits = 64 * len(PARITY)
+    odd = np.bincount(text * bits + (found % np.uint64(bits)).astype(np.int64), minlength=texts * bits) & 1
+    return np.packbits(odd.astype(bool).reshape(texts, bits), axis=1).view(np.int64)
+
+
 def _signatures(batches: Iterable[pa.RecordBatch], size: int, bands: int) -> Iterator[pa.RecordBatch]:
     for batch in words.by_size(batches, "text"):
         text, found = _shingles(batch, size)
@@ -65,11 +77,13 @@ def _signatures(batches: Iterable[pa.RecordBatch], size: int, bands: int) -> Ite
                 least = np.minimum.reduceat(_permuted(scattered + np.uint32(k)), edges)
                 key = words.mix(key * np.uint64(words.BASES[0]) + least)
             keys[:, band] = key
+        parities = _parities(np.repeat(np.arange(len(edges)), np.diff(np.append(edges, len(text)))), found, len(edges))
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("doc_id").take(pa.array(text[edges])),
             "n_shingles": pa.array(np.diff(np.append(edges, len(text)))),
             "digest": pa.array(np.add.reduceat(words.mix(found), edges).view(np.int64)),
             "digest2": pa.array(np.add.reduceat(words.mix(found ^ np.uint64(words.BASES[1])), edges).view(np.int64)),
+            **{name: pa.array(parities[:, i]) for i, name in enumerate(PARITY)},
             "bands": pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32)),
                                               pa.array(keys.ravel().view(np.int64)))})
 
@@ -95,9 +109,18 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
-def _similar_components(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _may_link(percent: int) -> Column:
+    """Whether a member and a pivot can be similar enough, by the sizes and
+    parities of their sets; never false for a pair that is."""
+    changed = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"pivot.{name}"))) for name in PARITY), F.lit(0))
+    differ = F.greatest(changed, F.abs(F.col("n_shingles") - F.col("pivot.n_shingles")))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles") + F.col("pivot.n_shingles"))
+
+
+def _similar_components(docs: DataFrame, members: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components (``id, component``) of the links between members of the same
-    band bucket (``key, id``).
+    band bucket (``key, id``); none if there is no link. ``sketches`` has the
+    set size and parities of every ``id``.
 
     Members are compared with pivots of their bucket, not with each other:
     most large buckets hold one component, which the first pivot finds. A
@@ -111,19 +134,23 @@ def _similar_components(docs: DataFrame, members: DataFrame, size: int, percent:
         else:
             members = members.withColumn("component", F.col("id"))
         mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = staged(members.join(mixed.select("key"), "key", "left_semi"), "bucket-members")
+        members = members.join(mixed.select("key"), "key", "left_semi")
+        if pivots == 1:
+            members = members.join(sketches, "id")
+        members = staged(members, "bucket-members")
         if members.isEmpty():
             return found
         chosen = (members.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-                  .agg(F.min("id").alias("pivot"), F.min_by("component", "id").alias("of_pivot")).drop("part"))
-        pairs = staged(members.join(chosen, "key").where("component <> of_pivot")
-                       .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pairs")
-        new = staged(_linked(docs, pairs, size, percent), "similar")
-        if not new.isEmpty():
-            # What is joined already stands for the links that joined it.
-            found = staged(components(new if found is None else new.union(found.select("id", "component"))), "components")
-        members = members.drop("component").join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-        pivots *= 8
+                  .agg(F.min(F.struct("id", "component", "n_shingles", *PARITY)).alias("pivot")).drop("part"))
+        pairs = staged(members.join(chosen, "key").where((F.col("component") != F.col("pivot.component")) & _may_link(percent))
+                       .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct(), "pairs")
+        if not pairs.isEmpty():
+            new = staged(_linked(docs, pairs, size, percent), "similar")
+            if not new.isEmpty():
+                # What is joined already stands for the links that joined it.
+                found = staged(components(new if found is None else new.union(found.select("id", "component"))), "components")
+        members = members.drop("component").join(chosen.select("key", "pivot.id"), ["key", "id"], "left_anti")
+        pivots *= 16
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -145,12 +172,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     bands = ceil(log(MISSED) / log(1 - (percent / 100) ** BAND))
     signed = staged(docs.where("doc_id is not null").mapInArrow(
         partial(_signatures, size=shingle, bands=bands),
-        "id long, n_shingles long, digest long, digest2 long, bands array<long>"), "signatures")
+        ", ".join(["id long, n_shingles long, digest long, digest2 long", *(f"{name} long" for name in PARITY), "bands array<long>"])),
+        "signatures")
     same = ["n_shingles", "digest", "digest2"]
     classes = staged(signed.groupBy(*same).agg(F.min("id").alias("first")), "classes")
     members = (signed.join(classes, [*same]).where("id = first")
                .select("id", F.explode("bands").alias("key")).distinct())
-    found = _similar_components(docs, members, shingle, percent)
+    sketches = signed.select("id", "n_shingles", *PARITY).distinct()
+    found = _similar_components(docs, members, sketches, shingle, percent)
     groups = signed.select("id", *same).distinct().join(classes, same)
     if found is not None:
         groups = groups.join(found.select(F.col("id").alias("first"), "component"), "first", "left")

@@ -45,6 +45,15 @@ def test_same_as_brute_force(spark):
     assert result(spark, rows, 3, 85) == brute_force(rows, 3, 85)
 
 
+def test_texts_just_below_and_at_the_threshold(spark):
+    """Many texts that share most of their words; only some are similar."""
+    common = [f"c{k}" for k in range(160)]
+    rows = [(i, " ".join(common + [f"own{i}x{k}" for k in range(10 + i % 9)])) for i in range(60)]
+    expected = brute_force(rows, 3, 85)
+    assert 1 < sum(kept for _, _, kept in expected.values()) < 60
+    assert result(spark, rows, 3, 85) == expected
+
+
 def test_groups_without_one_centre(spark):
     """Neighbours in a chain of texts are similar, its ends are not."""
     words = [f"w{k}" for k in range(400)]
