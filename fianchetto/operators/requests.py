@@ -114,9 +114,22 @@ def request_selection_by_links(requests: DataFrame, puzzles: DataFrame, theme_li
                       F.col("score").cast("int").alias("link_rating"))
 
 
-def request_status(normalized: DataFrame, selection: DataFrame) -> DataFrame:
+def found_by_count(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
+    """``request_id, found``: how many puzzles each request's selection has.
+    A selection holds all matches up to the number asked for, so counting
+    them is enough."""
+    asked = normalize_requests(requests, puzzles).select("request_id", "n_puzzles")
+    matches = bucket_occupancy(requests, puzzles).groupBy("request_id").agg(F.sum("matches").alias("matches"))
+    return asked.join(matches, "request_id").select("request_id", F.least("matches", "n_puzzles").alias("found"))
+
+
+def found_in(selection: DataFrame) -> DataFrame:
+    """``request_id, found`` of selections at hand."""
+    return selection.groupBy("request_id").agg(F.count(F.lit(1)).alias("found"))
+
+
+def request_status(normalized: DataFrame, found: DataFrame) -> DataFrame:
     """Found against asked for every request, with the status text."""
-    found = selection.groupBy("request_id").agg(F.count(F.lit(1)).alias("found"))
     joined = normalized.select("request_id", "n_puzzles").join(found, "request_id", "left") \
         .withColumn("found", F.coalesce(F.col("found"), F.lit(0)).cast("bigint"))
     return joined.select("request_id", "n_puzzles", "found",

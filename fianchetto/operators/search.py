@@ -62,32 +62,21 @@ def filter_by_links(puzzles: DataFrame, theme_links: DataFrame | None, opening_l
     return puzzles.join(keyed, "puzzle_id", "inner").select(*STORED_COLUMNS, "link_rating")
 
 
-def number_by_rating(df: DataFrame, name: str = "position", rating: str = "rating") -> DataFrame:
-    """Number rows 1.. by (rating, puzzle_id).  Only for bounded results (a
-    page or a selection), since the window has no partition key."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(rating, "puzzle_id")))
-
-
-# Pages reaching past this many rows are cut from a numbered sort instead of
-# a top-k, whose every task would keep offset + limit rows.
-TOP_K_PAGE_LIMIT = 100_000
-
-
 def paginate(matches: DataFrame, limit: int | None, offset: int = 0) -> DataFrame:
     """One page of matches in (rating, puzzle_id) order, numbered from 1.
 
-    A shallow page is a distributed top-(offset + limit).  A deep page, or
-    no limit at all (every match, offset ignored), numbers the matches after
-    a range-partitioned sort and keeps the wanted positions.
+    Counts per rating tell which ratings the page covers and at which position
+    each starts; only their rows are ranked, so a deep page costs what the
+    first one does. Without a limit every match is returned and the offset
+    ignored.
     """
     cols = matches.columns
-    ordered = matches.orderBy("rating", "puzzle_id")
     if limit is None:
         return number_sorted(matches, ["rating", "puzzle_id"]).select("position", *cols)
-    if offset + limit > TOP_K_PAGE_LIMIT:
-        numbered = number_sorted(matches, ["rating", "puzzle_id"])
-        return numbered.where(F.col("position").between(offset + 1, offset + limit)).select("position", *cols)
-    page = ordered.offset(offset).limit(limit) if offset else ordered.limit(limit)
-    return (page.withColumn("position", (F.row_number().over(Window.orderBy("rating", "puzzle_id"))
-                                         + F.lit(offset)).cast("bigint"))
-            .select("position", *cols))
+    # One row per rating value: a window over them all stays small.
+    until = F.sum("count").over(Window.orderBy("rating"))
+    covered = (matches.groupBy("rating").count().select("rating", until.alias("until"), (until - F.col("count")).alias("before"))
+               .where((F.col("until") > offset) & (F.col("before") < offset + limit)).select("rating", "before"))
+    rank = F.row_number().over(Window.partitionBy("rating").orderBy("puzzle_id"))
+    return (matches.join(covered, "rating").withColumn("position", F.col("before") + rank)
+            .where(F.col("position").between(offset + 1, offset + limit)).select("position", *cols))

@@ -38,13 +38,13 @@ def request_selection_by_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     requests, puzzles = _load(spark, folder)
-    return rq.request_status(rq.normalize_requests(requests, puzzles), rq.request_selection(requests, puzzles))
+    return rq.request_status(rq.normalize_requests(requests, puzzles), rq.found_by_count(requests, puzzles))
 
 
 def request_demand_by_tag(spark: SparkSession, folder: str) -> DataFrame:
     requests, puzzles = _load(spark, folder)
     normalized = rq.normalize_requests(requests, puzzles)
-    status = rq.request_status(normalized, rq.request_selection(requests, puzzles))
+    status = rq.request_status(normalized, rq.found_by_count(requests, puzzles))
     return rq.demand_by_tag(normalized, status)
 
 

@@ -14,8 +14,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Stream state (seen seqs, newest record per puzzle) grows with the
-    # catalogue; RocksDB keeps it on executor disk instead of the heap.
+    # Stream state (seen seqs) grows with the feed; RocksDB keeps it on
+    # executor disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

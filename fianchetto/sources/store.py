@@ -45,14 +45,6 @@ class VersionedStore:
         row = m.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def latest_note(self) -> str | None:
-        """The note the newest published version was written with."""
-        m, v = self._manifest(), self.latest_version()
-        if m is None or v is None:
-            return None
-        row = m.where(F.col("version") == v).select("note").first()
-        return None if row is None else row["note"]
-
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 

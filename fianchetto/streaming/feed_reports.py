@@ -1,16 +1,17 @@
-"""Streams over the landed feed: replay removal, live theme counts, and the
-hourly arrivals report."""
+"""Streams over the landed feed: replay removal and the hourly arrivals
+report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fianchetto.functions.tokens import element_tokens
 from fianchetto.operators.feed_audit import late_records
 from fianchetto.operators.records import is_valid
+from fianchetto.sources.parts import BatchParts
 from fianchetto.sources.schemas import FEED
-from fianchetto.sources.store import VersionedStore
 from fianchetto.streaming.common import landed_stream, run_available
 
 
@@ -29,61 +30,37 @@ def stream_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
     return spark.read.schema(FEED).parquet(out)
 
 
-def _newest_themes(records: DataFrame) -> DataFrame:
-    newest = records.groupBy("puzzle_id").agg(
-        F.max_by(F.struct("seq", "themes"), F.col("seq")).alias("r"))
-    return newest.select("puzzle_id", F.col("r.seq").alias("seq"), F.col("r.themes").alias("themes"))
-
-
-def stream_tag_counts(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> VersionedStore:
-    """Live puzzles-per-theme counts, each puzzle counted by its newest valid
-    record.  The store keeps the newest (seq, themes) per puzzle and the
-    counts; every batch merges its newest records by seq and republishes
-    both, so a late lower seq never changes a decided count."""
-    store = VersionedStore(spark, store_root)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        records = batch.where(is_valid()).select("puzzle_id", "seq",
-                                                 element_tokens("themes").alias("themes"))
-        prior = store.read_all(["newest"])
-        incoming = _newest_themes(records)
-        newest = incoming if prior is None else _newest_themes(prior["newest"].unionByName(incoming))
-        newest = newest.checkpoint(eager=True)
-        counts = newest.select(F.explode("themes").alias("theme")).groupBy("theme") \
-            .agg(F.count(F.lit(1)).alias("puzzles"))
-        store.publish({"newest": newest, "counts": counts}, note=f"stream batch {batch_id}")
-
-    stream = landed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    return store
-
-
 def stream_arrivals(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> VersionedStore:
-    """Keep, per (seq, landing hour), the copies landed, merged batch by
-    batch; the hourly report is computed from that table."""
-    store = VersionedStore(spark, store_root)
+                    max_files_per_trigger: int | None = None,
+                    on_written: Callable[[int], None] | None = None) -> DataFrame:
+    """Count the copies landed per (seq, landing hour), batch by batch; the
+    hourly report is computed from the returned table.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", F.col("landed_at")).alias("hour_start")
-        incoming = batch.groupBy("seq", hour).agg(
-            F.first("puzzle_id", ignorenulls=True).alias("puzzle_id"),
-            F.first("rating", ignorenulls=True).alias("rating"),
-            F.min("landed_at").alias("landed_at"),
-            F.count(F.lit(1)).alias("copies"))
-        prior = store.read_all(["landed"])
-        both = incoming if prior is None else prior["landed"].unionByName(incoming)
-        landed = both.groupBy("seq", "hour_start").agg(
+    ``on_written(batch_id)`` is called after each batch is written, before
+    its progress is recorded.
+    """
+    parts = BatchParts(spark, store_root)
+
+    def merged(rows: DataFrame, copies: Column) -> DataFrame:
+        return rows.groupBy("seq", "hour_start").agg(
             F.first("puzzle_id", ignorenulls=True).alias("puzzle_id"),
             F.first("rating", ignorenulls=True).alias("rating"),
             F.min("landed_at").alias("landed_at"),
-            F.sum("copies").alias("copies"))
-        store.publish({"landed": landed}, {"landed": ["hour_start", "seq"]}, note=f"stream batch {batch_id}")
+            copies.alias("copies"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.withColumn("hour_start", F.date_trunc("hour", "landed_at"))
+        parts.write(merged(hourly, F.count(F.lit(1))), batch_id)
+        if on_written is not None:
+            on_written(batch_id)
 
     stream = landed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    return store
+    run_available(stream.writeStream.foreachBatch(count), checkpoint)
+    written = parts.read()
+    if written is None:
+        hourly = spark.createDataFrame([], FEED).withColumn("hour_start", F.date_trunc("hour", "landed_at"))
+        return merged(hourly, F.count(F.lit(1)))
+    return merged(written, F.sum("copies"))
 
 
 def arrivals_report(landed: DataFrame) -> DataFrame:
@@ -100,7 +77,3 @@ def arrivals_report(landed: DataFrame) -> DataFrame:
         "hour_start", "rows", "records", "rejects",
         (F.col("rows") - F.col("records")).alias("replays"),
         F.coalesce("late", F.lit(0)).cast("bigint").alias("late"))
-
-
-def tag_counts(store: VersionedStore) -> DataFrame:
-    return store.read("counts").select("theme", F.col("puzzles").cast("bigint"))

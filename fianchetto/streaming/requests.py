@@ -31,7 +31,7 @@ def stream_request_selection(spark: SparkSession, landing: str, puzzles: DataFra
                 return
             normalized = rq.normalize_requests(batch, puzzles, prepared.bounds)
             selection = rq.request_selection(batch, puzzles, prepared).withColumn("batch_id", F.lit(batch_id))
-            status = rq.request_status(normalized, selection).withColumn("batch_id", F.lit(batch_id))
+            status = rq.request_status(normalized, rq.found_in(selection)).withColumn("batch_id", F.lit(batch_id))
             for name, df in (("selections", selection), ("statuses", status)):
                 df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                     .partitionBy("batch_id").parquet(f"{out}/{name}")

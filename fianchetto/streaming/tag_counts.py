@@ -1,73 +1,67 @@
-"""Live puzzles-per-theme counts kept by a stateful stream.
+"""Live puzzles-per-theme counts over the landed feed.
 
-The state store holds, per puzzle id, the seq and themes of its newest valid
-record.  When a batch brings a newer record for a puzzle, the operator emits
--1 for each theme the puzzle lost and +1 for each it gained; a record with a
-lower seq than the one held emits nothing, so late files never change a
-decided count.  Each batch's deltas are summed per theme and added to the
-published counts, so the work per batch follows the batch, not the
-catalogue.
+Every micro-batch is reduced to the newest valid record per puzzle id and
+compared with what earlier batches hold for these ids: -1 for each theme a
+puzzle lost, +1 for each it gained. A record with a lower seq than the one
+held changes nothing, so late files never undo a decided count. The current
+counts are the sums of these changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fianchetto.functions.tokens import element_tokens
 from fianchetto.operators.records import is_valid
-from fianchetto.sources.store import VersionedStore
+from fianchetto.sources.parts import BatchParts
 from fianchetto.streaming.common import landed_stream, run_available
 
-DELTAS = "theme string, delta bigint"
-STATE = "seq bigint, themes array<string>"
 
+def newest_themes(records: DataFrame) -> DataFrame:
+    """The record with the highest seq per puzzle; combines before the
+    shuffle, so an id with very many records costs no more than others."""
+    newest = records.groupBy("puzzle_id").agg(F.max_by(F.struct("seq", "themes"), "seq").alias("newest"))
+    return newest.select("puzzle_id", "newest.seq", "newest.themes")
 
-def theme_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Theme deltas of one puzzle id for one micro-batch."""
-    best_seq, best_themes = None, None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        top = chunk["seq"].idxmax()
-        if best_seq is None or chunk.at[top, "seq"] > best_seq:
-            best_seq, best_themes = int(chunk.at[top, "seq"]), list(chunk.at[top, "themes"])
-    held_seq, held_themes = (state.get[0], list(state.get[1])) if state.exists else (None, [])
-    if best_seq is None or (held_seq is not None and best_seq <= held_seq):
-        return
-    state.update((best_seq, best_themes))
-    lost = [t for t in dict.fromkeys(held_themes) if t not in best_themes]
-    gained = [t for t in dict.fromkeys(best_themes) if t not in held_themes]
-    if lost or gained:
-        yield pd.DataFrame({"theme": lost + gained, "delta": [-1] * len(lost) + [1] * len(gained)})
+
+def theme_changes(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    """``theme, delta`` when ``incoming`` records meet those ``held``; both
+    have one row per puzzle."""
+    held = held.select("puzzle_id", F.col("seq").alias("held_seq"), F.col("themes").alias("held_themes"))
+    newer = incoming.join(held, "puzzle_id", "left").where("held_seq is null or seq > held_seq")
+    old = F.coalesce("held_themes", F.array().cast("array<string>"))
+    gained = newer.select(F.explode(F.array_except("themes", old)).alias("theme"), F.lit(1).alias("delta"))
+    lost = newer.select(F.explode(F.array_except(old, "themes")).alias("theme"), F.lit(-1).alias("delta"))
+    return gained.unionByName(lost).groupBy("theme").agg(F.sum("delta").alias("delta"))
 
 
 def stream_theme_counts(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> VersionedStore:
-    """Run the stateful count stream over everything landed; returns the
-    store whose ``counts`` table holds the current counts."""
-    store = VersionedStore(spark, store_root)
-    records = landed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger) \
-        .where(is_valid()).select("puzzle_id", "seq", element_tokens("themes").alias("themes"))
-    deltas = records.groupBy("puzzle_id").applyInPandasWithState(
-        theme_changes, DELTAS, STATE, "append", GroupStateTimeout.NoTimeout)
+                        max_files_per_trigger: int | None = None,
+                        on_written: Callable[[int], None] | None = None) -> DataFrame:
+    """Count everything landed so far; returns ``theme, puzzles``.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        note = f"count batch {batch_id}"
-        prior = store.read_all(["counts"])
-        if prior is not None and store.latest_note() == note:
-            return  # this batch was published before a stop; its replay changes nothing
-        summed = batch.groupBy("theme").agg(F.sum("delta").alias("delta"))
-        base = prior["counts"] if prior is not None else summed.limit(0).select(
-            "theme", F.lit(0).cast("bigint").alias("puzzles"))
-        merged = (base.select("theme", F.col("puzzles").alias("delta")).unionByName(summed)
-                  .groupBy("theme").agg(F.sum("delta").cast("bigint").alias("puzzles"))
-                  .where(F.col("puzzles") > 0))
-        store.publish({"counts": merged}, note=note)
+    ``on_written(batch_id)`` is called after each batch is written, before
+    its progress is recorded.
+    """
+    newest = BatchParts(spark, f"{store_root}/newest")
+    changes = BatchParts(spark, f"{store_root}/changes")
 
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
-    return store
+    def count(batch: DataFrame, batch_id: int) -> None:
+        newest.write(newest_themes(batch), batch_id)
+        parts = newest.read()
+        incoming = parts.where(F.col("batch") == batch_id).drop("batch")
+        earlier = parts.where(F.col("batch") < batch_id).join(incoming.select("puzzle_id"), "puzzle_id", "left_semi")
+        changes.write(theme_changes(incoming, newest_themes(earlier)), batch_id)
+        if on_written is not None:
+            on_written(batch_id)
+
+    records = landed_stream(spark, landing, max_files_per_trigger=max_files_per_trigger) \
+        .where(is_valid()).select("puzzle_id", "seq", element_tokens("themes").alias("themes"))
+    run_available(records.writeStream.foreachBatch(count), checkpoint)
+    written = changes.read()
+    if written is None:
+        return spark.createDataFrame([], "theme string, puzzles bigint")
+    return written.groupBy("theme").agg(F.sum("delta").alias("puzzles")).where("puzzles > 0")

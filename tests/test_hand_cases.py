@@ -253,18 +253,12 @@ def test_algebraic_disambiguation_and_promotion(spark):
     assert got["m2"] == "2. Ra8+"
 
 
-def test_deep_and_unlimited_pages_match_shallow_pages(spark):
+def test_pages_are_cuts_of_the_whole_listing(spark):
     from fianchetto.operators import search
     puzzles = flat(spark, [(f"p{i:03d}", 1000 + (i * 7) % 50) for i in range(300)])
     full = [tuple(r) for r in search.paginate(puzzles, None).orderBy("position").collect()]
     assert [r[0] for r in full] == list(range(1, 301))
     assert sorted(full, key=lambda r: (r[4], r[1])) == full
-    shallow = [tuple(r) for r in search.paginate(puzzles, 40, 120).orderBy("position").collect()]
-    assert shallow == full[120:160]
-    old = search.TOP_K_PAGE_LIMIT
-    search.TOP_K_PAGE_LIMIT = 10
-    try:
-        deep = [tuple(r) for r in search.paginate(puzzles, 40, 120).orderBy("position").collect()]
-    finally:
-        search.TOP_K_PAGE_LIMIT = old
-    assert deep == shallow
+    for limit, offset in [(40, 0), (40, 120), (1, 299), (50, 290), (5, 300), (0, 10)]:
+        page = [tuple(r) for r in search.paginate(puzzles, limit, offset).orderBy("position").collect()]
+        assert page == full[offset:offset + limit]

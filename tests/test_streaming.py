@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fianchetto.operators import requests as rq
 from fianchetto.plans import load
 from fianchetto.sources import tables
-from fianchetto.streaming import feed_reports, ingest
+from fianchetto.streaming import feed_reports, ingest, tag_counts
 from fianchetto.streaming import requests as request_stream
 from fianchetto.streaming import sql as stream_sql
 from tests.compare import diff, duck_rows, norm_rows, spark_rows
@@ -76,17 +76,25 @@ def test_stream_dedup_passes_each_seq_once_across_restart(spark, scratch):
 
 
 @pytest.mark.parametrize("name", ["feed_stream_tag_counts", "feed_stream_arrivals_hourly"])
-def test_stream_reports_match_statement(spark, scratch, name):
+def test_stream_reports_survive_a_stop_between_write_and_progress(spark, scratch, name):
+    """A stopped and restarted stream gives what the statement says of the
+    whole feed, though Spark runs the batch it was stopped in again."""
     folder = data_dir(FOLDER)
     landing = land(spark, folder, scratch)
-    if name == "feed_stream_tag_counts":
-        store = feed_reports.stream_tag_counts(spark, landing, f"{scratch}/store", f"{scratch}/ckpt",
-                                               max_files_per_trigger=2)
-        got = spark_rows(feed_reports.tag_counts(store))
-    else:
-        store = feed_reports.stream_arrivals(spark, landing, f"{scratch}/store", f"{scratch}/ckpt",
-                                             max_files_per_trigger=2)
-        got = spark_rows(feed_reports.arrivals_report(store.read("landed")))
+    run = tag_counts.stream_theme_counts if name == "feed_stream_tag_counts" else feed_reports.stream_arrivals
+    written = []
+
+    def fail_after_second(batch_id):
+        written.append(batch_id)
+        if len(written) == 2:
+            raise Stop("stopped after writing batch, before recording progress")
+
+    args = spark, landing, f"{scratch}/store", f"{scratch}/ckpt", 2, fail_after_second
+    with pytest.raises(Exception):
+        run(*args)
+    result = run(*args)
+    assert written[:3] == [0, 1, 1]
+    got = spark_rows(result if name == "feed_stream_tag_counts" else feed_reports.arrivals_report(result))
     want = duck_rows(duck(folder), stream_sql.statement(name))
     assert got == want, diff(got, want)
 
@@ -101,15 +109,13 @@ def test_request_stream_equals_batch_selection(spark, scratch):
     assert norm_rows(got.collect()) == spark_rows(rq.request_selection(reqs, puzzles))
 
 
-def test_stateful_theme_counts_match_statement_across_restart(spark, scratch):
-    from fianchetto.streaming import tag_counts
+def test_theme_counts_match_statement_after_more_files(spark, scratch):
     folder = data_dir(FOLDER)
     landing = land(spark, folder, scratch)
     extra = tables.feed(spark, folder).where(F.col("source_file").endswith("-late.parquet"))
     tag_counts.stream_theme_counts(spark, landing, f"{scratch}/store", f"{scratch}/ckpt", max_files_per_trigger=2)
     extra.write.mode("append").parquet(landing)
-    store = tag_counts.stream_theme_counts(spark, landing, f"{scratch}/store", f"{scratch}/ckpt")
-    got = spark_rows(feed_reports.tag_counts(store))
+    got = spark_rows(tag_counts.stream_theme_counts(spark, landing, f"{scratch}/store", f"{scratch}/ckpt"))
     want = duck_rows(duck(folder), stream_sql.statement("feed_stream_tag_counts"))
     assert got == want, diff(got, want)
 
