@@ -24,17 +24,27 @@ from fianchetto.llm.scratch import documents, staged
 
 BAND = 6  # coordinates in a band
 MISSED = 1e-5  # chance that a pair right at the threshold shares no band
+FACTORS = np.array([0x85EBCA6B, 0xC2B2AE35], np.uint32)
 PARITY = [f"parity{i}" for i in range(8)]  # 64 bits each
 
 
-def _permuted(x: np.ndarray) -> np.ndarray:
-    """A fixed permutation of the 32-bit numbers."""
-    x = x ^ (x >> np.uint32(16))
-    x *= np.uint32(0x85EBCA6B)
-    x ^= x >> np.uint32(13)
-    x *= np.uint32(0xC2B2AE35)
-    x ^= x >> np.uint32(16)
-    return x
+def _minima(scattered: np.ndarray, edges: np.ndarray, coordinates: int) -> np.ndarray:
+    """Per coordinate k and text the least ``permuted(shingle + k)``.
+
+    The permutation of the 32-bit numbers is a product with an odd number, a
+    fold of the high bits onto the low ones, and another product. The first
+    product of a shifted shingle is that of the shingle plus a constant.
+    """
+    product = scattered * FACTORS[0]
+    x, high = np.empty_like(product), np.empty_like(product)
+    least = np.empty((coordinates, len(edges)), np.uint32)
+    for k in range(coordinates):
+        np.add(product, np.uint32(k * int(FACTORS[0]) % (1 << 32)), out=x)
+        np.right_shift(x, np.uint32(15), out=high)
+        np.bitwise_xor(x, high, out=x)
+        np.multiply(x, FACTORS[1], out=x)
+        np.minimum.reduceat(x, edges, out=least[k])
+    return least
 
 
 def _shingles(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +79,12 @@ def _signatures(batches: Iterable[pa.RecordBatch], size: int, bands: int) -> Ite
         edges = np.flatnonzero(np.diff(text, prepend=-1))
         if not len(edges):
             continue
-        scattered = (found >> np.uint64(16)).astype(np.uint32)
+        least = _minima((found >> np.uint64(16)).astype(np.uint32), edges, bands * BAND)
         keys = np.empty((len(edges), bands), np.uint64)
         for band in range(bands):
             key = np.full(len(edges), band, np.uint64)
             for k in range(band * BAND, (band + 1) * BAND):
-                least = np.minimum.reduceat(_permuted(scattered + np.uint32(k)), edges)
-                key = words.mix(key * np.uint64(words.BASES[0]) + least)
+                key = words.mix(key * np.uint64(words.BASES[0]) + least[k])
             keys[:, band] = key
         parities = _parities(np.repeat(np.arange(len(edges)), np.diff(np.append(edges, len(text)))), found, len(edges))
         yield pa.RecordBatch.from_pydict({
@@ -176,10 +185,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "signatures")
     same = ["n_shingles", "digest", "digest2"]
     classes = staged(signed.groupBy(*same).agg(F.min("id").alias("first")), "classes")
-    members = (signed.join(classes, [*same]).where("id = first")
-               .select("id", F.explode("bands").alias("key")).distinct())
-    sketches = signed.select("id", "n_shingles", *PARITY).distinct()
-    found = _similar_components(docs, members, sketches, shingle, percent)
+    firsts = staged(signed.join(classes, same).where("id = first").drop("first").dropDuplicates(["id", "digest"]), "firsts")
+    found = _similar_components(docs, firsts.select("id", F.explode("bands").alias("key")),
+                                firsts.select("id", "n_shingles", *PARITY), shingle, percent)
     groups = signed.select("id", *same).distinct().join(classes, same)
     if found is not None:
         groups = groups.join(found.select(F.col("id").alias("first"), "component"), "first", "left")
