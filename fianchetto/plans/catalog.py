@@ -35,55 +35,63 @@ def puzzle_opening_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Link migrations -----------------------------------------------------------
+#
+# A migration publishes each link table under ``links_root``. Jobs given the
+# same ``links_root`` read that table in place of the old one, the next
+# migration included. Without one, each run writes to a fresh folder.
 
-def links_backfill_themes(spark: SparkSession, folder: str) -> DataFrame:
+def _put_in_place(spark, links, tag, links_root, rated=False):
+    name = f"{tag}_links"
+    return publish_table(spark, name, links, [tag, "rating", "puzzle_id"],
+                         f"{links_root}/{name}" if links_root else None, rated)
+
+
+def links_backfill_themes(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
     """Add missing theme links with a NULL rating and publish the table in
     place of the old one (as a new version); repeating changes nothing."""
-    links = cat.backfill_links(tables.theme_links(spark, folder), _puzzles(spark, folder), *THEMES)
-    return publish_table(spark, "theme_links", links, ["theme", "rating", "puzzle_id"])
+    links = cat.backfill_links(tables.theme_links(spark, folder, links_root), _puzzles(spark, folder), *THEMES)
+    return _put_in_place(spark, links, "theme", links_root)
 
 
-def links_backfill_openings(spark: SparkSession, folder: str) -> DataFrame:
-    links = cat.backfill_links(tables.opening_links(spark, folder), _puzzles(spark, folder), *OPENINGS)
-    return publish_table(spark, "opening_links", links, ["opening", "rating", "puzzle_id"])
+def links_backfill_openings(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
+    links = cat.backfill_links(tables.opening_links(spark, folder, links_root), _puzzles(spark, folder), *OPENINGS)
+    return _put_in_place(spark, links, "opening", links_root)
 
 
-def links_rating_backfill_themes(spark: SparkSession, folder: str) -> DataFrame:
+def links_rating_backfill_themes(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
     """Every theme link's rating overwritten with its puzzle's current one;
     publishes the table and reports how many links now have a rating."""
-    links = cat.backfill_link_ratings(tables.theme_links(spark, folder), _puzzles(spark, folder), "theme")
-    return publish_table(spark, "theme_links", links, ["theme", "rating", "puzzle_id"], rated=True)
+    links = cat.backfill_link_ratings(tables.theme_links(spark, folder, links_root), _puzzles(spark, folder), "theme")
+    return _put_in_place(spark, links, "theme", links_root, rated=True)
 
 
-def links_rating_backfill_openings(spark: SparkSession, folder: str) -> DataFrame:
-    links = cat.backfill_link_ratings(tables.opening_links(spark, folder), _puzzles(spark, folder), "opening")
-    return publish_table(spark, "opening_links", links, ["opening", "rating", "puzzle_id"], rated=True)
+def links_rating_backfill_openings(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
+    links = cat.backfill_link_ratings(tables.opening_links(spark, folder, links_root), _puzzles(spark, folder), "opening")
+    return _put_in_place(spark, links, "opening", links_root, rated=True)
 
 
-def migrate_links(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """The whole migration as a job: backfill both link tables, then their
-    ratings, and publish the two new link tables in place of the old ones
-    (as one new version).  Returns the row count and rated-row count of each
-    written table."""
-    puzzles = _puzzles(spark, folder)
-    themes = cat.backfill_link_ratings(
-        cat.backfill_links(tables.theme_links(spark, folder), puzzles, *THEMES), puzzles, "theme")
-    openings = cat.backfill_link_ratings(
-        cat.backfill_links(tables.opening_links(spark, folder), puzzles, *OPENINGS), puzzles, "opening")
-    store = VersionedStore(spark, store_root or new_run_dir(spark, "links"))
-    store.publish({"theme_links": themes, "opening_links": openings},
-                  {"theme_links": ["theme", "rating", "puzzle_id"], "opening_links": ["opening", "rating", "puzzle_id"]},
-                  note="link migration")
-    return prof.table_counts({"theme_links": store.read("theme_links"),
-                              "opening_links": store.read("opening_links")})
+def links_migrate(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
+    """The whole migration of an older catalogue: complete both link tables,
+    refresh every link's rating and publish the tables in place of the old
+    ones. Returns the links of both, by ``kind``.
+
+    Link tables without a rating column are accepted. A run after a stop
+    between the two tables, or after a finished run, gives the same result.
+    """
+    puzzles, written = _puzzles(spark, folder), []
+    for (text_col, tag), old in ((THEMES, tables.theme_links), (OPENINGS, tables.opening_links)):
+        links = cat.backfill_links(old(spark, folder, links_root), puzzles, text_col, tag)
+        links = _put_in_place(spark, cat.backfill_link_ratings(links, puzzles, tag), tag, links_root, rated=True)
+        written.append(links.select(F.lit(tag).alias("kind"), "puzzle_id", F.col(tag).alias("tag"), "rating"))
+    return written[0].union(written[1])
 
 
-def links_audit_themes(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.audit_links(tables.theme_links(spark, folder), _puzzles(spark, folder), *THEMES)
+def links_audit_themes(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
+    return cat.audit_links(tables.theme_links(spark, folder, links_root), _puzzles(spark, folder), *THEMES)
 
 
-def links_audit_openings(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.audit_links(tables.opening_links(spark, folder), _puzzles(spark, folder), *OPENINGS)
+def links_audit_openings(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
+    return cat.audit_links(tables.opening_links(spark, folder, links_root), _puzzles(spark, folder), *OPENINGS)
 
 
 # Profiles ------------------------------------------------------------------

@@ -14,6 +14,7 @@ from fianchetto.sources import tables
 from fianchetto.sources.schemas import PUZZLE_COLUMNS
 from fianchetto.sources.store import VersionedStore
 
+LOAD_BATCHES = 4
 CATALOG_TABLES = ["puzzles", "theme_links", "opening_links", "rejects"]
 
 # File layout of each published table: range-split and sorted so that rating
@@ -107,15 +108,53 @@ def feed_scan_from_seq(spark: SparkSession, folder: str, start_seq: int = 0) ->
     return rec.scan_records(tables.feed(spark, folder, start_seq))
 
 
-def resume_point(store: VersionedStore) -> int:
-    """The sequence number to resume a load from: one past the highest seq
-    the newest published version has seen, loaded or rejected."""
-    if store.latest_version() is None:
-        return 0
-    top = (store.read("puzzles").select("seq")
-           .unionByName(store.read("rejects").select("seq"))
-           .agg(F.max("seq").alias("m")).first()["m"])
-    return 0 if top is None else int(top) + 1
+def _file_counts(feed: DataFrame) -> DataFrame:
+    """Per landed file its rows, distinct records, rejects and puzzles."""
+    valid = rec.is_valid()
+    return feed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("seq").alias("records"),
+        F.countDistinct(F.when(~valid, F.col("seq"))).alias("rejects"),
+        F.countDistinct(F.when(valid, F.col("puzzle_id"))).alias("puzzles"))
+
+
+def feed_load_resumable(spark: SparkSession, folder: str, store_root: str | None = None,
+                        batches: int = LOAD_BATCHES) -> DataFrame:
+    """Load the landed files in ``batches`` groups and account for each file.
+
+    Every group is published as one version of the catalogue under
+    ``store_root``; then its files are saved as loaded. A run after a stop
+    passes over saved files. Files are what is saved, not sequence numbers, so
+    a file that lands late is loaded although its numbers are lower. A group
+    that was published but not saved is merged again, which changes nothing.
+    Once all files are loaded, the saved progress is cleared.
+
+    Returns per ``source_file`` its counts, and in ``newest`` how many of its
+    records are the newest of their puzzle in the whole feed.
+    """
+    root = store_root or new_run_dir(spark, "load")
+    store, progress = VersionedStore(spark, f"{root}/catalog"), VersionedStore(spark, f"{root}/progress")
+    feed = tables.feed(spark, folder)
+    for number in range(batches):
+        batch = feed.where(F.pmod(F.xxhash64("source_file"), F.lit(batches)) == number)
+        saved = None if progress.latest_version() is None else progress.read("files")
+        if saved is not None:
+            loaded = saved.select(F.col("source_file").alias("loaded"))
+            batch = batch.join(loaded, F.col("source_file").eqNullSafe(F.col("loaded")), "left_anti")
+        if batch.isEmpty():
+            continue
+        publish_catalog(store, merge_batch(store.read_all(CATALOG_TABLES) or initial_catalog(spark, folder), batch))
+        files = _file_counts(batch)
+        progress.publish({"files": files if saved is None else saved.unionByName(files)})
+    if progress.latest_version() is None:
+        return _file_counts(feed).withColumn("newest", F.lit(0).cast("bigint"))
+    files = progress.read("files")
+    newest = (feed.where(rec.is_valid()).select("source_file", "puzzle_id", "seq")
+              .join(store.read("puzzles").select("puzzle_id", "seq"), ["puzzle_id", "seq"], "left_semi")
+              .groupBy("source_file").agg(F.countDistinct("seq").alias("newest")))
+    report = (files.unionByName(newest, allowMissingColumns=True).groupBy("source_file")
+              .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "records", "rejects", "puzzles", "newest")]))
+    progress.publish({"files": files.limit(0), "report": report})
+    return progress.read("report")
 
 
 def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:

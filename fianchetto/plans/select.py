@@ -42,25 +42,25 @@ def filter_theme_opening(spark: SparkSession, folder: str, theme: str = THEME, o
     return search.filter_puzzles(_puzzles(spark, folder), theme, opening, lo, hi)
 
 
-def _by_links(spark, folder, theme, opening, lo, hi):
-    return search.filter_by_links(_puzzles(spark, folder), tables.theme_links(spark, folder),
-                                  tables.opening_links(spark, folder), theme, opening, lo, hi) \
+def _by_links(spark, folder, theme, opening, lo, hi, links_root):
+    return search.filter_by_links(_puzzles(spark, folder), tables.theme_links(spark, folder, links_root),
+                                  tables.opening_links(spark, folder, links_root), theme, opening, lo, hi) \
         .select(*STORED_COLUMNS)
 
 
 def filter_theme_by_links(spark: SparkSession, folder: str, theme: str = THEME,
-                          lo: int = LO, hi: int = HI) -> DataFrame:
-    return _by_links(spark, folder, theme, "", lo, hi)
+                          lo: int = LO, hi: int = HI, links_root: str | None = None) -> DataFrame:
+    return _by_links(spark, folder, theme, "", lo, hi, links_root)
 
 
 def filter_opening_by_links(spark: SparkSession, folder: str, opening: str = OPENING,
-                            lo: int = LO, hi: int = HI) -> DataFrame:
-    return _by_links(spark, folder, "", opening, lo, hi)
+                            lo: int = LO, hi: int = HI, links_root: str | None = None) -> DataFrame:
+    return _by_links(spark, folder, "", opening, lo, hi, links_root)
 
 
 def filter_theme_opening_by_links(spark: SparkSession, folder: str, theme: str = THEME,
-                                  opening: str = OPENING, lo: int = LO, hi: int = HI) -> DataFrame:
-    return _by_links(spark, folder, theme, opening, lo, hi)
+                                  opening: str = OPENING, lo: int = LO, hi: int = HI, links_root: str | None = None) -> DataFrame:
+    return _by_links(spark, folder, theme, opening, lo, hi, links_root)
 
 
 def browse_page(spark: SparkSession, folder: str, theme: str = THEME, opening: str = "",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fianchetto.sources import schemas
+from fianchetto.sources.store import VersionedStore
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,12 +32,21 @@ def stored_puzzles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_puzzles")
 
 
-def theme_links(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stored_theme_links")
+def _links(spark: SparkSession, folder: str, name: str, links_root: str | None) -> DataFrame:
+    store = VersionedStore(spark, f"{links_root}/{name}") if links_root else None
+    if store is None or store.latest_version() is None:
+        return read_table(spark, folder, f"stored_{name}")
+    return store.read(name)
 
 
-def opening_links(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stored_opening_links")
+def theme_links(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
+    """The theme links: the newest version that a migration has published
+    under ``links_root``, or else the folder's own table."""
+    return _links(spark, folder, "theme_links", links_root)
+
+
+def opening_links(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
+    return _links(spark, folder, "opening_links", links_root)
 
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:

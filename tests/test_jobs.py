@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fianchetto.operators import board as board_ops
-from fianchetto.plans import board, catalog, feed, load, requests
+from fianchetto.plans import board, catalog, feed, load, requests, select
+from fianchetto.plans.sql import statement
 from fianchetto.sources import tables
 from fianchetto.sources.store import VersionedStore
-from tests.compare import spark_rows
+from tests.compare import duck_rows, spark_rows
 from tests.conftest import data_dir, duck
 
 TOKENS = "list_filter(regexp_split_to_array(coalesce(%s, ''), '[\\t-\\r\\x{85}\\pZ]+'), lambda tok: tok <> '')"
@@ -99,7 +100,37 @@ def test_batch_load_publishes_puzzles_links_and_rejects(spark, scratch):
     store = load.batch_load(spark, path, store_root=scratch)
     assert {r[0] for r in store.published_counts().collect()} == set(load.CATALOG_TABLES)
     assert spark_rows(store.read("rejects")) == spark_rows(load.feed_rejects(spark, path))
-    assert load.resume_point(store) > 0
+
+
+def test_a_stopped_load_resumes_and_equals_one_load(spark, scratch, monkeypatch):
+    path, publish = data_dir("sf0.001"), VersionedStore.publish
+
+    def stop_before_second_save(self, *args, **kwargs):
+        if self.root.endswith("/progress") and self.latest_version() == 1:
+            raise InterruptedError
+        return publish(self, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedStore, "publish", stop_before_second_save)
+    with pytest.raises(InterruptedError):
+        load.feed_load_resumable(spark, path, scratch)
+    monkeypatch.setattr(VersionedStore, "publish", publish)
+    report = spark_rows(load.feed_load_resumable(spark, path, scratch))
+    assert report == duck_rows(duck(path), statement("feed_load_resumable"))
+    store, whole = VersionedStore(spark, f"{scratch}/catalog"), load.ingested(spark, path)
+    for name in load.CATALOG_TABLES:
+        assert spark_rows(store.read(name)) == spark_rows(whole[name])
+    assert VersionedStore(spark, f"{scratch}/progress").read("files").isEmpty()
+
+
+def test_migrated_links_are_read_in_place_of_the_old_ones(spark, scratch):
+    path = data_dir("sf0.001")
+    once = spark_rows(catalog.links_migrate(spark, path, scratch))
+    assert spark_rows(catalog.links_migrate(spark, path, scratch)) == once
+    repaired = {"missing", "null_rating", "stale_rating"}
+    assert repaired <= {r["status"] for r in catalog.links_audit_themes(spark, path).collect()}
+    assert not repaired & {r["status"] for r in catalog.links_audit_themes(spark, path, scratch).collect()}
+    found = select.filter_theme_by_links(spark, path, links_root=scratch)
+    assert any(scratch in name for name in found.inputFiles())
 
 
 def test_export_summary_agrees_with_sheets(spark, scratch):
