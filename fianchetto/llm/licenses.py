@@ -1,21 +1,25 @@
 """License notices in text, by phrases and by similarity to known notices.
 
-Each line is a set of words. It carries a notice if it holds nine tenths of
-the notice's words. Sets are ordered by how rare their words are in the whole
-corpus; a line that qualifies must then share one of the first few words, which
-few lines do, and the places of the shared word in both sets bound how many
-more they can share.
+Each line is a set of words, and so are the words around each line break, for
+notices that are wrapped. Such a block carries a notice if it holds nine tenths
+of the notice's words. Only texts that hold as many anywhere are cut into
+blocks. Sets are ordered by how rare their words are in these blocks; a block
+that qualifies must then share one of the first few words, which few blocks do,
+and the places of the shared word in both sets bound how many more they can
+share.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fianchetto.llm.benchmark_leaks import text_key
-from fianchetto.llm.scratch import documents
+from fianchetto.llm.scratch import documents, staged
 
 # Phrases whose words stand behind each other, and their labels.
 PHRASES = {
@@ -38,7 +42,7 @@ NOTICES = {
     "licensed under the creative commons attribution 4 0 international license": "cc-by",
     "licensed under the creative commons attribution sharealike 4 0 international license": "cc-by-sa",
 }
-CONTAINED = 90  # per cent of a notice's words that a line must hold
+CONTAINED = 90  # per cent of a notice's words that a block must hold
 
 
 def _spaced(text: Column) -> Column:
@@ -52,41 +56,66 @@ def _words(spaced: Column) -> Column:
     return (F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit("")))).cast("long")
 
 
-def _line_words(text: Column) -> Column:
+def _split(text: Column, between: str = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+") -> Column:
     low = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.split(low, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    return F.split(low, between)
 
 
-def similar_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, percent: int = CONTAINED) -> DataFrame:
-    """Every line of ``docs`` (``key long, text string``) that holds at least
-    ``percent`` per cent of the distinct words of a notice.
+def _around_breaks(text: Column, reach: int) -> Column:
+    """The ``reach`` words before and after each line break, other breaks left
+    out: a notice of so many words stands whole around any break in it."""
+    marked = F.array_remove(_split(F.replace(text, F.lit("\n"), F.lit(" \n ")), r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
-    Returns ``key, line, label, share``; of several notices the line gets
-    those with the most words in common. Null texts have no lines.
+    def around(marked: Column) -> Column:
+        places = F.array_compact(F.transform(marked, lambda word, i: F.when(word == "\n", i)))
+        before = F.array_distinct(F.transform(places, lambda place, breaks: place - breaks))
+        # Held in an array of one, the words are not made again for each break.
+        return F.flatten(F.transform(F.array(F.array_remove(marked, "\n")), lambda found: F.transform(
+            before, lambda n: F.slice(found, F.greatest(n - reach, F.lit(0)) + 1, F.least(n, F.lit(reach)) + reach))))
+
+    return F.flatten(F.transform(F.array(marked), around))
+
+
+def similar_blocks(docs: DataFrame, notices: dict[str, str] = NOTICES, percent: int = CONTAINED) -> DataFrame:
+    """Every block of ``docs`` (``key long, text string``) that holds at least
+    ``percent`` per cent of the distinct words of a notice. Blocks are the
+    lines, and the words around each line break.
+
+    Returns ``key, block, label, share``; of several notices the block gets
+    those with the most words in common. Null texts have no blocks.
     """
     spark = docs.sparkSession
     sets = {notice: set(notice.split()) for notice in notices}
     vocabulary = sorted(set().union(*sets.values()))
-    lines = docs.where("text is not null").select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    known = F.array_intersect(F.array(*map(F.lit, vocabulary)), _line_words(F.col("text")))
-    counts = {row["word"]: row["count"] for row in lines.select(F.explode(known).alias("word")).groupBy("word").count().collect()}
-    order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
     needed = {notice: ceil(len(found) * percent / 100) for notice, found in sets.items()}
+
+    def known(found: Column) -> Column:
+        return F.array_intersect(F.array(*map(F.lit, vocabulary)), found)
+
+    def enough(held: Column) -> Column:
+        return reduce(or_, [F.size(F.array_intersect(F.array(*map(F.lit, sorted(found))), held)) >= needed[notice] for notice, found in sets.items()])
+
+    longest = max(len(notice.split()) for notice in notices)
+    each = F.concat(F.transform(F.split("text", "\n"), lambda line: known(_split(line))),
+                    F.transform(_around_breaks(F.col("text"), longest), known))
+    blocks = staged(docs.where(F.exists(F.array(known(_split(F.col("text")))), enough)).select("key", F.posexplode(each).alias("block", "words"))
+                    .where(F.size("words") >= min(needed.values())), "license-blocks")
+    counts = {row["word"]: row["count"] for row in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
     rows = [(number, notices[notice], [word for word in order if word in sets[notice]], needed[notice])
             for number, notice in enumerate(notices)]
     wanted = spark.createDataFrame(rows, "notice int, label string, notice_words array<string>, needed int")
     prefixes = wanted.select("*", F.posexplode(F.expr("slice(notice_words, 1, size(notice_words) - needed + 1)")).alias("in_notice", "word"))
-    found = (lines.select("key", "line", F.array_intersect(F.array(*map(F.lit, order)), _line_words(F.col("text"))).alias("words"))
-             .where(F.size("words") >= min(needed.values())))
-    pairs = found.select("*", F.posexplode("words").alias("in_line", "word")).join(F.broadcast(prefixes), "word").where(
+    found = blocks.select("key", "block", F.array_intersect(F.array(*map(F.lit, order)), "words").alias("words"))
+    pairs = found.select("*", F.posexplode("words").alias("in_block", "word")).join(F.broadcast(prefixes), "word").where(
         (F.size("words") >= F.col("needed"))
         # Words before the shared one in either set are not shared, or it would not be the first.
-        & (F.least(F.size("words") - F.col("in_line"), F.size("notice_words") - F.col("in_notice")) + F.col("in_notice") >= F.col("needed")))
+        & (F.least(F.size("words") - F.col("in_block"), F.size("notice_words") - F.col("in_notice")) + F.col("in_notice") >= F.col("needed")))
     common = F.size(F.array_intersect("words", "notice_words"))
-    exact = (pairs.select("key", "line", "notice", "label", "needed", common.alias("common"), F.size("notice_words").alias("size"))
+    exact = (pairs.select("key", "block", "notice", "label", "needed", common.alias("common"), F.size("notice_words").alias("size"))
              .where("common >= needed").distinct())
-    best = exact.groupBy("key", "line").agg(F.max("common").alias("common"))
-    return exact.join(best, ["key", "line", "common"]).select("key", "line", "label", (F.col("common") / F.col("size")).alias("share"))
+    best = exact.groupBy("key", "block").agg(F.max("common").alias("common"))
+    return exact.join(best, ["key", "block", "common"]).select("key", "block", "label", (F.col("common") / F.col("size")).alias("share"))
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -94,12 +123,12 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     Returns per row ``doc_id, n_words``, the number of phrases (``n_base``)
     with the first words of the first and last one, ``base_labels``, ``labels``
-    (those of similar lines too) and ``score``: 1 for a phrase, else the
-    largest share of a notice in a line, 0 without any. Null and empty texts
+    (those of similar blocks too) and ``score``: 1 for a phrase, else the
+    largest share of a notice in a block, 0 without any. Null and empty texts
     have no words. Repeated rows get equal results. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("key"))
-    lines = similar_lines(docs).groupBy("key").agg(F.collect_set("label").alias("similar"), F.max("share").alias("share"))
+    blocks = similar_blocks(docs).groupBy("key").agg(F.collect_set("label").alias("similar"), F.max("share").alias("share"))
     spaced = F.col("spaced")
     counts, firsts, lasts, labels = [], [], [], []
     text = docs.select("doc_id", "key", _spaced(F.col("text")).alias("spaced"))
@@ -117,7 +146,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     based = text.select(
         "doc_id", "key", "n_words", sum(counts[1:], counts[0]).alias("n_base"), F.least(*firsts).alias("first_word"),
         F.greatest(*lasts).alias("last_word"), F.array_compact(F.array(*labels)).alias("base"))
-    return based.join(lines, "key", "left").select(
+    return based.join(blocks, "key", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.concat_ws(",", F.array_sort(F.array_distinct("base"))).alias("base_labels"),
         F.concat_ws(",", F.array_sort(F.array_union("base", F.coalesce("similar", F.array().cast("array<string>"))))).alias("labels"),

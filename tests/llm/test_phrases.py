@@ -53,14 +53,22 @@ def test_changed_passages_are_found_as_by_brute_force(spark):
     assert leaked_passages(docs, bench.where("false")).collect() == []
 
 
+def blocks(text):
+    """Lines, and as many words on both sides of a line break as the longest notice has."""
+    lines, reach = [words(line) for line in (text or "").split("\n")], max(len(n.split()) for n in NOTICES)
+    yield from lines
+    for k in range(1, len(lines)):
+        yield sum(lines[:k], [])[-reach:] + sum(lines[k:], [])[:reach]
+
+
 def licenses(text):
     found = words(text)
     places = [(k, label) for phrase, label in PHRASES.items() for k in range(len(found))
               if found[k:k + len(phrase.split())] == phrase.split()]
     base = {label for _, label in places}
     near, share = set(), 0
-    for line in (text or "").split("\n"):
-        held = {n: len(set(n.split()) & set(words(line))) for n in NOTICES}
+    for block in blocks(text):
+        held = {n: len(set(n.split()) & set(block)) for n in NOTICES}
         good = {n: c for n, c in held.items() if 100 * c >= CONTAINED * len(set(n.split()))}
         best = [n for n, c in good.items() if c == max(good.values())]
         near |= {NOTICES[n] for n in best}
@@ -85,3 +93,15 @@ def test_licenses_same_as_brute_force(spark):
     both = spark.createDataFrame([(None, "cc by nc"), (None, "x"), (1, "x"), (1, "x")], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["labels"]) for r in license_notices(both).collect()) == [(0, ""), (0, "cc-by-nc"), (1, ""), (1, "")]
     assert license_notices(rows.where("false")).collect() == []
+
+
+def test_wrapped_notices_are_found(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "mpl-2": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not",
+        "apache-2": "Licensed\r\nunder the\r\n\r\nApache\r\nLicense\r\nVersion\r\n2.0",
+        "": "Redistribution and use in source and binary forms\n" + "of other words " * 9 + "\nwith or without modification are permitted",
+    }
+    rows = spark.createDataFrame([(k, "Some words\nbefore.\n" + text) for k, text in enumerate(texts.values())], "doc_id long, text string")
+    assert [r["labels"] for r in license_notices(rows).orderBy("doc_id").collect()] == list(texts)
