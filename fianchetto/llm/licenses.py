@@ -81,8 +81,9 @@ def similar_blocks(docs: DataFrame, notices: dict[str, str] = NOTICES, percent:
     ``percent`` per cent of the distinct words of a notice. Blocks are the
     lines, and the words around each line break.
 
-    Returns ``key, block, label, share``; of several notices the block gets
-    those with the most words in common. Null texts have no blocks.
+    Returns ``key, block, label, share`` for every such notice, except where all
+    words it shares with the block are among the more words that another one
+    shares: the GPL's are in a notice of the LGPL. Null texts have no blocks.
     """
     spark = docs.sparkSession
     sets = {notice: set(notice.split()) for notice in notices}
@@ -111,11 +112,12 @@ def similar_blocks(docs: DataFrame, notices: dict[str, str] = NOTICES, percent:
         (F.size("words") >= F.col("needed"))
         # Words before the shared one in either set are not shared, or it would not be the first.
         & (F.least(F.size("words") - F.col("in_block"), F.size("notice_words") - F.col("in_notice")) + F.col("in_notice") >= F.col("needed")))
-    common = F.size(F.array_intersect("words", "notice_words"))
-    exact = (pairs.select("key", "block", "notice", "label", "needed", common.alias("common"), F.size("notice_words").alias("size"))
-             .where("common >= needed").distinct())
-    best = exact.groupBy("key", "block").agg(F.max("common").alias("common"))
-    return exact.join(best, ["key", "block", "common"]).select("key", "block", "label", (F.col("common") / F.col("size")).alias("share"))
+    exact = (pairs.withColumn("common", F.array_intersect("words", "notice_words")).where(F.size("common") >= F.col("needed"))
+             .groupBy("key", "block").agg(F.collect_set(F.struct("label", "common", F.size("notice_words").alias("size"))).alias("found")))
+    whole = F.expr("""filter(found, one -> not exists(found, other ->
+                      size(other.common) > size(one.common) and size(array_except(one.common, other.common)) = 0))""")
+    return exact.select("key", "block", F.explode(whole).alias("one")).select(
+        "key", "block", "one.label", (F.size("one.common") / F.col("one.size")).alias("share"))
 
 
 def license_notices(docs: DataFrame) -> DataFrame:

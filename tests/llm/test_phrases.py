@@ -68,11 +68,11 @@ def licenses(text):
     base = {label for _, label in places}
     near, share = set(), 0
     for block in blocks(text):
-        held = {n: len(set(n.split()) & set(block)) for n in NOTICES}
-        good = {n: c for n, c in held.items() if 100 * c >= CONTAINED * len(set(n.split()))}
-        best = [n for n, c in good.items() if c == max(good.values())]
-        near |= {NOTICES[n] for n in best}
-        share = max([share, *(held[n] / len(set(n.split())) for n in best)])
+        held = {n: set(n.split()) & set(block) for n in NOTICES}
+        good = {n: c for n, c in held.items() if 100 * len(c) >= CONTAINED * len(set(n.split()))}
+        own = [n for n, c in good.items() if not any(c < other for other in good.values())]
+        near |= {NOTICES[n] for n in own}
+        share = max([share, *(len(held[n]) / len(set(n.split())) for n in own)])
     starts = [k for k, _ in places]
     return (len(found), len(places), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | near)), 1.0 if base else share)
@@ -105,3 +105,11 @@ def test_wrapped_notices_are_found(spark):
     }
     rows = spark.createDataFrame([(k, "Some words\nbefore.\n" + text) for k, text in enumerate(texts.values())], "doc_id long, text string")
     assert [r["labels"] for r in license_notices(rows).orderBy("doc_id").collect()] == list(texts)
+
+
+def test_every_notice_of_a_line_is_found(spark):
+    gpl, mpl = "Licensed under the GNU General Public License version 2", "subject to the terms of the Mozilla Public License, v. 2.0"
+    texts = {"gpl-2,mpl-2": f"{gpl}, or {mpl}", "bsd,gpl-2,mpl-2": f"{mpl} {gpl} {list(NOTICES)[9]}",
+             "lgpl-3": "Licensed under the GNU Lesser General Public License, version 3"}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert [r["labels"] for r in license_notices(rows).orderBy("doc_id").collect()] == list(texts)
