@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fianchetto.llm import words
-from fianchetto.llm.scratch import documents
+from fianchetto.llm.scratch import distinct_texts, documents
 
 SLOTS = 1 << 16  # weights per language
 CHAIN = 48  # words in a training sequence
@@ -143,11 +143,10 @@ def _label(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.R
             names=[*batch.schema.names, "language", "score", "run_starts", "run_languages"])
 
 
-def fit_languages(docs: DataFrame, rows: int = 1000) -> Model:
-    """Fit on at most ``rows`` labelled texts (``text, lang``), those whose
-    texts hash lowest."""
-    sample = (docs.where("text is not null and lang is not null").select("text", "lang")
-              .orderBy(F.xxhash64("text"), "text", "lang").limit(rows).toPandas())
+def fit_languages(docs: DataFrame, rows: int = 250) -> Model:
+    """Fit on labelled texts (``text, lang``): at most ``rows`` different ones
+    of each language, so that rare languages are learned too."""
+    sample = distinct_texts(docs.where("text is not null and lang is not null"), rows, "lang").toPandas()
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

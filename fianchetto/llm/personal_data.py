@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fianchetto.llm import words
-from fianchetto.llm.scratch import documents
+from fianchetto.llm.scratch import distinct_texts, documents
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 4  # words in a span
@@ -204,9 +204,9 @@ def _find(batches: Iterable[pa.RecordBatch], weights: Broadcast) -> Iterator[pa.
 
 
 def fit_personal_data(docs: DataFrame, rows: int = 1000) -> np.ndarray:
-    """Fit on at most ``rows`` texts with digits or ``@``, those that hash
-    lowest."""
-    sample = docs.where(F.col("text").rlike("[0-9@]")).select("text").orderBy(F.xxhash64("text"), "text").limit(rows)
+    """Fit on at most ``rows`` different texts with digits or ``@``, those
+    that hash lowest."""
+    sample = distinct_texts(docs.where(F.col("text").rlike("[0-9@]")), rows)
     return fit([row["text"] for row in sample.toLocalIterator()])
 
 

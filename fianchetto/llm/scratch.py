@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fianchetto.session import new_run_dir
 
@@ -21,3 +22,18 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def distinct_texts(docs: DataFrame, rows: int, each: str | None = None) -> DataFrame:
+    """At most ``rows`` different texts of ``docs`` (``text string``), or so
+    many for each value of the column ``each``: those that hash lowest. Copies
+    count once. Only hashes are compared and moved, not the texts."""
+    by = [each] if each else []
+    docs = docs.select(*by, "text", F.xxhash64("text").alias("hash"))
+    hashes = docs.select(*by, "hash").distinct()
+    if each:
+        place = F.row_number().over(Window.partitionBy(each).orderBy("hash"))
+        lowest = hashes.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    else:
+        lowest = hashes.orderBy("hash").limit(rows)
+    return docs.join(F.broadcast(lowest), [*by, "hash"]).groupBy(*by, "hash").agg(F.min("text").alias("text")).orderBy("hash", *by).drop("hash")

@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from fianchetto.llm.languages import Model, _chances, document_languages, fit, fit_languages, word_languages
+from fianchetto.llm.scratch import distinct_texts
 
 TEXTS = {"en": "the house and the garden with water", "de": "das haus und der garten mit wasser", "fr": "la maison et le jardin avec eau"}
 
@@ -35,6 +36,14 @@ def test_switches_and_odd_texts(spark):
     assert isinstance(model, Model)
 
 
+def test_copies_do_not_crowd_out_languages(spark):
+    rows = [(text, lang) for lang, text in TEXTS.items() for _ in range(1200)] + [("el gato y la casa", "es"), ("la luna y el sol", "es"), ("x", None), (None, "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert fit_languages(docs).languages == ["de", "en", "es", "fr"]
+    assert sorted(distinct_texts(docs.dropna(), 1, "lang").toPandas()["lang"]) == ["de", "en", "es", "fr"]
+    assert distinct_texts(docs.dropna(), 5).count() == 5
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = (document_languages(spark, folder).where("held_out")
