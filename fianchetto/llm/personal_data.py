@@ -1,8 +1,8 @@
 """Personal data in text: fixed patterns, and a semi-Markov random field.
 
 The patterns find what is written as expected. The field judges whole spans of
-one to four words by features of the span (its digits, signs, checksum and
-shape) and picks the best set of spans that do not overlap, boundaries and
+up to 19 words by features of the span (its digits, signs, checksum, shape and
+digits beside it) and picks the best set of spans that do not overlap, boundaries and
 kinds together. It is learned from what the patterns find, partly with the
 usual signs taken away, so that it also finds a phone number without its ``+``.
 """
@@ -24,8 +24,9 @@ from fianchetto.llm import words
 from fianchetto.llm.scratch import distinct_texts, documents
 
 KINDS = ("email", "ip", "card", "phone")
-LONGEST = 4  # words in a span
-FEATURES = 14
+DIGITS = 19  # in the longest number sought, a card's
+LONGEST = DIGITS  # words in a span: each digit may stand alone
+FEATURES = 15
 Span = tuple[str, int, int]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -83,22 +84,39 @@ def _passages(text: str) -> Iterator[list[tuple[int, int]]]:
         yield held
 
 
-def _describe(span: str, n_words: int) -> list[float]:
-    """Features of a whole span."""
+def _describe(span: str, n_words: int, beside: int) -> list[float]:
+    """Features of a whole span; ``beside`` counts its neighbours with digits
+    on the same line."""
     digits = _digits(span)
     count, letters = len(digits), sum(c.isalpha() for c in span)
     return [1.0, float("@" in span), float(span[0] == "+"), float(span[0] in "(+"), float(8 <= count <= 15), float(16 <= count <= 19),
             float(16 <= count <= 19 and luhn(digits)), float(span.count(".") == 3 and 4 <= count <= 12 and not letters), float(letters > 0 and "@" not in span),
-            float(count < 7), float(n_words > 1), float("-" in span or "(" in span), float(n_words > 1 and not count), float(count > 19)]
+            float(count < 7), float(n_words > 1), float("-" in span or "(" in span), float(n_words > 1 and not count), float(count > DIGITS), float(beside)]
 
 
 def _lattice(text: str, passage: list[tuple[int, int]]) -> np.ndarray:
-    """Features by first word and length of each span; NaN beyond the end."""
-    table = np.full((len(passage), LONGEST, FEATURES), np.nan)
-    for a in range(len(passage)):
-        for b in range(a, min(a + LONGEST, len(passage))):
-            table[a, b - a] = _describe(text[passage[a][0]:passage[b][1]][:256], b - a + 1)
-    return table
+    """Features by first word and length of each span. NaN beyond the end, for
+    several words with more digits than any number sought, and over a line
+    break if one line has the digits of a number, but for two halves of a card."""
+    n = len(passage)
+    digits = [len(_digits(text[start:end])) for start, end in passage]
+    breaks = [False, *(text[a[1]:b[0]] == "\n" for a, b in zip(passage, passage[1:], strict=False))]
+    joined = [False, *(digits[k - 1] > 0 < digits[k] and not breaks[k] for k in range(1, n)), False]
+    table = np.full((n, min(LONGEST, n), FEATURES), np.nan)
+    widest = 1
+    for a in range(n):
+        total = line = most = 0
+        for b in range(a, min(a + LONGEST, n)):
+            total, line = total + digits[b], digits[b] + (0 if breaks[b] else line)
+            most = max(most, line)
+            if b > a and total > DIGITS:
+                break
+            span, beside = text[passage[a][0]:passage[b][1]], joined[a] + joined[b + 1]
+            if most >= 8 and "\n" in span and (beside or total < 16 or not luhn(_digits(span))):
+                continue
+            table[a, b - a] = _describe(span[:256], b - a + 1, beside)
+            widest = max(widest, b - a + 1)
+    return table[:, :widest].copy()
 
 
 def _scores(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -112,7 +130,7 @@ def _best(table: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, int]]:
     value, choice = [0.0] * (len(table) + 1), [None] * len(table)
     for a in range(len(table) - 1, -1, -1):
         value[a] = value[a + 1]
-        for size in range(min(LONGEST, len(table) - a)):
+        for size in range(min(table.shape[1], len(table) - a)):
             kind = int(score[a, size].argmax())
             if (total := score[a, size, kind] + value[a + size + 1]) > value[a]:
                 value[a], choice[a] = total, (kind, a, size + 1)
@@ -132,12 +150,12 @@ def span_chances(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
     every = np.logaddexp.reduce(score, axis=2)
     for a in range(n):
         ahead[a + 1] = np.logaddexp(ahead[a + 1], ahead[a])
-        for size in range(min(LONGEST, n - a)):
+        for size in range(min(table.shape[1], n - a)):
             ahead[a + size + 1] = np.logaddexp(ahead[a + size + 1], ahead[a] + every[a, size])
     for a in range(n - 1, -1, -1):
-        behind[a] = np.logaddexp.reduce([behind[a + 1], *(every[a, size] + behind[a + size + 1] for size in range(min(LONGEST, n - a)))])
+        behind[a] = np.logaddexp.reduce([behind[a + 1], *(every[a, size] + behind[a + size + 1] for size in range(min(table.shape[1], n - a)))])
     chance = np.zeros_like(score)
-    for size in range(LONGEST):
+    for size in range(table.shape[1]):
         a = np.arange(n - size)
         chance[a, size] = np.exp(ahead[a][:, None] + score[a, size] + behind[a + size + 1][:, None] - ahead[n])
     return chance
@@ -151,12 +169,13 @@ def fit(texts: list[str], passes: int = 20, rate: float = 0.3) -> np.ndarray:
     for text in texts:
         spans = pattern_spans(text)
         for passage in _passages(text):
-            truth = {}
+            truth, table = {}, _lattice(text, passage)
             for kind, start, end in spans:
                 inside = [k for k, (a, b) in enumerate(passage) if a < end and b > start]
-                if inside and len(inside) <= LONGEST and passage[inside[0]][0] == start:
+                if (inside and len(inside) <= table.shape[1] and passage[inside[0]][0] == start
+                        and not np.isnan(table[inside[0], len(inside) - 1, 0])):
                     truth[KINDS.index(kind), inside[0], len(inside)] = None
-            examples.append((_lattice(text, passage), list(truth)))
+            examples.append((table, list(truth)))
             if len(truth) == 1 and (only := next(iter(truth)))[0] == KINDS.index("phone") and only[2] > 2 and only[1] == 0:
                 examples.append((_lattice(text, passage[1:]), [(only[0], 0, only[2] - 1)]))
     weights = np.zeros((len(KINDS), FEATURES))

@@ -78,6 +78,15 @@ def test_adds_numbers_without_plus_and_spares_clean_text(spark):
     assert fit([]).shape == (len(KINDS), FEATURES)
 
 
+def test_numbers_of_many_words_are_found_whole():
+    rng = random.Random(5)
+    weights = fit([f"call {invented(rng)} now and {invented(rng)} then" for _ in range(300)])
+    # Made-up numbers.
+    for number in ("06 12 34 56 78", "12 34 56 78 90 12 34 5", "5 5 5 0 1 2 3 4 5 6"):
+        text = f"call {number} today"
+        assert find_spans(text, weights) == ([], [("phone", 5, 5 + len(number))]), number
+
+
 def test_report_of_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
