@@ -26,6 +26,7 @@ from fianchetto.llm.scratch import distinct_texts, documents
 KINDS = ("email", "ip", "card", "phone")
 DIGITS = 19  # in the longest number sought, a card's
 LONGEST = DIGITS  # words in a span: each digit may stand alone
+BLOCK = 1024  # words whose spans are described at a time
 FEATURES = 15
 Span = tuple[str, int, int]
 
@@ -73,7 +74,7 @@ def _passages(text: str) -> Iterator[list[tuple[int, int]]]:
     """Words around digits and ``@``: where a span can be."""
     held: list[tuple[int, int]] = []
     for match in NEAR.finditer(text):
-        if held and (match.start() - held[-1][1] > 1 or len(held) >= 64):
+        if held and match.start() - held[-1][1] > 1:
             yield held
             held = []
         start, end = match.span()
@@ -123,25 +124,42 @@ def _scores(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.nan_to_num(table @ weights.T, nan=-1e9)
 
 
-def _best(table: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The best spans (kind, first word, words) that do not overlap; a word
-    outside any scores 0."""
-    score = _scores(table, weights)
-    value, choice = [0.0] * (len(table) + 1), [None] * len(table)
-    for a in range(len(table) - 1, -1, -1):
-        value[a] = value[a + 1]
-        for size in range(min(table.shape[1], len(table) - a)):
-            kind = int(score[a, size].argmax())
-            if (total := score[a, size, kind] + value[a + size + 1]) > value[a]:
-                value[a], choice[a] = total, (kind, a, size + 1)
+def _blocks(text: str, passage: list[tuple[int, int]]) -> Iterator[np.ndarray]:
+    """The lattice of a passage of any length in blocks, the last one first.
+    Each is made with the words that its spans reach or stand beside."""
+    for low in reversed(range(0, len(passage), BLOCK)):
+        before = min(low, 1)
+        yield _lattice(text, passage[low - before:low + BLOCK + LONGEST])[before:before + BLOCK]
+
+
+def _best_of_blocks(tables: Iterable[np.ndarray], weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """The best spans (kind, first word, words) that do not overlap, over all
+    blocks, the last one first; a word outside any scores 0."""
+    value, choice = [0.0], []  # from the last word on
+    for table in tables:
+        score = _scores(table, weights)
+        for a in range(len(table) - 1, -1, -1):
+            best, chosen = value[-1], None
+            for size in range(min(table.shape[1], len(value))):
+                kind = int(score[a, size].argmax())
+                if (total := score[a, size, kind] + value[-1 - size]) > best:
+                    best, chosen = total, (kind, size + 1)
+            value.append(best)
+            choice.append(chosen)
+    choice.reverse()
     out, a = [], 0
-    while a < len(table):
+    while a < len(choice):
         if choice[a]:
-            out.append(choice[a])
-        a += choice[a][2] if choice[a] else 1
+            out.append((choice[a][0], a, choice[a][1]))
+        a += choice[a][1] if choice[a] else 1
     return out
 
 
+def _best(table: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """The best spans of a passage in one block."""
+    return _best_of_blocks([table], weights)
+
+
 def span_chances(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Probability of each span and kind over all sets of spans."""
     score, n = _scores(table, weights), len(table)
@@ -200,7 +218,7 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     starts = [a for a, _ in taken]
     highest = np.maximum.accumulate([b for _, b in taken]) if taken else []
     for passage in _passages(text):
-        for kind, first, size in _best(_lattice(text, passage), weights):
+        for kind, first, size in _best_of_blocks(_blocks(text, passage), weights):
             start, end = passage[first][0], passage[first + size - 1][1]
             before = int(np.searchsorted(starts, end))
             if not before or highest[before - 1] <= start:

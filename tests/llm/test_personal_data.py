@@ -87,6 +87,14 @@ def test_numbers_of_many_words_are_found_whole():
         assert find_spans(text, weights) == ([], [("phone", 5, 5 + len(number))]), number
 
 
+def test_long_lists_of_numbers_are_found_whole():
+    rng = random.Random(6)
+    weights = fit([f"call {invented(rng)} now and {invented(rng)} then" for _ in range(300)])
+    lines = [f"555 {rng.randrange(100, 999)} {rng.randrange(1000, 9999)}" for _ in range(800)]  # made-up numbers
+    text = "\n".join(lines)
+    assert [text[start:end] for _, start, end in find_spans(text, weights)[1]] == lines
+
+
 def test_report_of_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
