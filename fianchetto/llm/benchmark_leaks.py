@@ -4,7 +4,8 @@ A mask names word positions of a short stretch and leaves out others. Words at
 the masked positions are hashed together, so a changed word in a gap does no
 harm. The two masks below hit every stretch of 13 words that agrees with a
 benchmark in at least 11: wherever two changed words stand, one mask fits
-between them. Hits are joined by hash, and the words around each are compared.
+between them. They also hit whole items of 9 to 12 words with one changed.
+Hits are joined by hash, and the words around each are compared.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from fianchetto.llm.scratch import documents, staged
 
-MASKS = ((0, 1, 2, 6, 8, 9), (0, 1, 3, 4, 5, 6))
+MASKS = ((0, 1, 2, 3, 7, 8), (0, 1, 3, 4, 5, 6))
 STRETCH = 13
 CHANGED = 2
+ONE_CHANGED = 9  # words in the shortest item that is found with a changed word
 BROADCAST_ROWS = 1 << 20  # of masked benchmark hashes, about 30 MB
 
 
@@ -50,7 +52,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     which items of ``benchmark`` (``item_id long, text string``).
 
     A passage is a stretch of 13 words at the same distance in both texts of
-    which at most 2 differ, or a whole item of 7 to 12 words, none changed.
+    which at most 2 differ, a whole item of 9 to 12 words of which at most 1
+    differs, or one of 7 or 8 words, none changed.
     Shorter items are too common as phrases and are not sought.
     Returns ``doc_id, key, item_id, n_equal`` once per text and item: the most
     words that agree at one distance. ``key`` tells texts apart that share an
@@ -72,7 +75,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch = F.expr(f"least(size(hashes), {STRETCH})")
     best = F.expr(f"""array_max(transform(sequence(1, greatest(size(same) - {STRETCH - 1}, 1)),
                       i -> aggregate(slice(same, i, {STRETCH}), 0, (total, x) -> total + x)))""")
-    allowed = F.when(F.size("hashes") >= STRETCH, F.lit(CHANGED)).otherwise(0)
+    allowed = F.when(F.size("hashes") >= STRETCH, F.lit(CHANGED)).when(F.size("hashes") >= ONE_CHANGED, 1).otherwise(0)
     return (compared.where(best >= stretch - allowed)
             .select("doc_id", "key", "item_id", F.expr("aggregate(same, 0, (total, x) -> total + x)").alias("n_equal"))
             .groupBy("doc_id", "key", "item_id").agg(F.max("n_equal").alias("n_equal")))

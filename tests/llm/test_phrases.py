@@ -23,7 +23,7 @@ def leaks(texts, items):
             for shift in range(-len(b), len(a) + 1):
                 same = [0 <= k + shift < len(a) and a[k + shift] == w for k, w in enumerate(b)]
                 near = max(sum(same[k:k + 13]) for k in range(max(1, len(b) - 12)))
-                if near >= (11 if len(b) >= 13 else len(b)):
+                if near >= (11 if len(b) >= 13 else len(b) - (len(b) >= 9)):
                     most = max(most, sum(same))
             if most:
                 out[d, i] = most
@@ -33,7 +33,7 @@ def leaks(texts, items):
 def test_changed_passages_are_found_as_by_brute_force(spark):
     rng = random.Random(4)
     vocabulary = [f"w{k}é" for k in range(400)]
-    items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([5, 8, 12, 13, 20, 40])))) for i in range(25)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([5, 8, 9, 10, 12, 13, 20, 40])))) for i in range(25)]
     texts = []
     for d in range(150):
         text = rng.choices(vocabulary, k=rng.randrange(0, 60))
@@ -53,6 +53,13 @@ def test_changed_passages_are_found_as_by_brute_force(spark):
     assert leaked_passages(docs, bench.where("false")).collect() == []
 
 
+def test_short_items_are_found_with_any_word_changed(spark):
+    items = [(n, " ".join(f"w{n}x{k}" for k in range(n))) for n in range(9, 13)]
+    texts = [(100 * n + k, "before " + item.replace(f"w{n}x{k} ", "other ") + " after") for n, item in items for k in range(n - 1)]
+    found = leaked_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["n_equal"]) for r in found.collect()) == [(d, d // 100, d // 100 - 1) for d, _ in texts]
+
+
 def blocks(text):
     """Lines, and as many words on both sides of a line break as the longest notice has."""
     lines, reach = [words(line) for line in (text or "").split("\n")], max(len(n.split()) for n in NOTICES)
