@@ -23,6 +23,7 @@ from fianchetto.llm.scratch import distinct_texts, documents
 
 SLOTS = 1 << 16  # weights per language
 CHAIN = 48  # words in a training sequence
+TOGETHER = 100_000  # words that are described at a time
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,10 @@ def _evidence(features: tuple[np.ndarray, np.ndarray, np.ndarray], weights: np.n
     return score
 
 
-def _chances(score: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def _chances(score: np.ndarray, first: np.ndarray, moves: np.ndarray, expected: np.ndarray | None = None) -> np.ndarray:
     """Probability of each language at each word. Texts advance together,
-    longest first, one word at a time."""
+    longest first, one word at a time. The expected number of moves from each
+    language to each, in all texts, is added to ``expected``."""
     score = np.exp(score - score.max(axis=1, keepdims=True)) + 1e-30
     length = np.diff(first)
     order = np.argsort(-length, kind="stable")
@@ -72,7 +74,10 @@ def _chances(score: np.ndarray, first: np.ndarray, moves: np.ndarray) -> np.ndar
         ahead[at] = now / now.sum(axis=1, keepdims=True)
     for step in range(len(active) - 1, 0, -1):
         at = begin[:active[step]] + step
-        now = (behind[at] * score[at]) @ move.T
+        rest = behind[at] * score[at]
+        now = rest @ move.T
+        if expected is not None:
+            expected += move * (ahead[at - 1].T @ (rest / (ahead[at - 1] * now).sum(axis=1, keepdims=True)))
         behind[at - 1] = now / now.sum(axis=1, keepdims=True)
     both = ahead * behind
     return both / both.sum(axis=1, keepdims=True)
@@ -101,7 +106,8 @@ def fit(texts: list[str], labels: list[str], passes: int = 2, rate: float = 0.3)
             edges = np.append(np.arange(0, len(at), CHAIN), len(at))
             features = _features(data, starts[at], ends[at])
             score = _evidence(features, model.weights)
-            chance = _chances(score, edges, model.moves)
+            expected = np.zeros_like(model.moves)
+            chance = _chances(score, edges, model.moves, expected)
             wrong = -chance
             wrong[np.arange(len(at)), truth[at]] += 1
             slots = np.concatenate([features[0].T.ravel(), features[1]])
@@ -112,7 +118,6 @@ def fit(texts: list[str], labels: list[str], passes: int = 2, rate: float = 0.3)
             inner = np.setdiff1d(np.arange(1, len(at)), edges)
             seen = np.zeros_like(model.moves)
             np.add.at(seen, (truth[at][inner - 1], truth[at][inner]), 1)
-            expected = chance[inner - 1].T @ chance[inner]  # neighbours taken as independent given the text
             move_squares += (seen - expected) ** 2
             model.moves[:] += rate * (seen - expected) / np.sqrt(move_squares)
     return Model(languages, model.weights.astype(np.float32), model.moves)
@@ -120,12 +125,13 @@ def fit(texts: list[str], labels: list[str], passes: int = 2, rate: float = 0.3)
 
 def _label(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
     known = model.value
-    for batch in words.by_size(batches, "text", 4 << 20):
+    for batch in words.by_size(batches, "text"):
         data, offsets = words.flat(batch.column("text"))
         data = words.lower_ascii(data)
         starts, ends, first = words.spans(data, offsets)
         score = np.concatenate([np.zeros((0, len(known.languages)))] + [
-            _evidence(_features(data, starts[k:k + 100_000], ends[k:k + 100_000]), known.weights) for k in range(0, len(starts), 100_000)])
+            _evidence(_features(data[a[0]:b[-1]], a - a[0], b - a[0]), known.weights)
+            for a, b in ((starts[k:k + TOGETHER], ends[k:k + TOGETHER]) for k in range(0, len(starts), TOGETHER))])
         chance = _chances(score, first, known.moves)
         total = np.diff(np.concatenate([np.zeros((1, len(known.languages))), np.cumsum(chance, axis=0)])[first], axis=0)
         share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)

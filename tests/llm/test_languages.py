@@ -13,13 +13,17 @@ TEXTS = {"en": "the house and the garden with water", "de": "das haus und der ga
 def test_forward_backward_same_as_all_paths():
     rng = np.random.default_rng(3)
     score, moves, first = rng.normal(size=(9, 3)), rng.normal(size=(3, 3)), np.array([0, 4, 4, 5, 9])
-    found = _chances(score, first, moves)
+    expected, pairs = np.zeros((3, 3)), np.zeros((3, 3))
+    found = _chances(score, first, moves, expected)
     for a, b in zip(first, first[1:]):
-        total = np.zeros((b - a, 3))
+        total, steps = np.zeros((b - a, 3)), np.zeros((3, 3))
         for path in itertools.product(range(3), repeat=b - a):
             weight = np.exp(sum(score[a + k, x] for k, x in enumerate(path)) + sum(moves[x, y] for x, y in zip(path, path[1:])))
             total[np.arange(b - a), list(path)] += weight
+            np.add.at(steps, (path[:-1], path[1:]), weight)
         assert np.allclose(found[a:b], total / total.sum(axis=1, keepdims=True).clip(1e-9))
+        pairs += steps / total[:1].sum().clip(1e-9)
+    assert np.allclose(expected, pairs)
 
 
 def test_switches_and_odd_texts(spark):
