@@ -29,9 +29,18 @@ FILE_BYTES = 64 << 20
 BLOCK_BYTES = 4 << 20
 
 
-def _write(batches: Iterable[pa.RecordBatch], folder: str, definition: Broadcast, end: int) -> Iterator[pa.RecordBatch]:
+def id_type(definition: str, end: int) -> str:
+    """The smaller of two number types that holds every id of a tokenizer and
+    ``end``: 16 bits, or 32."""
+    from tokenizers import Tokenizer
+
+    highest = max([end, *Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values()])
+    return "<u2" if highest < 1 << 16 else "<u4"
+
+
+def _write(batches: Iterable[pa.RecordBatch], folder: str, definition: Broadcast, end: int, kind: str) -> Iterator[pa.RecordBatch]:
     """Append ids to files of bounded size; report each finished file."""
-    encode, last = text_encoder(definition.value), np.array([end], "<u4").tobytes()
+    encode, last = text_encoder(definition.value), np.array([end], kind).tobytes()
     store, path = fs.FileSystem.from_uri(folder)
     out, name, size, ids = None, None, 0, []
 
@@ -46,8 +55,7 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, definition: Broadcast
             store.create_dir(path, recursive=True)
             out = store.open_output_stream(f"{path}/{name}")
         for found in encode(batch.column("text")):
-            out.write(found + last)
-            size += len(found) + 4
+            size += out.write(np.frombuffer(found, "<u4").astype(kind).tobytes() + last)
         ids += batch.column("doc_id").to_pylist()
         if size >= FILE_BYTES:
             yield finished()
@@ -58,8 +66,8 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, definition: Broadcast
 
 def write_flat_tokens(docs: DataFrame, folder: str, definition: str, end: int = END) -> DataFrame:
     """Write the ids of ``docs`` (``doc_id long``, ``text string``) to flat
-    files of little-endian 32-bit numbers under the URI ``folder``, which all
-    machines must reach.
+    files of little-endian numbers (see ``id_type``) under the URI ``folder``,
+    which all machines must reach.
 
     Returns ``file, n_bytes, doc_ids``. Files have names of their own, so a
     task that runs twice leaves a file that the result does not list. A null
@@ -67,23 +75,24 @@ def write_flat_tokens(docs: DataFrame, folder: str, definition: str, end: int =
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     return staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_write, folder=folder, definition=shared, end=end),
+        partial(_write, folder=folder, definition=shared, end=end, kind=id_type(definition, end)),
         "file string, n_bytes long, doc_ids array<long>"), "flat-files")
 
 
-def _search(batches: Iterable[pa.RecordBatch], folder: str, end: int, size: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterable[pa.RecordBatch], folder: str, end: int, size: int, kind: str) -> Iterator[pa.RecordBatch]:
     store, path = fs.FileSystem.from_uri(folder)
     for batch in batches:
         for block in batch.to_pylist():
             with store.open_input_file(f"{path}/{block['file']}") as source:
-                ids = np.frombuffer(source.read_at(size, block["block"] * size), "<u4")
-            found = np.flatnonzero(ids == end) + block["block"] * (size // 4)
+                ids = np.frombuffer(source.read_at(size, block["block"] * size), kind)
+            found = np.flatnonzero(ids == end) + block["block"] * (size // ids.itemsize)
             yield pa.RecordBatch.from_pydict({
                 "file": [block["file"]], "block": pa.array([block["block"]], pa.int64()), "ends": pa.array([found], pa.list_(pa.int64()))})
 
 
-def scan_documents(files: DataFrame, folder: str, end: int = END, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Find every document of flat token files (``file string, n_bytes long``).
+def scan_documents(files: DataFrame, folder: str, kind: str, end: int = END, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Find every document of flat token files (``file string, n_bytes long``)
+    of numbers of the given ``kind``.
 
     Returns ``file, document`` (its number in the file, from 0), ``start``
     (its first id's place in the file) and ``n_tokens`` with the end
@@ -93,7 +102,7 @@ def scan_documents(files: DataFrame, folder: str, end: int = END, block_bytes: i
     blocks = (files.select("file", "n_bytes").where("file is not null and n_bytes > 0").distinct()
               .select("file", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_bytes") - 1) / block_bytes))).alias("block")))
     found = staged(blocks.repartition("file", "block").mapInArrow(
-        partial(_search, folder=folder, end=end, size=block_bytes), "file string, block long, ends array<long>"), "ends")
+        partial(_search, folder=folder, end=end, size=block_bytes, kind=kind), "file string, block long, ends array<long>"), "ends")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select("file", "block", F.size("ends").alias("count"), F.try_element_at("ends", F.lit(-1)).alias("last")).select(
         "file", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("documents_before"),
@@ -107,11 +116,19 @@ def scan_documents(files: DataFrame, folder: str, end: int = END, block_bytes: i
         (F.col("at.stop") - F.col("at.previous")).alias("n_tokens"))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI; without a scheme it is on the cluster's default file
+    system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return uri if "://" in uri else uri.replace(":", "://", 1)
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents as flat token files, then find each one's place and
     length by searching the files alone."""
-    path = new_run_dir(spark, "flat-tokens")
-    path = path if "://" in path else f"file://{path.removeprefix('file:')}"
-    files = write_flat_tokens(documents(spark, folder), path, tokenizer_definition(tokenizer))
+    path = qualified(spark, new_run_dir(spark, "flat-tokens"))
+    definition = tokenizer_definition(tokenizer)
+    files = write_flat_tokens(documents(spark, folder), path, definition)
     ids = files.select("file", F.posexplode("doc_ids").alias("document", "doc_id"))
-    return scan_documents(files, path).join(ids, ["file", "document"]).select("doc_id", "file", "start", "n_tokens")
+    return scan_documents(files, path, id_type(definition, END)).join(ids, ["file", "document"]).select("doc_id", "file", "start", "n_tokens")
