@@ -146,8 +146,9 @@ def token_layout(spark: SparkSession, path: str) -> DataFrame:
     rows = (read_tokens(spark, path).withColumn("file", F.col("_metadata.file_name"))
             .mapInArrow(_checksums, "file string, doc_id long, n_tokens long, ids_crc32 long"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-             .withColumn("base", F.coalesce(F.sum("total").over(before.orderBy("file")), F.lit(0))))
+    # Ranges of ids do not overlap; only null ids share a file, the first.
+    files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
+             .withColumn("base", F.coalesce(F.sum("total").over(before.orderBy("first", "file")), F.lit(0))))
     inside = before.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32")
     return (rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
             .join(files.select("file", "base"), "file")

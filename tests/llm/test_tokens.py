@@ -1,3 +1,4 @@
+import glob
 import os
 import random
 import zlib
@@ -59,9 +60,10 @@ def test_stored_tokens_match_the_library(spark, scratch):
 def test_flat_files_give_the_same_counts(spark, scratch):
     folder = f"file://{scratch}/flat"
     files = token_scan.write_flat_tokens(frame(spark), folder, token_store.tokenizer_definition())
-    expected = [len(ids) + 1 for ids in library()]
+    expected, kind = [len(ids) + 1 for ids in library()], token_scan.id_type(token_store.tokenizer_definition(), token_scan.END)
+    assert kind == "<u2" and token_scan.id_type(token_store.tokenizer_definition(), 1 << 16) == "<u4"
     for block in (64, 4 << 20):  # documents reach over many small blocks; repeated rows count once
-        found = token_scan.scan_documents(files.union(files), folder, block_bytes=block)
+        found = token_scan.scan_documents(files.union(files), folder, kind, block_bytes=block)
         ids = files.select("file", F.posexplode("doc_ids").alias("document", "doc_id"))
         rows = found.join(ids, ["file", "document"]).collect()
         assert sorted((r["doc_id"], r["n_tokens"]) for r in rows) == list(enumerate(expected))
@@ -76,7 +78,16 @@ def test_null_ids_repeated_rows_and_empty_tables(spark, scratch):
     token_store.write_tokens(rows.where("false"), f"{scratch}/none", definition)
     assert token_store.token_layout(spark, f"{scratch}/none").collect() == []
     files = token_scan.write_flat_tokens(rows.where("false"), f"file://{scratch}/no-files", definition)
-    assert token_scan.scan_documents(files, f"file://{scratch}/no-files").collect() == []
+    assert token_scan.scan_documents(files, f"file://{scratch}/no-files", "<u2").collect() == []
+
+
+def test_places_follow_ids_over_files_of_any_name(spark, scratch):
+    for number, doc_id in ((99999, 1), (100000, 2), (7, 3)):  # as a job with so many files names them
+        rows = spark.createDataFrame([(doc_id, [5] * doc_id)], token_store.SCHEMA)
+        rows.coalesce(1).write.orc(f"{scratch}/{number}")
+        os.makedirs(f"{scratch}/many", exist_ok=True)
+        os.link(glob.glob(f"{scratch}/{number}/*.orc")[0], f"{scratch}/many/part-{number:05d}.orc")
+    assert sorted(tuple(r)[:3] for r in token_store.token_layout(spark, f"{scratch}/many").collect()) == [(1, 0, 1), (2, 1, 2), (3, 3, 3)]
 
 
 def test_lookup_skips_other_documents(spark, scratch):
