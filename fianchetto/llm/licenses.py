@@ -81,9 +81,10 @@ def similar_blocks(docs: DataFrame, notices: dict[str, str] = NOTICES, percent:
     ``percent`` per cent of the distinct words of a notice. Blocks are the
     lines, and the words around each line break.
 
-    Returns ``key, block, label, share`` for every such notice, except where all
-    words it shares with the block are among the more words that another one
-    shares: the GPL's are in a notice of the LGPL. Null texts have no blocks.
+    Returns ``key, block, label, share`` for every such notice, except where
+    another one shares the same words with the block and more, as a notice of
+    the LGPL does with the GPL's, or the same words and is held more fully, as
+    the GPL's own notice is. Null texts have no blocks.
     """
     spark = docs.sparkSession
     sets = {notice: set(notice.split()) for notice in notices}
@@ -115,7 +116,8 @@ def similar_blocks(docs: DataFrame, notices: dict[str, str] = NOTICES, percent:
     exact = (pairs.withColumn("common", F.array_intersect("words", "notice_words")).where(F.size("common") >= F.col("needed"))
              .groupBy("key", "block").agg(F.collect_set(F.struct("label", "common", F.size("notice_words").alias("size"))).alias("found")))
     whole = F.expr("""filter(found, one -> not exists(found, other ->
-                      size(other.common) > size(one.common) and size(array_except(one.common, other.common)) = 0))""")
+                      size(array_except(one.common, other.common)) = 0
+                      and (size(other.common) > size(one.common) or other.size < one.size)))""")
     return exact.select("key", "block", F.explode(whole).alias("one")).select(
         "key", "block", "one.label", (F.size("one.common") / F.col("one.size")).alias("share"))
 
