@@ -33,28 +33,31 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(found, ""), lambda word: F.xxhash64(word))
 
 
-def _masked(hashes: str) -> Column:
-    """One hash per mask and place, each mask as an array."""
-    return F.array(*[
+def _masked(hashes: str, lengths: list[int]) -> Column:
+    """One hash per mask and place, each mask as an array. The masks of whole
+    short items, of so many words in ``lengths``, have no gaps."""
+    return F.array(*[F.expr(f"transform(sequence(1, greatest(size({hashes}) - {length - 1}, 1)), i -> xxhash64(slice({hashes}, i, {length})))")
+                     for length in lengths], *[
         F.expr(f"transform(sequence(1, greatest(size({hashes}) - {max(mask)}, 1)), i -> xxhash64({number}, "
                + ", ".join(f"get({hashes}, i + {offset - 1})" for offset in mask) + "))")
         for number, mask in enumerate(MASKS)])
 
 
-def _places(table: DataFrame, keep: list[str], place: str) -> DataFrame:
+def _places(table: DataFrame, keep: list[str], place: str, lengths: list[int]) -> DataFrame:
     """``hash`` and ``place`` of every masked stretch, next to ``keep``."""
-    return (table.where(F.size("hashes") > min(map(max, MASKS))).select(*keep, F.explode(_masked("hashes")).alias("each"))
+    fewest = min([1 + min(map(max, MASKS)), *lengths])
+    return (table.where(F.size("hashes") >= fewest).select(*keep, F.explode(_masked("hashes", lengths)).alias("each"))
             .select(*keep, F.posexplode("each").alias(place, "hash")))
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, shortest: int = 4) -> DataFrame:
     """Which texts of ``docs`` (``doc_id long, text string``) hold passages of
     which items of ``benchmark`` (``item_id long, text string``).
 
     A passage is a stretch of 13 words at the same distance in both texts of
     which at most 2 differ, a whole item of 9 to 12 words of which at most 1
-    differs, or one of 7 or 8 words, none changed.
-    Shorter items are too common as phrases and are not sought.
+    differs, or one of ``shortest`` to 8 words, none changed. Items with fewer
+    words are too common as phrases and are not sought.
     Returns ``doc_id, key, item_id, n_equal`` once per text and item: the most
     words that agree at one distance. ``key`` tells texts apart that share an
     id. Null and empty texts hold nothing. Repeated rows give one result.
@@ -62,11 +65,13 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("key"))
     items = staged(benchmark.where("item_id is not null and text is not null").select("item_id", word_hashes(F.col("text")).alias("hashes"))
-                   .distinct(), "benchmark-words")
-    seeds = _places(items, ["item_id"], "in_item").distinct()
+                   .where(F.size("hashes") >= shortest).distinct(), "benchmark-words")
+    short = items.where(F.size("hashes") <= min(map(max, MASKS))).select(F.size("hashes").alias("length")).distinct()
+    lengths = sorted(row["length"] for row in short.collect() if row["length"])
+    seeds = _places(items, ["item_id"], "in_item", lengths).distinct()
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
-    hits = staged(_places(docs.select("key", word_hashes(F.col("text")).alias("hashes")), ["key"], "in_text").join(seeds, "hash")
+    hits = staged(_places(docs.select("key", word_hashes(F.col("text")).alias("hashes")), ["key"], "in_text", lengths).join(seeds, "hash")
                   .select("key", "item_id", (F.col("in_text") - F.col("in_item")).alias("shift")).distinct(), "hits")
     texts = (docs.join(hits.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
              .select("doc_id", "key", word_hashes(F.col("text")).alias("words")))

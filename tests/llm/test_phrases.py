@@ -60,6 +60,14 @@ def test_short_items_are_found_with_any_word_changed(spark):
     assert sorted((r["doc_id"], r["item_id"], r["n_equal"]) for r in found.collect()) == [(d, d // 100, d // 100 - 1) for d, _ in texts]
 
 
+def test_items_of_few_words_are_found_unchanged(spark):
+    items = spark.createDataFrame([(4, "w1 w2 w3 w4"), (6, "A b c D e f"), (3, "w1 w2 w3")], "item_id long, text string")
+    texts = [(1, "w1 w2 w3 w4"), (2, "so a, b c d e f!"), (3, "a b c x e f w2 w3 w4"), (4, "w1 w2 w3"), (5, "W0 W1 W2 W3 W4 W5 W6 W7")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"], r["n_equal"]) for r in leaked_passages(docs, items).collect()) == [(1, 4, 4), (2, 6, 6), (5, 4, 4)]
+    assert {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs, items, shortest=1).collect()} == {(1, 4), (2, 6), (5, 4), (1, 3), (4, 3), (5, 3)}
+
+
 def blocks(text):
     """Lines, and as many words on both sides of a line break as the longest notice has."""
     lines, reach = [words(line) for line in (text or "").split("\n")], max(len(n.split()) for n in NOTICES)
@@ -77,7 +85,7 @@ def licenses(text):
     for block in blocks(text):
         held = {n: set(n.split()) & set(block) for n in NOTICES}
         good = {n: c for n, c in held.items() if 100 * len(c) >= CONTAINED * len(set(n.split()))}
-        own = [n for n, c in good.items() if not any(c < other for other in good.values())]
+        own = [n for n, c in good.items() if not any(c < other or c == other and len(set(m.split())) < len(set(n.split())) for m, other in good.items())]
         near |= {NOTICES[n] for n in own}
         share = max([share, *(len(held[n]) / len(set(n.split())) for n in own)])
     starts = [k for k, _ in places]
@@ -117,6 +125,8 @@ def test_wrapped_notices_are_found(spark):
 def test_every_notice_of_a_line_is_found(spark):
     gpl, mpl = "Licensed under the GNU General Public License version 2", "subject to the terms of the Mozilla Public License, v. 2.0"
     texts = {"gpl-2,mpl-2": f"{gpl}, or {mpl}", "bsd,gpl-2,mpl-2": f"{mpl} {gpl} {list(NOTICES)[9]}",
-             "lgpl-3": "Licensed under the GNU Lesser General Public License, version 3"}
+             "lgpl-3": "Licensed under the GNU Lesser General Public License, version 3",
+             "gpl-3": "Licensed under the GNU General Public License, version 3",
+             "agpl-3": "Licensed under the GNU Affero General Public License, version 3"}
     rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
     assert [r["labels"] for r in license_notices(rows).orderBy("doc_id").collect()] == list(texts)
