@@ -115,7 +115,7 @@ def _lattice(text: str, passage: list[tuple[int, int]]) -> np.ndarray:
             span, beside = text[passage[a][0]:passage[b][1]], joined[a] + joined[b + 1]
             if most >= 8 and "\n" in span and (beside or total < 16 or not luhn(_digits(span))):
                 continue
-            table[a, b - a] = _describe(span[:256], b - a + 1, beside)
+            table[a, b - a] = _describe(span, b - a + 1, beside)
             widest = max(widest, b - a + 1)
     return table[:, :widest].copy()
 

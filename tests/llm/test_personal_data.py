@@ -104,3 +104,9 @@ def test_report_of_documents(spark):
         assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[0] == kind for s in base) for kind in KINDS]
         assert row["base_sha256"] == hashlib.sha256(",".join(joined).encode()).hexdigest()
         assert set(joined) <= set(row["spans"].split(",")) | {""}
+
+
+def test_whole_spans_are_judged():
+    """The number is made up; the signs inside are more than any real one has."""
+    tables = [_lattice(text, next(_passages(text))) for text in (f"020{'-' * n}7946 0958" for n in (1, 5000))]
+    assert np.array_equal(tables[0], tables[1], equal_nan=True)
