@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fianchetto.llm import words
-from fianchetto.llm.scratch import documents, staged
+from fianchetto.llm.scratch import documents, low_hashes, staged
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits", "n_marks")
 # What rules may test: statistics that do not depend on a text's length, and
@@ -175,8 +175,10 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, rows: int = 20000) -> li
     rows without either are skipped. No labels give no rules."""
     measures = [F.coalesce(F.expr(f"try_divide({m.replace(' / ', ', ')})") if "/" in m else F.col(m).cast("double"), F.lit(0.0)).alias(f"m{k}")
                 for k, m in enumerate(MEASURES.values())]
-    sample = (statistics.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", *COUNTS).limit(rows).select(*measures, "quality").toPandas())
+    labelled = staged(statistics.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+                      .withColumn("hash", F.xxhash64("doc_id")), "labelled-statistics")
+    sample = (labelled.where(low_hashes("hash", F.lit(labelled.count()), rows))
+              .orderBy("hash", "doc_id", "quality", *COUNTS).limit(rows).select(*measures, "quality").toPandas())
     return learn_rules(sample.drop(columns="quality").to_numpy(float), sample["quality"].to_numpy() == 0)
 
 

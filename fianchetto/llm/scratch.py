@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fianchetto.session import new_run_dir
@@ -24,16 +24,25 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def low_hashes(name: str, total: Column, rows: int) -> Column:
+    """Whether a hash is among the lowest of ``total``, such that more than
+    ``rows`` of them are, but few more: what is left to sort stays small."""
+    share = F.least(F.lit(1.0), (2.0 * rows + 40) / total)
+    return F.col(name).cast("double") <= share * 2.0 ** 64 - 2.0 ** 63
+
+
 def distinct_texts(docs: DataFrame, rows: int, each: str | None = None) -> DataFrame:
     """At most ``rows`` different texts of ``docs`` (``text string``), or so
     many for each value of the column ``each``: those that hash lowest. Copies
     count once. Only hashes are compared and moved, not the texts."""
     by = [each] if each else []
     docs = docs.select(*by, "text", F.xxhash64("text").alias("hash"))
-    hashes = docs.select(*by, "hash").distinct()
+    hashes = staged(docs.select(*by, "hash").distinct(), "text-hashes")
     if each:
         place = F.row_number().over(Window.partitionBy(each).orderBy("hash"))
-        lowest = hashes.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+        totals = hashes.groupBy(each).agg(F.count("*").alias("total"))
+        lowest = (hashes.join(totals, each).where(low_hashes("hash", F.col("total"), rows))
+                  .select(*by, "hash", place.alias("place")).where(F.col("place") <= rows).drop("place"))
     else:
-        lowest = hashes.orderBy("hash").limit(rows)
+        lowest = hashes.where(low_hashes("hash", F.lit(hashes.count()), rows)).orderBy("hash").limit(rows)
     return docs.join(F.broadcast(lowest), [*by, "hash"]).groupBy(*by, "hash").agg(F.min("text").alias("text")).orderBy("hash", *by).drop("hash")
