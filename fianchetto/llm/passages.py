@@ -44,13 +44,20 @@ def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
 
 
 def _packed(cells: np.ndarray, base: int) -> bytes:
-    bits = np.zeros(1 << BLOCK_BITS, bool)
-    bits[cells - np.uint32(base)] = True
-    return pa.compress(np.packbits(bits, bitorder="little").tobytes(), "zstd", asbytes=True)
+    """Sorted cells as the gaps between them, bytes of one rank together: these
+    compress far better than one bit per cell while few are hit."""
+    cells = np.unique(cells)
+    gaps = np.diff(cells, prepend=np.uint32(base)).astype("<u4").view(np.uint8).reshape(-1, 4)
+    return len(cells).to_bytes(4, "little") + pa.compress(gaps.T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(block: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(block, 1 << (BLOCK_BITS - 3), "zstd", asbytes=True), np.uint8)
+    """One bit per cell of the block, set for the packed ones."""
+    count = int.from_bytes(block[:4], "little")
+    gaps = np.frombuffer(pa.decompress(block[4:], 4 * count, "zstd", asbytes=True), np.uint8).reshape(4, count)
+    bits = np.zeros(1 << BLOCK_BITS, bool)
+    bits[np.cumsum(np.ascontiguousarray(gaps.T).view("<u4").ravel())] = True
+    return np.packbits(bits, bitorder="little")
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], length: int, bits: int) -> Iterator[pa.RecordBatch]:
@@ -153,7 +160,9 @@ def _without(batches: Iterable[pa.RecordBatch], sketch: Broadcast, length: int,
         earliest = np.zeros(count + 1, bool)
         places = batch.column("places")
         doc = np.repeat(np.arange(len(batch)), places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        earliest[first[doc] + places.flatten().to_numpy()] = True
+        place = places.flatten().to_numpy()
+        own = place < np.diff(first)[doc]  # others are of a longer text with the same id
+        earliest[first[doc[own]] + place[own]] = True
         unordered = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
         gone = at[keep & ~earliest[at] & ~unordered[words.owner(first, at)]]
         change = np.zeros(count + length + 1, np.int32)
@@ -180,7 +189,9 @@ def without_repeated_passages(docs: DataFrame, length: int = 20, sketch_bits: in
     Returns ``doc_id, text, n_words, n_removed``, one row per input row. A null
     text has no words. A document without an id has no order among the others:
     it is kept whole and takes nothing from them. Rows that repeat a document,
-    id included, all get that document's result. Other columns are ignored.
+    id included, all get that document's result. Different texts under one id
+    count as one document: a passage stays where it is first in any of them,
+    and so does one at the same place in another. Other columns are ignored.
 
     ``sketch_bits`` sets the cells per sketch row; the merged sketch, which
     every task holds, takes 64 MB at 28.

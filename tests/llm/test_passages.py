@@ -50,5 +50,10 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert result(spark, rows, 3) == sorted([(None, (text, 6, 0)), (4, (text, 6, 0)), (4, (text, 6, 0)), (7, ("", 6, 6))], key=str)
 
 
+def test_different_texts_under_one_id(spark):
+    found = dict((text, removed) for _, (text, _, removed) in result(spark, [(1, "a b c d e f g h"), (1, "x y z"), (1, None), (2, "x y z")], 3))
+    assert found == {"a b c d e f g h": 0, "x y z": 0, "": 3}
+
+
 def test_empty_table(spark):
     assert result(spark, [], 3) == []
