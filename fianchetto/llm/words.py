@@ -8,7 +8,6 @@ into windows without decoding, for a whole record batch at once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,14 +59,20 @@ def spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=8)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2**64."""
+    """At least ``size`` powers of an odd number and of its inverse, modulo
+    2**64. Only the longest tables are kept."""
     def table(factor):
-        out = np.full(size, factor, np.uint64)
+        out = np.full(1 << max(size - 1, 1).bit_length(), factor, np.uint64)
         out[0] = 1
         return np.cumprod(out, dtype=np.uint64)
-    return table(base), table(pow(base, -1, 1 << 64))
+
+    if base not in _POWERS or len(_POWERS[base][0]) < size:
+        _POWERS[base] = table(base), table(pow(base, -1, 1 << 64))
+    return _POWERS[base]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,8 +88,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for every pair of bounds, from
     one running sum: equal slices get equal hashes wherever they stand."""
-    size = 1 << max(20, int(len(values)).bit_length())
-    power, inverse = _powers(base, size)
+    power, inverse = _powers(base, len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
