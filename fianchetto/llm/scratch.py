@@ -27,7 +27,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def low_hashes(name: str, total: Column, rows: int) -> Column:
     """Whether a hash is among the lowest of ``total``, such that more than
     ``rows`` of them are, but few more: what is left to sort stays small."""
-    share = F.least(F.lit(1.0), (2.0 * rows + 40) / total)
+    share = F.least(F.lit(1.0), (2.0 * rows + 40) / F.greatest(total, F.lit(1)))
     return F.col(name).cast("double") <= share * 2.0 ** 64 - 2.0 ** 63
 
 
