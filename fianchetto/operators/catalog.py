@@ -52,9 +52,14 @@ def upsert_puzzles(target: DataFrame, records: DataFrame) -> DataFrame:
     aggregation combines map-side, so an id with millions of revisions
     costs one row per map task and there is a single shuffle.
     """
+    return last_written(target.select(*PUZZLE_COLUMNS).unionByName(records.select(*PUZZLE_COLUMNS)))
+
+
+def last_written(rows: DataFrame) -> DataFrame:
+    """Of token-form rows with the same id, the one with the highest seq; rows
+    without a seq are older than any."""
     order = F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))
-    both = target.select(*PUZZLE_COLUMNS).unionByName(records.select(*PUZZLE_COLUMNS))
-    winner = both.groupBy("puzzle_id").agg(F.max_by(F.struct(*RECORD_FIELDS, "seq"), order).alias("r"))
+    winner = rows.groupBy("puzzle_id").agg(F.max_by(F.struct(*RECORD_FIELDS, "seq"), order).alias("r"))
     return winner.select("puzzle_id", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS + ["seq"]])
 
 
@@ -96,6 +101,14 @@ def insert_new_links(links: DataFrame, records: DataFrame, tags_col: str, tag: s
     return fixed.unionByName(merged)
 
 
+def first_written(links: DataFrame, tag: str) -> DataFrame:
+    """Of link rows with the same puzzle and tag, the one with the lowest seq;
+    links of unknown origin, without a seq, are older than any."""
+    order = F.coalesce(F.col("seq"), F.lit(-(2 ** 63)))
+    first = links.groupBy("puzzle_id", tag).agg(F.min_by(F.struct("rating", "seq"), order).alias("r"))
+    return first.select("puzzle_id", tag, F.col("r.rating").alias("rating"), F.col("r.seq").alias("seq"))
+
+
 def puzzle_tags(puzzles: DataFrame, text_col: str, tag: str) -> DataFrame:
     """One row per flat stored puzzle and distinct tag token, with its rating."""
     return puzzles.select("puzzle_id", F.explode(distinct_tokens(text_col)).alias(tag), "rating")

@@ -3,6 +3,9 @@ batch, and the quarantine of records that cannot be loaded."""
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,20 @@ CATALOG_LAYOUT = {
 }
 
 
+# How the rows that several batches bring for one key become one.
+CATALOG_MERGE = {
+    "puzzles": cat.last_written,
+    "theme_links": partial(cat.first_written, tag="theme"),
+    "opening_links": partial(cat.first_written, tag="opening"),
+    "rejects": lambda rows: rows.dropDuplicates(["seq"]),
+}
+
+
+def catalog_store(spark: SparkSession, root: str) -> VersionedStore:
+    """The store of a loaded catalogue, for reading it or loading more."""
+    return VersionedStore(spark, root, CATALOG_MERGE)
+
+
 def initial_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The stored catalogue as the starting state of a load: puzzles in
     token form without seq, links of unknown origin, no rejects."""
@@ -58,6 +75,31 @@ def merge_batch(state: dict[str, DataFrame], batch: DataFrame) -> dict[str, Data
     }
 
 
+def batch_rows(batch: DataFrame) -> dict[str, DataFrame]:
+    """What one batch of raw feed rows brings to each table of the catalogue:
+    its newest record per puzzle, first link per puzzle and tag, and rejects."""
+    records = rec.normalize_valid(batch)
+    return {
+        "puzzles": cat.newest_per_puzzle(records),
+        "theme_links": cat.first_links(records, "themes", "theme"),
+        "opening_links": cat.first_links(records, "openings", "opening"),
+        "rejects": rec.feed_rejects(batch),
+    }
+
+
+def add_batch(store: VersionedStore, folder: str, batch: DataFrame, note: str = "") -> int:
+    """Add a batch of raw feed rows to a loaded catalogue, all tables or none.
+    Only the batch is read and written. An empty store first gets the stored
+    catalogue of ``folder``."""
+    if store.latest_version() is None:
+        store.publish(initial_catalog(store.spark, folder), CATALOG_LAYOUT, note="stored catalogue")
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return store.append(batch_rows(batch), note=note)
+    finally:
+        batch.unpersist()
+
+
 def ingested(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The catalogue after loading the whole feed, not yet written."""
     return merge_batch(initial_catalog(spark, folder), tables.feed(spark, folder))
@@ -70,8 +112,12 @@ def publish_catalog(store: VersionedStore, state: dict[str, DataFrame], note: st
 def batch_load(spark: SparkSession, folder: str, store_root: str | None = None) -> VersionedStore:
     """Load the whole feed and publish puzzles, both link tables and the
     rejects together as one version.  Returns the store."""
-    store = VersionedStore(spark, store_root or new_run_dir(spark, "catalog"))
-    publish_catalog(store, ingested(spark, folder), note="batch load")
+    store = catalog_store(spark, store_root or new_run_dir(spark, "catalog"))
+    feed = tables.feed(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_catalog(store, merge_batch(initial_catalog(spark, folder), feed), note="batch load")
+    finally:
+        feed.unpersist()
     return store
 
 
@@ -121,8 +167,8 @@ def feed_load_resumable(spark: SparkSession, folder: str, store_root: str | None
                         batches: int = LOAD_BATCHES) -> DataFrame:
     """Load the landed files in ``batches`` groups and account for each file.
 
-    Every group is published as one version of the catalogue under
-    ``store_root``; then its files are saved as loaded. A run after a stop
+    Every group is added to the catalogue under ``store_root`` as one version;
+    then its files are saved as loaded. A run after a stop
     passes over saved files. Files are what is saved, not sequence numbers, so
     a file that lands late is loaded although its numbers are lower. A group
     that was published but not saved is merged again, which changes nothing.
@@ -132,7 +178,7 @@ def feed_load_resumable(spark: SparkSession, folder: str, store_root: str | None
     records are the newest of their puzzle in the whole feed.
     """
     root = store_root or new_run_dir(spark, "load")
-    store, progress = VersionedStore(spark, f"{root}/catalog"), VersionedStore(spark, f"{root}/progress")
+    store, progress = catalog_store(spark, f"{root}/catalog"), VersionedStore(spark, f"{root}/progress")
     feed = tables.feed(spark, folder)
     for number in range(batches):
         batch = feed.where(F.pmod(F.xxhash64("source_file"), F.lit(batches)) == number)
@@ -142,7 +188,7 @@ def feed_load_resumable(spark: SparkSession, folder: str, store_root: str | None
             batch = batch.join(loaded, F.col("source_file").eqNullSafe(F.col("loaded")), "left_anti")
         if batch.isEmpty():
             continue
-        publish_catalog(store, merge_batch(store.read_all(CATALOG_TABLES) or initial_catalog(spark, folder), batch))
+        add_batch(store, folder, batch)
         files = _file_counts(batch)
         progress.publish({"files": files if saved is None else saved.unionByName(files)})
     if progress.latest_version() is None:

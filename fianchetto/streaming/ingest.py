@@ -1,13 +1,11 @@
 """Loading the feed as a resumable stream into the versioned catalogue.
 
-Each micro-batch reads the newest published catalogue, merges its records
-(newest seq per puzzle, first seq per link, rejects by seq), and publishes
-puzzles, both link tables and the rejects together as the next version.
-Only then does Spark record the batch's progress.  A stop between the two
-replays the batch on restart, which the keyed merges absorb, and a late or
-replayed file can never undo a record with a higher seq.  Publishing
-rewrites the catalogue, so batches should be few and large
-(``max_files_per_trigger``).
+Each micro-batch publishes its newest record per puzzle, its first link per
+puzzle and tag, and its rejects together, as one more part of the catalogue;
+readers merge the parts.  Only then does Spark record the batch's progress.  A
+stop between the two replays the batch on restart, which the merges absorb, and
+a late or replayed file can never undo a record with a higher seq.  The work of
+a batch follows its size, not the catalogue's.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fianchetto.plans.load import CATALOG_TABLES, initial_catalog, merge_batch, publish_catalog
+from fianchetto.plans.load import add_batch, catalog_store
 from fianchetto.sources.schemas import PUZZLE_COLUMNS
 from fianchetto.sources.store import VersionedStore
 from fianchetto.streaming.common import landed_stream, run_available
@@ -31,17 +29,12 @@ def stream_ingest(spark: SparkSession, landing: str, catalog_folder: str, store_
     ``on_published(batch_id, version)`` is called after each published
     batch, before its progress is recorded.
     """
-    store = VersionedStore(spark, store_root)
+    store = catalog_store(spark, store_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            state = store.read_all(CATALOG_TABLES) or initial_catalog(spark, catalog_folder)
-            version = publish_catalog(store, merge_batch(state, batch), note=f"stream batch {batch_id}")
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            return
+        version = add_batch(store, catalog_folder, batch, note=f"stream batch {batch_id}")
         if on_published is not None:
             on_published(batch_id, version)
 

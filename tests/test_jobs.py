@@ -116,7 +116,7 @@ def test_a_stopped_load_resumes_and_equals_one_load(spark, scratch, monkeypatch)
     monkeypatch.setattr(VersionedStore, "publish", publish)
     report = spark_rows(load.feed_load_resumable(spark, path, scratch))
     assert report == duck_rows(duck(path), statement("feed_load_resumable"))
-    store, whole = VersionedStore(spark, f"{scratch}/catalog"), load.ingested(spark, path)
+    store, whole = load.catalog_store(spark, f"{scratch}/catalog"), load.ingested(spark, path)
     for name in load.CATALOG_TABLES:
         assert spark_rows(store.read(name)) == spark_rows(whole[name])
     assert VersionedStore(spark, f"{scratch}/progress").read("files").isEmpty()
@@ -198,3 +198,17 @@ def test_rating_estimate_targets_are_exactly_the_unrated_ids(spark, folder):
     assert {r["puzzle_id"] for r in got} == want
     assert len(got) == len(want)
     assert all(399 <= r["estimated_rating"] <= 3300 for r in got)
+
+
+def test_a_batch_writes_what_it_brings_and_parts_stay_few(spark, scratch):
+    path = data_dir("sf0.001")
+    store, feed = load.catalog_store(spark, scratch), tables.feed(spark, path)
+    for number in range(17):
+        load.add_batch(store, path, feed.where(F.col("seq") % 17 == number))
+        assert store.last_counts["puzzles"] <= 8 * (feed.count() // 17 + 40)
+    assert [part["batches"] for part in store.parts()] == [0, 8, 8, 1]
+    whole = load.ingested(spark, path)
+    for name in load.CATALOG_TABLES:
+        assert spark_rows(store.read(name)) == spark_rows(whole[name])
+    load.add_batch(store, path, feed.limit(0))
+    assert store.last_counts == dict.fromkeys(load.CATALOG_TABLES, 0)
