@@ -32,6 +32,13 @@ def to_token_form(stored: DataFrame) -> DataFrame:
     )
 
 
+def to_flat_form(puzzles: DataFrame) -> DataFrame:
+    """Token-form puzzles as flat rows: tokens joined by a space."""
+    return puzzles.select(
+        "puzzle_id", "fen", F.array_join("moves", " ").alias("moves"), "rating",
+        F.array_join("themes", " ").alias("themes"), F.array_join("openings", " ").alias("opening_tags"))
+
+
 def newest_per_puzzle(records: DataFrame) -> DataFrame:
     """The record with the highest seq for each puzzle id.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fianchetto.operators.records import is_valid
+from fianchetto.operators.records import is_valid, normalized_columns
 
 # Coarse landing-time bucket used to split a puzzle's history for the
 # late-record search; one bucket per puzzle per hour.
@@ -95,3 +95,28 @@ def catalog_changes(loaded: DataFrame, stored_tokens: DataFrame) -> DataFrame:
                          F.col("old_rating").cast("int").alias("old_rating"),
                          F.col("rating").cast("int").alias("new_rating")) \
         .where(F.col("change").isNotNull())
+
+
+def theme_rating_drift(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """Quartiles of the ratings of newly landed puzzles, per theme and landing
+    week, and their change from the week before.
+
+    A puzzle that is not ``known`` counts once, by its first valid record.
+    Ratings are counted before they are ordered, so a window holds distinct
+    ratings, not puzzles.
+    """
+    records = feed.where(is_valid()).select(*normalized_columns(feed.schema), "landed_at")
+    first = records.groupBy("puzzle_id").agg(F.min_by(F.struct("landed_at", "rating", "themes"), F.struct("landed_at", "seq")).alias("r"))
+    new = first.join(known.select("puzzle_id"), "puzzle_id", "left_anti")
+    week = F.date_trunc("week", "r.landed_at").cast("date")
+    counts = (new.select(F.explode("r.themes").alias("theme"), week.alias("week_start"), F.col("r.rating").alias("rating"))
+              .groupBy("theme", "week_start", "rating").agg(F.count(F.lit(1)).alias("count")))
+    group = Window.partitionBy("theme", "week_start")
+    placed = counts.select("*", F.sum("count").over(group.orderBy("rating")).alias("up_to"), F.sum("count").over(group).alias("puzzles"))
+    quartiles = placed.groupBy("theme", "week_start", "puzzles").agg(
+        *[F.min(F.when(4 * F.col("up_to") >= part * F.col("puzzles"), F.col("rating"))).alias(name)
+          for part, name in ((1, "q1"), (2, "median"), (3, "q3"))]).withColumn("spread", F.col("q3") - F.col("q1"))
+    before = quartiles.select("theme", F.date_add("week_start", 7).alias("week_start"), F.col("median").alias("old_median"), F.col("spread").alias("old_spread"))
+    return quartiles.join(before, ["theme", "week_start"], "left").select(
+        "theme", "week_start", "puzzles", "q1", "median", "q3", "spread",
+        (F.col("median") - F.col("old_median")).alias("median_change"), (F.col("spread") - F.col("old_spread")).alias("spread_change"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fianchetto.functions.labels import count_label, range_label, thousands
 from fianchetto.functions.tokens import distinct_tokens, tokens
+from fianchetto.operators.ordering import number_sorted
 
 # Fallback rating bounds of an empty catalogue.
 DEFAULT_MIN_RATING = 0
@@ -151,3 +152,16 @@ def tag_case_conflicts(puzzles: DataFrame, requests: DataFrame) -> DataFrame:
 def lowest_rated(puzzles: DataFrame, n: int) -> DataFrame:
     """The ``n`` lowest-rated rows, NULL ratings first, ties by id."""
     return puzzles.orderBy(F.col("rating").asc_nulls_first(), "puzzle_id").limit(n)
+
+
+def theme_courses(puzzles: DataFrame, per_sheet: int = 20) -> DataFrame:
+    """For each theme all its rated puzzles on as few sheets of at most
+    ``per_sheet`` as will do, dealt out from easy to hard."""
+    tagged = puzzles.where(F.col("rating").isNotNull()).select(F.explode(distinct_tokens("themes")).alias("theme"), "rating", "puzzle_id")
+    numbered = number_sorted(tagged, ["theme", "rating", "puzzle_id"], "number")
+    sheets = numbered.groupBy("theme").agg(
+        F.min("number").alias("first"), F.ceil(F.count(F.lit(1)) / per_sheet).alias("sheets"))
+    place = F.col("number") - F.col("first")
+    return numbered.join(sheets, "theme").select(
+        "theme", (place % F.col("sheets") + 1).cast("int").alias("sheet"),
+        (F.floor(place / F.col("sheets")) + 1).cast("int").alias("position"), "puzzle_id", "rating")

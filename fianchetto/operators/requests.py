@@ -201,3 +201,72 @@ def saved_pick_staleness(requests: DataFrame, saved: DataFrame, puzzles: DataFra
                      F.lit("out_of_filter")))
     return withp.select("request_id", "position", "puzzle_id", problem.alias("problem")) \
         .where(F.col("problem").isNotNull())
+
+
+def selection_changes(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How two selections of the same requests differ, wherever the puzzles
+    stand in them; one row per request."""
+    old = before.select("request_id", "puzzle_id", F.col("rating").alias("old_rating"), F.lit(True).alias("old"))
+    new = after.select("request_id", "puzzle_id", F.col("rating").alias("new_rating"), F.lit(True).alias("new"))
+    both = F.col("old") & F.col("new")
+    counts = old.join(new, ["request_id", "puzzle_id"], "full_outer").groupBy("request_id").agg(
+        F.count("old").alias("found_before"), F.count("new").alias("found_after"), F.count_if(both).alias("kept"),
+        F.count_if(F.col("new").isNull()).alias("dropped"), F.count_if(F.col("old").isNull()).alias("added"),
+        F.count_if(both & ~F.col("old_rating").eqNullSafe(F.col("new_rating"))).alias("rerated"))
+    names = counts.columns[1:]
+    return requests.select("request_id").join(counts, "request_id", "left").select(
+        "request_id", *[F.coalesce(name, F.lit(0)).alias(name) for name in names])
+
+
+def puzzle_exposure(requests: DataFrame, puzzles: DataFrame, selection: DataFrame) -> DataFrame:
+    """How often each puzzle is in a request's selection, for how many
+    different parameter sets, and when it was last asked for.
+
+    A popular parameter set is counted once with its number of requests before
+    it meets its picks, so its requests do not multiply the rows."""
+    asked = normalize_requests(requests, puzzles).join(requests.select("request_id", "requested_at"), "request_id")
+    sets = asked.groupBy(*bs.PARAMS).agg(F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("last"), F.min("request_id").alias("request_id"))
+    served = selection.select("request_id", "puzzle_id").join(sets, "request_id").groupBy("puzzle_id").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("parameter_sets"), F.max("last").alias("last_requested_at"))
+    return puzzles.select("puzzle_id", "rating").join(served, "puzzle_id", "left").select(
+        "puzzle_id", "rating", F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("parameter_sets", F.lit(0)).alias("parameter_sets"), "last_requested_at")
+
+
+def uncovered_buckets(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
+    """Rating buckets without any match, for each distinct parameter set, with
+    the number of requests that have it."""
+    normalized = normalize_requests(requests, puzzles)
+    sets = bs.with_geometry(normalized.groupBy(*bs.PARAMS).agg(F.count(F.lit(1)).alias("requests")))
+    keyed = bs.keyed_candidates_from_tags(puzzles, sets.select(*bs.KEY).distinct())
+    low = F.col("min_rating") + F.col("bucket") * F.col("w")
+    return (bs.bucket_match_counts(keyed, sets.select(*bs.PARAMS)).where(F.col("matches") == 0).join(sets, bs.PARAMS)
+            .select(*bs.PARAMS, "requests", "bucket", low.alias("bucket_min"),
+                    F.when(F.col("bucket") == F.col("k") - 1, F.col("max_rating")).otherwise(low + F.col("w") - 1).alias("bucket_max")))
+
+
+def widenings(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
+    """The least widening of the rating range that fills each request which
+    finds too few puzzles; NULL if no range does.
+
+    Only parameter sets that fall short are looked at. They meet the number of
+    puzzles per tag key and rating, so a set has as many rows as there are
+    distinct ratings, however large the catalogue is.
+    """
+    bounds = rating_bounds(puzzles)
+    normalized = normalize_requests(requests, puzzles, bounds)
+    params = parameter_sets(normalized)
+    keyed = bs.keyed_candidates_from_tags(puzzles, params.select(*bs.KEY).distinct())
+    short = (bs.bucket_match_counts(keyed, params).groupBy(*bs.PARAMS).agg(F.sum("matches").alias("found"))
+             .where(F.col("found") < F.col("n_puzzles")))
+    far = F.greatest(F.col("min_rating") - F.col("score"), F.col("score") - F.col("max_rating"), F.lit(0))
+    rings = short.join(bs.rating_counts(keyed), bs.KEY, "left").groupBy(*bs.PARAMS, "found", far.alias("far")).agg(F.sum("cnt").alias("cnt"))
+    inside = F.sum("cnt").over(Window.partitionBy(*bs.PARAMS).orderBy("far"))
+    widened = rings.withColumn("inside", inside).groupBy(*bs.PARAMS, "found").agg(
+        F.coalesce(F.sum("cnt"), F.lit(0)).alias("available"), F.min(F.when(F.col("inside") >= F.col("n_puzzles"), F.col("far"))).alias("widen_by"))
+    low, high = bounds.select("min_rating").scalar(), bounds.select("max_rating").scalar()
+    by = F.col("widen_by")
+    return normalized.join(widened, bs.PARAMS).select(
+        "request_id", "found", "available", by.cast("int").alias("widen_by"),
+        F.when(by.isNotNull(), F.greatest(F.col("min_rating") - by, low)).cast("int").alias("new_min_rating"),
+        F.when(by.isNotNull(), F.least(F.col("max_rating") + by, high)).cast("int").alias("new_max_rating"))

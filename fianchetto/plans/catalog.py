@@ -96,11 +96,11 @@ def links_audit_openings(spark: SparkSession, folder: str, links_root: str | Non
 
 # Profiles ------------------------------------------------------------------
 
-def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+def table_counts(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
     return prof.table_counts({
         "stored_puzzles": _puzzles(spark, folder),
-        "stored_theme_links": tables.theme_links(spark, folder),
-        "stored_opening_links": tables.opening_links(spark, folder),
+        "stored_theme_links": tables.theme_links(spark, folder, links_root),
+        "stored_opening_links": tables.opening_links(spark, folder, links_root),
     })
 
 
@@ -124,6 +124,11 @@ def solution_length_profile(spark: SparkSession, folder: str) -> DataFrame:
     return prof.solution_length_profile(_puzzles(spark, folder))
 
 
+def theme_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """A course of worksheets for every theme, written as one table."""
+    return publish_table(spark, "theme_courses", prof.theme_courses(_puzzles(spark, folder)), ["theme", "sheet", "position"])
+
+
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return prof.rating_quantiles(_puzzles(spark, folder))
 

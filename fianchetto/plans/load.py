@@ -3,8 +3,6 @@ batch, and the quarantine of records that cannot be loaded."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from fianchetto.operators.feed_audit import catalog_changes as changes_between
 from fianchetto.session import new_run_dir
 from fianchetto.sources import tables
 from fianchetto.sources.schemas import PUZZLE_COLUMNS
+from fianchetto.sources.tables import catalog_store
 from fianchetto.sources.store import VersionedStore
 
 LOAD_BATCHES = 4
@@ -31,20 +30,6 @@ CATALOG_LAYOUT = {
 }
 
 
-# How the rows that several batches bring for one key become one.
-CATALOG_MERGE = {
-    "puzzles": cat.last_written,
-    "theme_links": partial(cat.first_written, tag="theme"),
-    "opening_links": partial(cat.first_written, tag="opening"),
-    "rejects": lambda rows: rows.dropDuplicates(["seq"]),
-}
-
-
-def catalog_store(spark: SparkSession, root: str) -> VersionedStore:
-    """The store of a loaded catalogue, for reading it or loading more."""
-    return VersionedStore(spark, root, CATALOG_MERGE)
-
-
 def initial_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The stored catalogue as the starting state of a load: puzzles in
     token form without seq, links of unknown origin, no rejects."""

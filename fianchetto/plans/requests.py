@@ -30,10 +30,10 @@ def request_selection(spark: SparkSession, folder: str) -> DataFrame:
                          ["request_id", "position"])
 
 
-def request_selection_by_links(spark: SparkSession, folder: str) -> DataFrame:
+def request_selection_by_links(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
     requests, puzzles = _load(spark, folder)
-    return rq.request_selection_by_links(requests, puzzles, tables.theme_links(spark, folder),
-                                         tables.opening_links(spark, folder))
+    return rq.request_selection_by_links(requests, puzzles, tables.theme_links(spark, folder, links_root),
+                                         tables.opening_links(spark, folder, links_root))
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +106,17 @@ def export_worksheets(spark: SparkSession, folder: str, out_dir: str | None = No
     shown = puzzles.join(chosen.select("puzzle_id").distinct(), "puzzle_id", "left_semi")
     start_squares(shown).write.mode("overwrite").parquet(f"{out}/start_squares")
     return sheets.export_summary(requests, spark.read.parquet(f"{out}/worksheet_rows"), chosen)
+
+
+def puzzle_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How often every puzzle of the catalogue is handed out."""
+    requests, puzzles = _load(spark, folder)
+    return rq.puzzle_exposure(requests, puzzles, rq.request_selection(requests, puzzles))
+
+
+def request_cover_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    return rq.uncovered_buckets(*_load(spark, folder))
+
+
+def request_widening(spark: SparkSession, folder: str) -> DataFrame:
+    return rq.widenings(*_load(spark, folder))

@@ -1,12 +1,40 @@
-"""Readers for the tables in a catalogue folder (one Parquet dataset each)."""
+"""Readers for the tables of a catalogue folder.
+
+A folder holds one Parquet dataset per table, or a catalogue that a load has
+published there. Both are read alike: jobs that filter, sample or profile
+puzzles take either folder.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fianchetto.operators import catalog as cat
 from fianchetto.sources import schemas
-from fianchetto.sources.store import VersionedStore
+from fianchetto.sources.store import MANIFEST, VersionedStore
+
+# How the rows that several batches bring for one key become one.
+CATALOG_MERGE = {
+    "puzzles": cat.last_written,
+    "theme_links": partial(cat.first_written, tag="theme"),
+    "opening_links": partial(cat.first_written, tag="opening"),
+    "rejects": lambda rows: rows.dropDuplicates(["seq"]),
+}
+
+
+def catalog_store(spark: SparkSession, root: str) -> VersionedStore:
+    """The store of a loaded catalogue, for reading it or loading more."""
+    return VersionedStore(spark, root, CATALOG_MERGE)
+
+
+def _published(spark: SparkSession, folder: str) -> VersionedStore | None:
+    """The catalogue that a load has published in ``folder``, if there is one."""
+    manifest = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{MANIFEST}")
+    found = manifest.getFileSystem(spark._jsc.hadoopConfiguration()).exists(manifest)
+    return catalog_store(spark, folder) if found else None
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,14 +57,17 @@ def read_feed(spark: SparkSession, path: str, start_seq: int = 0) -> DataFrame:
 
 
 def stored_puzzles(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stored_puzzles")
+    """The catalogue's puzzles in flat form, published or as stored before."""
+    published = _published(spark, folder)
+    return cat.to_flat_form(published.read("puzzles")) if published else read_table(spark, folder, "stored_puzzles")
 
 
 def _links(spark: SparkSession, folder: str, name: str, links_root: str | None) -> DataFrame:
     store = VersionedStore(spark, f"{links_root}/{name}") if links_root else None
-    if store is None or store.latest_version() is None:
-        return read_table(spark, folder, f"stored_{name}")
-    return store.read(name)
+    if store is not None and store.latest_version() is not None:
+        return store.read(name)
+    published = _published(spark, folder)
+    return published.read(name).drop("seq") if published else read_table(spark, folder, f"stored_{name}")
 
 
 def theme_links(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:

@@ -14,9 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fianchetto.plans.load import add_batch, catalog_store
+from fianchetto.plans.load import add_batch
 from fianchetto.sources.schemas import PUZZLE_COLUMNS
 from fianchetto.sources.store import VersionedStore
+from fianchetto.sources.tables import catalog_store
 from fianchetto.streaming.common import landed_stream, run_available
 
 

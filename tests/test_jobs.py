@@ -116,7 +116,7 @@ def test_a_stopped_load_resumes_and_equals_one_load(spark, scratch, monkeypatch)
     monkeypatch.setattr(VersionedStore, "publish", publish)
     report = spark_rows(load.feed_load_resumable(spark, path, scratch))
     assert report == duck_rows(duck(path), statement("feed_load_resumable"))
-    store, whole = load.catalog_store(spark, f"{scratch}/catalog"), load.ingested(spark, path)
+    store, whole = tables.catalog_store(spark, f"{scratch}/catalog"), load.ingested(spark, path)
     for name in load.CATALOG_TABLES:
         assert spark_rows(store.read(name)) == spark_rows(whole[name])
     assert VersionedStore(spark, f"{scratch}/progress").read("files").isEmpty()
@@ -202,7 +202,7 @@ def test_rating_estimate_targets_are_exactly_the_unrated_ids(spark, folder):
 
 def test_a_batch_writes_what_it_brings_and_parts_stay_few(spark, scratch):
     path = data_dir("sf0.001")
-    store, feed = load.catalog_store(spark, scratch), tables.feed(spark, path)
+    store, feed = tables.catalog_store(spark, scratch), tables.feed(spark, path)
     for number in range(17):
         load.add_batch(store, path, feed.where(F.col("seq") % 17 == number))
         assert store.last_counts["puzzles"] <= 8 * (feed.count() // 17 + 40)
