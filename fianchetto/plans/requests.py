@@ -10,8 +10,9 @@ from fianchetto.operators import requests as rq
 from fianchetto.operators import sheets
 from fianchetto.operators.board import start_squares
 from fianchetto.plans.output import publish_table
-from fianchetto.session import new_run_dir
+from fianchetto.session import new_run_dir, shared_dir
 from fianchetto.sources import tables
+from fianchetto.sources.store import VersionedStore
 
 
 def _load(spark, folder):
@@ -23,11 +24,23 @@ def request_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return rq.normalize_requests(requests, puzzles)
 
 
+def _selections_root(spark: SparkSession, folder: str) -> str:
+    """Where the selections for the present requests and puzzles are published."""
+    return f"{shared_dir(spark)}/fianchetto/selections/{tables.tables_state(spark, folder, ['requests', 'stored_puzzles'])}"
+
+
 def request_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Every request's selection, written as one table keyed by request."""
     requests, puzzles = _load(spark, folder)
     return publish_table(spark, "selections", rq.request_selection(requests, puzzles),
-                         ["request_id", "position"])
+                         ["request_id", "position"], _selections_root(spark, folder))
+
+
+def published_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's selection, as ``request_selection`` published it for
+    these same requests and puzzles; made now if that has not been done."""
+    store = VersionedStore(spark, _selections_root(spark, folder))
+    return request_selection(spark, folder) if store.latest_version() is None else store.read("selections")
 
 
 def request_selection_by_links(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
@@ -60,16 +73,13 @@ def saved_pick_staleness(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_selection(spark: SparkSession, folder: str) -> DataFrame:
     requests, puzzles = _load(spark, folder)
-    fresh = rq.request_selection(requests, puzzles)
-    return rq.export_selection(requests, tables.saved_picks(spark, folder), puzzles, fresh)
+    return rq.export_selection(requests, tables.saved_picks(spark, folder), puzzles, published_selection(spark, folder))
 
 
 def _export_inputs(spark, folder):
     requests, puzzles = _load(spark, folder)
     normalized = rq.normalize_requests(requests, puzzles)
-    selection = rq.export_selection(requests, tables.saved_picks(spark, folder), puzzles,
-                                    rq.request_selection(requests, puzzles))
-    return requests, puzzles, normalized, selection
+    return requests, puzzles, normalized, export_selection(spark, folder)
 
 
 def worksheet_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +121,7 @@ def export_worksheets(spark: SparkSession, folder: str, out_dir: str | None = No
 def puzzle_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How often every puzzle of the catalogue is handed out."""
     requests, puzzles = _load(spark, folder)
-    return rq.puzzle_exposure(requests, puzzles, rq.request_selection(requests, puzzles))
+    return rq.puzzle_exposure(requests, puzzles, published_selection(spark, folder))
 
 
 def request_cover_by_bucket(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def tables_state(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A text that changes when one of the tables does: a digest of the names,
+    sizes and times of their files. The files are listed, not read."""
+    paths = [table_path(folder, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    entry = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.bit_xor(entry).alias("digest"), F.count(F.lit(1)).alias("files")).first()
+    return f"{(row['digest'] or 0) % (1 << 64):016x}-{row['files']}"
+
+
 def read_feed(spark: SparkSession, path: str, start_seq: int = 0) -> DataFrame:
     """Landed feed records from ``start_seq`` onward, with the declared schema.
 

@@ -1,10 +1,15 @@
 """Jobs without a fixed SQL statement: approximate answers within their
 allowed error, published versions, idempotent merges and the export."""
 
+import glob
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from fianchetto.operators import board as board_ops
+from fianchetto.operators import requests as request_ops
 from fianchetto.plans import board, catalog, feed, load, requests, select
 from fianchetto.plans.sql import statement
 from fianchetto.sources import tables
@@ -212,3 +217,23 @@ def test_a_batch_writes_what_it_brings_and_parts_stay_few(spark, scratch):
         assert spark_rows(store.read(name)) == spark_rows(whole[name])
     load.add_batch(store, path, feed.limit(0))
     assert store.last_counts == dict.fromkeys(load.CATALOG_TABLES, 0)
+
+
+def test_sheets_use_one_selection_until_its_inputs_change(spark, scratch):
+    path = f"{scratch}/catalogue"
+    shutil.copytree(data_dir("sf0.001"), path, copy_function=shutil.copyfile)
+    calls = []
+
+    def counted(*args):
+        calls.append(args)
+        return select_all(*args)
+
+    select_all = request_ops.request_selection
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(request_ops, "request_selection", counted)
+        first = spark_rows(requests.worksheet_rows(spark, path))
+        assert len(requests.answer_key_rows(spark, path).collect()) == len(first) and len(calls) == 1
+        tables.requests(spark, path).limit(5).coalesce(1).write.parquet(f"{scratch}/fewer")
+        os.replace(glob.glob(f"{scratch}/fewer/*.parquet")[0], f"{path}/requests.parquet")
+        assert {row["request_id"] for row in requests.worksheet_rows(spark, path).collect()} <= {
+            row["request_id"] for row in tables.requests(spark, path).collect()} and len(calls) == 2
