@@ -301,32 +301,39 @@ def destinations(board: Column, p: Column, sf, sr, ep: Column) -> Column:
             .when(kind == "Q", lines(STRAIGHT + DIAGONAL)).otherwise(F.array().cast("array<int>")))
 
 
+def rivals(board: Column, move: Column, parts: bool = False) -> Column:
+    """The other pieces like the moved one that reach its square, pinned or
+    not, as structs of ``piece, file, rank``: the first piece on each line from
+    the square (for rooks, bishops and queens) or a knight's jump away."""
+    m = Move.of_columns(board, move) if parts else Move(board, move)
+    kind = F.upper(m.piece)
+    lines = ([(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("R", "Q")) for dx, dy in STRAIGHT]
+             + [(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("B", "Q")) for dx, dy in DIAGONAL]
+             + [(F.struct(F.coalesce(at(board, m.tf + dx, m.tr + dy), F.lit("")).alias("piece"),
+                          (m.tf + dx).alias("file"), (m.tr + dy).alias("rank")), kind == "N")
+                for dx, dy in KNIGHT])
+    seen = F.array(*[F.when(ok, sq) for sq, ok in lines])
+    return F.filter(seen, lambda r: r.isNotNull() & (r["piece"] == m.piece)
+                    & ~((r["file"] == m.sf) & (r["rank"] == m.sr)))
+
+
 def san(board: Column, move: Column, after: Column | None = None, their_king: Column | None = None,
-        parts: bool = False, mate: Column | None = None, check: Column | None = None) -> Column:
+        parts: bool = False, mate: Column | None = None, check: Column | None = None,
+        others: Column | None = None) -> Column:
     """A move in standard algebraic notation, with ``+`` when it gives check
     and ``#`` when ``mate`` says it mates.  A move from an empty square is
-    left in coordinate notation.  Disambiguation considers every same piece
-    that could reach the square, pinned or not."""
+    left in coordinate notation.  ``others`` are the pieces it must be told
+    apart from: those of :func:`rivals` that may move, or else all of them."""
     m = Move.of_columns(board, move) if parts else Move(board, move)
     dest = F.substring(move, 3, 2)
     capture = (m.target != chess.EMPTY) | (m.is_pawn & (m.df != 0))
     promo = F.when(m.promo != "", F.concat(F.lit("="), F.upper(m.promo))).otherwise(F.lit(""))
     pawn = F.concat(F.when(capture, F.concat(F.substring(move, 1, 1), F.lit("x"))).otherwise(F.lit("")),
                     dest, promo)
-    # Rivals are same pieces that also reach the square: the first piece on
-    # each line from it (for rooks, bishops and queens) or a knight's jump away.
-    kind = F.upper(m.piece)
-    lines = ([(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("R", "Q")) for dx, dy in STRAIGHT]
-             + [(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("B", "Q")) for dx, dy in DIAGONAL]
-             + [(F.struct(F.coalesce(at(board, m.tf + dx, m.tr + dy), F.lit("")).alias("piece"),
-                          (m.tf + dx).alias("file"), (m.tr + dy).alias("rank")), kind == "N")
-                for dx, dy in KNIGHT])
-    seen = F.array(*[F.when(ok, sq) for sq, ok in lines])
-    rivals = F.filter(seen, lambda r: r.isNotNull() & (r["piece"] == m.piece)
-                      & ~((r["file"] == m.sf) & (r["rank"] == m.sr)))
-    same_file = F.exists(rivals, lambda r: r["file"] == m.sf)
-    same_rank = F.exists(rivals, lambda r: r["rank"] == m.sr)
-    origin = (F.when(F.size(rivals) == 0, F.lit(""))
+    others = rivals(board, move, parts) if others is None else others
+    same_file = F.exists(others, lambda r: r["file"] == m.sf)
+    same_rank = F.exists(others, lambda r: r["rank"] == m.sr)
+    origin = (F.when(F.size(others) == 0, F.lit(""))
               .when(~same_file, F.substring(move, 1, 1))
               .when(~same_rank, F.substring(move, 2, 1))
               .otherwise(F.substring(move, 1, 2)))

@@ -128,14 +128,30 @@ def mated(checks: DataFrame) -> DataFrame:
         .where(~F.coalesce(F.col("escapes"), F.lit(False))).select("puzzle_id", "ply", F.lit(True).alias("_mate"))
 
 
+def free_rivals(plies: DataFrame) -> DataFrame:
+    """``(puzzle_id, ply, _free)``: of each move's rivals, those that may move
+    to its square too.  A rival that is pinned would leave its king attacked;
+    this is tested on the board after its move, one row per rival."""
+    white = rules.is_white(F.col("_piece"))
+    each = plies.select("puzzle_id", "ply", "board", white.alias("white"), F.substring("uci", 3, 2).alias("to"),
+                        F.explode("_rivals").alias("rival"))
+    square = chess.square_name(rules.index(F.col("rival.file"), F.col("rival.rank")))
+    moved = each.select("puzzle_id", "ply", "white", "rival", chess.apply_trigger(F.col("board"), F.concat(square, "to")).alias("after"))
+    moved = moved.select("*", rules.king_square(F.col("after"), F.col("white")).alias("_king"))
+    pinned = F.coalesce(rules.king_in_check(F.col("after"), F.col("white"), F.col("_king")), F.lit(False))
+    return moved.groupBy("puzzle_id", "ply").agg(F.collect_list(F.when(~pinned, F.col("rival"))).alias("_free"))
+
+
 def san_moves(puzzles: DataFrame) -> DataFrame:
     """Per puzzle, its moves in algebraic notation, in ply order (at most one
     entry per ply of the move list)."""
-    plies = gives_check(_with_after(ply_positions(puzzles))).checkpoint(eager=True)
+    plies = gives_check(_with_after(ply_positions(puzzles))).withColumn(
+        "_rivals", rules.rivals(F.col("board"), F.col("uci"), parts=True)).checkpoint(eager=True)
     mates = mated(plies.where(F.col("_check") & (F.col("ply") > 0)))
-    notated = plies.join(mates, ["puzzle_id", "ply"], "left").withColumn(
+    marked = plies.join(mates, ["puzzle_id", "ply"], "left").join(free_rivals(plies), ["puzzle_id", "ply"], "left")
+    notated = marked.withColumn(
         "san", rules.san(F.col("board"), F.col("uci"), F.col("after"), F.col("_their_king"), parts=True,
-                         mate=F.col("_mate"), check=F.col("_check")))
+                         mate=F.col("_mate"), check=F.col("_check"), others=F.coalesce("_free", F.slice("_rivals", 1, 0))))
     return notated.groupBy("puzzle_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ply", "san"))), lambda e: e["san"]).alias("san"))
 

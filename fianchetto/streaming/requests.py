@@ -40,4 +40,4 @@ def stream_request_selection(spark: SparkSession, landing: str, puzzles: DataFra
 
     stream = landed_stream(spark, landing, schemas.REQUESTS, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(answer), checkpoint)
-    return spark.read.parquet(f"{out}/selections").select(*schemas.SELECTION.fieldNames())
+    return spark.read.schema(schemas.SELECTION).parquet(f"{out}/selections").select(*schemas.SELECTION.fieldNames())

@@ -241,6 +241,8 @@ def test_algebraic_disambiguation_and_promotion(spark):
         ("d0", "4k3/8/8/8/8/8/8/R3K2R b - - 0 1", "e8d8 a1d1", 1000, "t", None),
         ("d2", "4k3/P7/8/8/8/8/8/4K3 b - - 0 1", "e8f7 a7a8q", 1000, "t", None),
         ("d3", "4k3/8/8/8/8/8/N7/4K1N1 b - - 0 1", "e8f7 a2b4", 1000, "t", None),
+        ("p1", "4k3/8/8/8/1b6/2N5/8/4K1N1 b - - 0 1", "e8f7 g1e2", 1000, "t", None),
+        ("p2", "4k3/8/8/8/8/2N5/8/4K1N1 b - - 0 1", "e8f7 g1e2", 1000, "t", None),
         ("m1", "6k1/5ppp/8/8/8/8/8/R3K3 b - - 0 1", "g8h8 a1a8", 1000, "t", None),
         ("m2", "6k1/5pp1/8/8/8/8/8/R3K3 b - - 0 1", "g8h8 a1a8", 1000, "t", None),
     ], schemas.STORED_PUZZLES)
@@ -249,6 +251,7 @@ def test_algebraic_disambiguation_and_promotion(spark):
     assert got["d0"] == "2. Rd1+"
     assert got["d2"] == "2. a8=Q"
     assert got["d3"] == "2. Nb4"
+    assert got["p1"] == "2. Ne2" and got["p2"] == "2. Nge2"  # the knight on c3 is pinned in the first
     assert got["m1"] == "2. Ra8#"
     assert got["m2"] == "2. Ra8+"
 
@@ -262,3 +265,10 @@ def test_pages_are_cuts_of_the_whole_listing(spark):
     for limit, offset in [(40, 0), (40, 120), (1, 299), (50, 290), (5, 300), (0, 10)]:
         page = [tuple(r) for r in search.paginate(puzzles, limit, offset).orderBy("position").collect()]
         assert page == full[offset:offset + limit]
+
+
+def test_a_line_break_after_a_position_is_reported(spark):
+    from fianchetto.operators.board import fen_validation
+    good = "4k3/8/8/8/8/8/8/4K3 w - - 0 1"
+    rows = spark.createDataFrame([(1, "a", good), (2, "b", good + "\n")], "seq long, puzzle_id string, fen string")
+    assert [(row["seq"], row["problem"]) for row in fen_validation(rows).collect()] == [(2, "counters")]
