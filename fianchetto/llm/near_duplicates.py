@@ -23,6 +23,7 @@ from fianchetto.llm.graph import components
 from fianchetto.llm.scratch import documents, staged
 
 BAND = 6  # coordinates in a band
+TOGETHER = 1 << 19  # bytes of text that a task works on at a time
 MISSED = 1e-5  # chance that a pair right at the threshold shares no band
 FACTORS = np.array([0x85EBCA6B, 0xC2B2AE35], np.uint32)
 PARITY = [f"parity{i}" for i in range(8)]  # 64 bits each
@@ -74,7 +75,7 @@ def _parities(text: np.ndarray, found: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _signatures(batches: Iterable[pa.RecordBatch], size: int, bands: int) -> Iterator[pa.RecordBatch]:
-    for batch in words.by_size(batches, "text"):
+    for batch in words.by_size(batches, "text", TOGETHER):
         text, found = _shingles(batch, size)
         edges = np.flatnonzero(np.diff(text, prepend=-1))
         if not len(edges):
@@ -98,7 +99,7 @@ def _signatures(batches: Iterable[pa.RecordBatch], size: int, bands: int) -> Ite
 
 
 def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in words.by_size(batches, "text"):
+    for batch in words.by_size(batches, "text", TOGETHER):
         text, found = _shingles(batch, size)
         edges = np.searchsorted(text, np.arange(len(batch) + 1))
         yield pa.RecordBatch.from_pydict({
