@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fianchetto.operators import catalog as cat
+from fianchetto.operators import history
 from fianchetto.operators import records as rec
 from fianchetto.operators.feed_audit import catalog_changes as changes_between
 from fianchetto.session import new_run_dir
-from fianchetto.sources import tables
-from fianchetto.sources.schemas import PUZZLE_COLUMNS
+from fianchetto.sources import packed_feed, tables
+from fianchetto.sources.schemas import FEED_RECORD_COLUMNS, PUZZLE_COLUMNS
 from fianchetto.sources.tables import catalog_store
 from fianchetto.sources.store import VersionedStore
 
@@ -134,9 +135,32 @@ def feed_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return rec.feed_normalize(tables.feed(spark, folder))
 
 
-def feed_scan_from_seq(spark: SparkSession, folder: str, start_seq: int = 0) -> DataFrame:
-    """Distinct landed records from ``start_seq`` on, six fields and seq."""
-    return rec.scan_records(tables.feed(spark, folder, start_seq))
+def feed_scan_from_seq(spark: SparkSession, folder: str, start_seq: int = 0, packed_root: str | None = None) -> DataFrame:
+    """Distinct landed records from ``start_seq`` on, six fields and seq.
+
+    With ``packed_root`` the scan goes on from where the last one stopped: it
+    packs the files that landed since, late ones included, and returns their
+    records alone. Files are what is saved, since a late file has lower numbers.
+    """
+    if packed_root is None:
+        return rec.scan_records(tables.feed(spark, folder, start_seq))
+    store = packed_feed.packed_store(spark, packed_root)
+    found = packed_feed.pack_new_files(store, tables.feed(spark, folder))
+    records = packed_feed.records_of_last_run(store) if found else store.read("records").limit(0)
+    return records.where(F.col("seq") >= start_seq).select(*FEED_RECORD_COLUMNS)
+
+
+def feed_pack(spark: SparkSession, folder: str, packed_root: str | None = None) -> DataFrame:
+    """Pack the landed files that are new into few large ones without replays,
+    and report on every landing day packed so far."""
+    store = packed_feed.packed_store(spark, packed_root or new_run_dir(spark, "packed-feed"))
+    packed_feed.pack_new_files(store, tables.feed(spark, folder))
+    return packed_feed.landing_days(store)
+
+
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every puzzle with the time it was current."""
+    return history.catalog_history(cat.to_token_form(tables.stored_puzzles(spark, folder)), tables.feed(spark, folder))
 
 
 def _file_counts(feed: DataFrame) -> DataFrame:

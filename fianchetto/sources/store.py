@@ -79,6 +79,11 @@ class VersionedStore:
         """Table ``name`` of the given (default: newest published) version."""
         return self._read(name, self.parts(version))
 
+    def read_newest(self, name: str) -> DataFrame:
+        """Table ``name`` in the newest part alone: what the last ``append``
+        brought, and the parts it was merged with if it was."""
+        return self._read(name, self.parts()[-1:])
+
     def read_all(self, names: list[str]) -> dict[str, DataFrame] | None:
         v = self.latest_version()
         if v is None:
