@@ -208,12 +208,31 @@ def sample_parameter_sets(keyed: DataFrame, params: DataFrame, tables=None) -> D
     return out.select(*PARAMS, "puzzle_id", "score", bucket.alias("bucket"), F.col("tier").cast("int"))
 
 
-def bucket_match_counts(keyed: DataFrame, params: DataFrame) -> DataFrame:
-    """Per parameter set and bucket 0..k-1, the number of candidates in it,
-    zero for an empty bucket."""
-    probed, _ = _resolved_probes(rating_counts(keyed), params)
+def bucket_spans(counts: DataFrame, params: DataFrame) -> DataFrame:
+    """Per parameter set and bucket 0..k-1, its number of candidates, zero for
+    an empty bucket, and how many of the key's candidates come ``below`` it."""
+    probed, _ = _resolved_probes(counts, params)
     nxt = F.lead("below").over(Window.partitionBy(*PARAMS).orderBy("i"))
     return (probed.withColumn("upper", nxt)
             .where(F.col("i") < F.col("k"))
-            .select(*PARAMS, F.col("i").cast("int").alias("bucket"),
+            .select(*PARAMS, F.col("i").cast("int").alias("bucket"), "below",
                     (F.col("upper") - F.col("below")).cast("bigint").alias("matches")))
+
+
+def bucket_match_counts(keyed: DataFrame, params: DataFrame) -> DataFrame:
+    """The buckets of every parameter set with their number of candidates."""
+    return bucket_spans(rating_counts(keyed), params).drop("below")
+
+
+def numbered_candidates(keyed: DataFrame) -> DataFrame:
+    """Every candidate with its position ``pos`` in its key, by rating and id.
+
+    Ids of one rating are ranked apart by their first character, and counts
+    give where each of these groups starts, so that a rating which most of the
+    catalogue shares is ranked in many tasks."""
+    group = [*KEY, "score", "initial"]
+    keyed = keyed.withColumn("initial", F.substring("puzzle_id", 1, 1))
+    earlier = Window.partitionBy(*KEY).orderBy("score", "initial").rowsBetween(Window.unboundedPreceding, -1)
+    starts = keyed.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy("puzzle_id"))
+    return keyed.withColumn("rank", rank).join(starts, group).select(*KEY, "score", "puzzle_id", (F.col("start") + F.col("rank")).alias("pos"))

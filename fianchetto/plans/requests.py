@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fianchetto.operators import requests as rq
 from fianchetto.operators import sheets
 from fianchetto.operators.board import start_squares
+from fianchetto.operators.fresh_sets import fresh_sets
 from fianchetto.plans.output import publish_table
 from fianchetto.session import new_run_dir, shared_dir
 from fianchetto.sources import tables
@@ -130,3 +131,8 @@ def request_cover_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_widening(spark: SparkSession, folder: str) -> DataFrame:
     return rq.widenings(*_load(spark, folder))
+
+
+def request_fresh_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Selections that give repeated requests new puzzles."""
+    return fresh_sets(*_load(spark, folder))
