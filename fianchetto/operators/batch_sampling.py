@@ -30,7 +30,6 @@ Everything per parameter set is bounded by ``k + 1 <= 31`` probes and
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,17 +117,11 @@ def lowest_per_rating(keyed: DataFrame) -> DataFrame:
 
 
 def ladder(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two small tables every probe and pick is answered from, written
-    once to the shared checkpoint folder: per-rating counts and the lowest
-    100 ids per rating.  Both are bounded by keys x distinct ratings (x 100),
-    not by the catalogue.  The keyed candidates are kept on executor
-    storage only while both are built, so the catalogue is scanned and
-    exploded once and the fan-out never reaches shared storage."""
-    cached = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return rating_counts(cached).checkpoint(eager=True), lowest_per_rating(cached).checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    """What every probe and pick is answered from: the counts per rating,
+    written to the shared checkpoint folder since several steps read them, and
+    the lowest ids per rating, which one step reads and nothing stores. The
+    catalogue is scanned once for each; its fan-out to keys is never kept."""
+    return rating_counts(keyed).checkpoint(eager=True), lowest_per_rating(keyed)
 
 
 def _ladder_and_lookups(counts: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:

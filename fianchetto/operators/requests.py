@@ -56,8 +56,8 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     The picks of a parameter set are numbered once by (rating, puzzle_id),
     then fanned out to the requests that share it; adaptive execution splits
     the join partition of a parameter set that thousands of requests share.
-    The distinct parameter sets and the two small ladder tables are each
-    read several times by the plan, so they are checkpointed into the shared
+    The distinct parameter sets and the counts per rating are each read
+    several times by the plan, so they are checkpointed into the shared
     checkpoint folder once; the keyed candidates (a fan-out of the
     catalogue) are never materialised.
     """
@@ -97,7 +97,8 @@ class PreparedCatalogue:
 
     def __init__(self, puzzles: DataFrame):
         self.bounds = rating_bounds(puzzles).checkpoint(eager=True)
-        self.ladder = bs.ladder(bs.keyed_candidates_from_tags(puzzles, None))
+        counts, lowest = bs.ladder(bs.keyed_candidates_from_tags(puzzles, None))
+        self.ladder = counts, lowest.checkpoint(eager=True)
 
 
 def request_selection_by_links(requests: DataFrame, puzzles: DataFrame, theme_links: DataFrame,
