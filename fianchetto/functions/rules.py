@@ -2,10 +2,9 @@
 
 These decide whether a coordinate move is legal in a position (piece
 patterns, clear paths, pawn pushes and captures, en passant, promotion,
-castling through unattacked squares, and the mover's king left safe), and
-write a move in standard algebraic notation.  Move lists are folded ply by
-ply with Spark's ``aggregate``, so whole catalogues are checked and
-notated on the executors.
+castling through unattacked squares, and the mover's king left safe).  Move
+lists are folded ply by ply with Spark's ``aggregate``, so whole catalogues are
+checked on the executors.
 
 Squares are addressed by file (0 for a to 7 for h) and rank (1 to 8).
 """
@@ -95,16 +94,6 @@ def first_on_ray(board: Column, tf, tr, dx: int, dy: int) -> Column:
     return F.regexp_extract(ray, r"^\.*([^.])", 1)
 
 
-def first_square_on_ray(board: Column, tf, tr, dx: int, dy: int) -> Column:
-    """The first piece met walking from (tf, tr) in direction (dx, dy), with
-    its square: ``struct(piece, file, rank)``; piece is '' when none."""
-    ray = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7)),
-                                   lambda i: F.coalesce(at(board, tf + i * dx, tr + i * dy), F.lit(""))), "")
-    step = F.length(F.regexp_extract(ray, r"^(\.*)", 1)) + F.lit(1)
-    return F.struct(F.regexp_extract(ray, r"^\.*([^.])", 1).alias("piece"),
-                    (tf + step * dx).alias("file"), (tr + step * dy).alias("rank"))
-
-
 def attacked_by(board: Column, tf, tr, white: Column) -> Column:
     """Whether any piece of the given colour attacks (tf, tr).
 
@@ -242,109 +231,3 @@ def next_en_passant(board: Column, move: Column) -> Column:
     m = Move(board, move)
     crossed = F.concat(F.substring(move, 1, 1), ((m.sr + m.tr) / 2).cast("int").cast("string"))
     return F.when(m.is_pawn & (F.abs(m.dr) == 2) & (m.df == 0), crossed).otherwise(F.lit("-"))
-
-
-def reaches(board: Column, p: Column, sf, sr, tf, tr, ep: Column) -> Column:
-    """Whether piece ``p`` on (sf, sr) could move to (tf, tr) by its pattern
-    (pawn pushes and captures included), ignoring king safety and castling."""
-    white = is_white(p)
-    fwd = F.when(white, F.lit(1)).otherwise(F.lit(-1))
-    start = F.when(white, F.lit(2)).otherwise(F.lit(7))
-    target = at(board, tf, tr)
-    own = F.when(white, is_white(target)).otherwise(is_black(target))
-    df, dr = tf - sf, tr - sr
-    ep_here = F.concat(F.substring(F.lit("abcdefgh"), (tf + 1).cast("int"), F.lit(1)), tr.cast("string")) == ep
-    pawn = (((df == 0) & (dr == fwd) & (target == chess.EMPTY))
-            | ((df == 0) & (dr == fwd * 2) & (sr == start) & (target == chess.EMPTY)
-               & (at(board, sf, sr + fwd) == chess.EMPTY))
-            | ((F.abs(df) == 1) & (dr == fwd) & ((target != chess.EMPTY) | ep_here)))
-    return (target.isNotNull() & ~own
-            & F.when(F.upper(p) == "P", pawn).otherwise(attacks(board, p, sf, sr, tf, tr)))
-
-
-def _ray_stops(board: Column, p: Column, sf, sr, dx: int, dy: int) -> Column:
-    """Board indices a slider on (sf, sr) reaches along (dx, dy): every empty
-    square up to the first piece, and that piece's square if it is the
-    opponent's."""
-    ray = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7)),
-                                   lambda i: F.coalesce(at(board, sf + i * dx, sr + i * dy), F.lit(""))), "")
-    empties = F.length(F.regexp_extract(ray, r"^(\.*)", 1))
-    met = F.regexp_extract(ray, r"^\.*([^.])", 1)
-    enemy = F.when(is_white(p), is_black(met)).otherwise(is_white(met))
-    reach = empties + F.when(enemy, F.lit(1)).otherwise(F.lit(0))
-    return F.when(reach > 0, F.transform(F.sequence(F.lit(1), F.greatest(reach, F.lit(1))),
-                                         lambda k: index(sf + k * dx, sr + k * dy))) \
-        .otherwise(F.array().cast("array<int>"))
-
-
-def destinations(board: Column, p: Column, sf, sr, ep: Column) -> Column:
-    """Board indices (1..64) piece ``p`` on (sf, sr) can move to by its
-    pattern, castling aside: slider lines walked to their first piece, the
-    fixed knight and king jumps, and the pawn's four candidates."""
-    kind = F.upper(p)
-
-    def jumps(offsets):
-        cands = F.array(*[F.struct((sf + dx).alias("f"), (sr + dy).alias("r")) for dx, dy in offsets])
-        ok = F.filter(cands, lambda c: reaches(board, p, sf, sr, c["f"], c["r"], ep))
-        return F.transform(ok, lambda c: index(c["f"], c["r"]))
-
-    def lines(directions):
-        return F.flatten(F.array(*[_ray_stops(board, p, sf, sr, dx, dy) for dx, dy in directions]))
-
-    fwd = F.when(is_white(p), F.lit(1)).otherwise(F.lit(-1))
-    pawn_cands = F.array(*[F.struct((sf + dx).alias("f"), (sr + fwd * k).alias("r"))
-                           for dx, k in ((0, 1), (0, 2), (-1, 1), (1, 1))])
-    pawn = F.transform(F.filter(pawn_cands, lambda c: reaches(board, p, sf, sr, c["f"], c["r"], ep)),
-                       lambda c: index(c["f"], c["r"]))
-    return (F.when(kind == "N", jumps(KNIGHT)).when(kind == "K", jumps(KING))
-            .when(kind == "P", pawn).when(kind == "R", lines(STRAIGHT)).when(kind == "B", lines(DIAGONAL))
-            .when(kind == "Q", lines(STRAIGHT + DIAGONAL)).otherwise(F.array().cast("array<int>")))
-
-
-def rivals(board: Column, move: Column, parts: bool = False) -> Column:
-    """The other pieces like the moved one that reach its square, pinned or
-    not, as structs of ``piece, file, rank``: the first piece on each line from
-    the square (for rooks, bishops and queens) or a knight's jump away."""
-    m = Move.of_columns(board, move) if parts else Move(board, move)
-    kind = F.upper(m.piece)
-    lines = ([(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("R", "Q")) for dx, dy in STRAIGHT]
-             + [(first_square_on_ray(board, m.tf, m.tr, dx, dy), kind.isin("B", "Q")) for dx, dy in DIAGONAL]
-             + [(F.struct(F.coalesce(at(board, m.tf + dx, m.tr + dy), F.lit("")).alias("piece"),
-                          (m.tf + dx).alias("file"), (m.tr + dy).alias("rank")), kind == "N")
-                for dx, dy in KNIGHT])
-    seen = F.array(*[F.when(ok, sq) for sq, ok in lines])
-    return F.filter(seen, lambda r: r.isNotNull() & (r["piece"] == m.piece)
-                    & ~((r["file"] == m.sf) & (r["rank"] == m.sr)))
-
-
-def san(board: Column, move: Column, after: Column | None = None, their_king: Column | None = None,
-        parts: bool = False, mate: Column | None = None, check: Column | None = None,
-        others: Column | None = None) -> Column:
-    """A move in standard algebraic notation, with ``+`` when it gives check
-    and ``#`` when ``mate`` says it mates.  A move from an empty square is
-    left in coordinate notation.  ``others`` are the pieces it must be told
-    apart from: those of :func:`rivals` that may move, or else all of them."""
-    m = Move.of_columns(board, move) if parts else Move(board, move)
-    dest = F.substring(move, 3, 2)
-    capture = (m.target != chess.EMPTY) | (m.is_pawn & (m.df != 0))
-    promo = F.when(m.promo != "", F.concat(F.lit("="), F.upper(m.promo))).otherwise(F.lit(""))
-    pawn = F.concat(F.when(capture, F.concat(F.substring(move, 1, 1), F.lit("x"))).otherwise(F.lit("")),
-                    dest, promo)
-    others = rivals(board, move, parts) if others is None else others
-    same_file = F.exists(others, lambda r: r["file"] == m.sf)
-    same_rank = F.exists(others, lambda r: r["rank"] == m.sr)
-    origin = (F.when(F.size(others) == 0, F.lit(""))
-              .when(~same_file, F.substring(move, 1, 1))
-              .when(~same_rank, F.substring(move, 2, 1))
-              .otherwise(F.substring(move, 1, 2)))
-    piece = F.concat(F.upper(m.piece), origin, F.when(capture, F.lit("x")).otherwise(F.lit("")), dest)
-    body = (F.when(m.castles, F.when(m.tf > m.sf, F.lit("O-O")).otherwise(F.lit("O-O-O")))
-            .when(m.is_pawn, pawn).otherwise(piece))
-    after = chess.apply_trigger(board, move) if after is None else after
-    mover_white = is_white(m.piece)
-    if check is None:
-        check = F.coalesce(king_in_check(after, ~mover_white, their_king), F.lit(False))
-    mark = F.when(F.coalesce(mate, F.lit(False)) if mate is not None else F.lit(False), F.lit("#")) \
-        .when(check, F.lit("+")).otherwise(F.lit(""))
-    notated = F.concat(body, mark)
-    return F.when(~m.ok | m.piece.isNull() | (m.piece == chess.EMPTY), move).otherwise(notated)

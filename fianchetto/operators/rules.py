@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fianchetto.functions import chess, rules
+from fianchetto.functions.notation import algebraic
 from fianchetto.functions.tokens import tokens
 from fianchetto.operators.board import solution_line
 
@@ -86,74 +87,13 @@ def moves_legality(puzzles: DataFrame) -> DataFrame:
     return illegal.unionByName(unreadable)
 
 
-def gives_check(plies: DataFrame) -> DataFrame:
-    """Plies (with their move parts and after-board) marked ``_check`` when
-    the move leaves the opponent's king attacked."""
-    mover_white = rules.is_white(F.col("_piece"))
-    return plies.withColumn("_check", F.coalesce(
-        rules.king_in_check(F.col("after"), ~mover_white, F.col("_their_king")), F.lit(False)))
-
-
-def mated(checks: DataFrame) -> DataFrame:
-    """``(puzzle_id, ply)`` of checking moves after which the defender has no
-    legal reply.  Every defender piece is exploded with the squares its
-    pattern reaches (lines walked to their first piece, fixed jumps); each
-    such reply is tested with the full legality rule and the results are
-    aggregated per ply.  A promotion is tried as a
-    queen, which is legal exactly when any promotion is."""
-    board = F.col("after")
-    defender_white = ~rules.is_white(F.col("_piece"))
-    position = checks.select(
-        "puzzle_id", "ply", board.alias("dboard"), defender_white.alias("dwhite"),
-        rules.next_castling(F.col("castling"), F.col("uci")).alias("dcastling"),
-        rules.next_en_passant(F.col("board"), F.col("uci")).alias("dep"))
-    pieces = position.select("*", F.posexplode(F.split("dboard", "")).alias("i", "p")) \
-        .where(F.when(F.col("dwhite"), rules.is_white(F.col("p"))).otherwise(rules.is_black(F.col("p"))))
-    i = F.col("i") + F.lit(1)
-    sf, sr = rules.file_of(i), rules.rank_of(i)
-    targets = rules.destinations(F.col("dboard"), F.col("p"), sf, sr, F.col("dep"))
-    replies = pieces.select("puzzle_id", "ply", "dboard", "dwhite", "dcastling", "dep", "p",
-                            chess.square_name(i).alias("from"), F.explode(targets).alias("t"))
-    to = chess.square_name(F.col("t"))
-    last_rank = F.when(F.col("dwhite"), F.lit("8")).otherwise(F.lit("1"))
-    promo = F.when((F.upper("p") == "P") & (F.substring(to, 2, 1) == last_rank), F.lit("q")).otherwise(F.lit(""))
-    moves = replies.select("puzzle_id", "ply", F.col("dboard").alias("board"), F.col("dwhite").alias("white"),
-                           F.col("dcastling").alias("castling"), F.col("dep").alias("ep"),
-                           F.concat("from", to, promo).alias("uci"))
-    tested = _with_after(moves).select("puzzle_id", "ply", rules.legal(
-        F.col("board"), F.col("white"), F.col("castling"), F.col("ep"), F.col("uci"), F.col("after"),
-        F.col("_own_king"), parts=True).alias("ok"))
-    escapes = tested.groupBy("puzzle_id", "ply").agg(F.max("ok").alias("escapes"))
-    return checks.select("puzzle_id", "ply").join(escapes, ["puzzle_id", "ply"], "left") \
-        .where(~F.coalesce(F.col("escapes"), F.lit(False))).select("puzzle_id", "ply", F.lit(True).alias("_mate"))
-
-
-def free_rivals(plies: DataFrame) -> DataFrame:
-    """``(puzzle_id, ply, _free)``: of each move's rivals, those that may move
-    to its square too.  A rival that is pinned would leave its king attacked;
-    this is tested on the board after its move, one row per rival."""
-    white = rules.is_white(F.col("_piece"))
-    each = plies.select("puzzle_id", "ply", "board", white.alias("white"), F.substring("uci", 3, 2).alias("to"),
-                        F.explode("_rivals").alias("rival"))
-    square = chess.square_name(rules.index(F.col("rival.file"), F.col("rival.rank")))
-    moved = each.select("puzzle_id", "ply", "white", "rival", chess.apply_trigger(F.col("board"), F.concat(square, "to")).alias("after"))
-    moved = moved.select("*", rules.king_square(F.col("after"), F.col("white")).alias("_king"))
-    pinned = F.coalesce(rules.king_in_check(F.col("after"), F.col("white"), F.col("_king")), F.lit(False))
-    return moved.groupBy("puzzle_id", "ply").agg(F.collect_list(F.when(~pinned, F.col("rival"))).alias("_free"))
-
-
 def san_moves(puzzles: DataFrame) -> DataFrame:
-    """Per puzzle, its moves in algebraic notation, in ply order (at most one
-    entry per ply of the move list)."""
-    plies = gives_check(_with_after(ply_positions(puzzles))).withColumn(
-        "_rivals", rules.rivals(F.col("board"), F.col("uci"), parts=True)).checkpoint(eager=True)
-    mates = mated(plies.where(F.col("_check") & (F.col("ply") > 0)))
-    marked = plies.join(mates, ["puzzle_id", "ply"], "left").join(free_rivals(plies), ["puzzle_id", "ply"], "left")
-    notated = marked.withColumn(
-        "san", rules.san(F.col("board"), F.col("uci"), F.col("after"), F.col("_their_king"), parts=True,
-                         mate=F.col("_mate"), check=F.col("_check"), others=F.coalesce("_free", F.slice("_rivals", 1, 0))))
-    return notated.groupBy("puzzle_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("ply", "san"))), lambda e: e["san"]).alias("san"))
+    """Per puzzle with a well-formed position, its moves in algebraic notation."""
+    notated = F.udf(algebraic, "array<string>", useArrow=True)
+    readable = puzzles.select("puzzle_id", chess.board_of(F.col("fen")).alias("board"), tokens("moves").alias("moves"),
+                              chess.fen_field(F.col("fen"), 2).alias("side"))
+    return readable.where(F.col("board").isNotNull() & F.col("side").isin("w", "b") & (F.size("moves") > 0)).select(
+        "puzzle_id", notated("board", "moves").alias("san"))
 
 
 def san_solution(puzzles: DataFrame) -> DataFrame:

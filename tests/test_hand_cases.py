@@ -256,6 +256,26 @@ def test_algebraic_disambiguation_and_promotion(spark):
     assert got["m2"] == "2. Ra8+"
 
 
+def test_notation_needs_no_shuffle_and_knows_every_reply(spark):
+    from fianchetto.operators import rules
+    df = spark.createDataFrame([
+        ("block", "6k1/3r1ppp/8/8/8/8/8/R3K3 b - - 0 1", "h7h6 a1a8", 1000, "t", None),
+        ("back", "6k1/5ppp/8/8/3b4/8/8/R3K3 b - - 0 1", "d4e3 a1a8", 1000, "t", None),
+        ("odd", "4k3/8/8/8/8/8/8/4K3 b - - 0 1", "e8d8 a1a8 junk e1e2", 1000, "t", None),
+    ], schemas.STORED_PUZZLES)
+    moves = rules.san_moves(df)
+    assert "Exchange" not in moves._jdf.queryExecution().executedPlan().toString()
+    got = {r["puzzle_id"]: r["san"] for r in moves.collect()}
+    assert got == {"block": ["h6", "Ra8+"], "back": ["Be3", "Ra8#"], "odd": ["Kd8", "a1a8", "junk", "Ke2"]}
+
+
+def test_a_pawn_taken_in_passing_answers_a_check():
+    from fianchetto.functions.notation import algebraic
+    board = "........" ".....N.." "R......." ".....k.." ".....p.." "p..P{}..P" "....{}..." "....K..."
+    assert algebraic(board.format(".", "P"), ["a3a2", "e2e4"]) == ["a2", "e4+"]
+    assert algebraic(board.format("P", "."), ["a3a2", "e3e4"]) == ["a2", "e4#"]
+
+
 def test_pages_are_cuts_of_the_whole_listing(spark):
     from fianchetto.operators import search
     puzzles = flat(spark, [(f"p{i:03d}", 1000 + (i * 7) % 50) for i in range(300)])
