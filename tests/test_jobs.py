@@ -170,6 +170,14 @@ def test_rating_estimates_beat_the_median_on_held_out_puzzles(spark):
     assert 399 <= r["lo"] and r["hi"] <= 3300
 
 
+def test_training_puzzles_spread_over_tasks(spark):
+    from fianchetto.operators.estimate import spread
+    puzzles = spark.range(1000).coalesce(1).select(F.col("id").cast("string").alias("puzzle_id"))
+    parts = spread(puzzles, per_task=100).rdd.glom().map(lambda rows: [row["puzzle_id"] for row in rows]).collect()
+    assert max(map(len, parts)) <= 200 and all(part == sorted(part) for part in parts)
+    assert sorted(sum(parts, [])) == sorted(map(str, range(1000)))
+
+
 def test_no_python_udfs_or_cartesian_products(spark):
     path = data_dir("sf0.001")
     for df in (requests.request_selection(spark, path), requests.bucket_occupancy(spark, path),
@@ -222,6 +230,7 @@ def test_a_batch_writes_what_it_brings_and_parts_stay_few(spark, scratch):
 def test_sheets_use_one_selection_until_its_inputs_change(spark, scratch):
     path = f"{scratch}/catalogue"
     shutil.copytree(data_dir("sf0.001"), path, copy_function=shutil.copyfile)
+    os.chmod(path, 0o755)  # the test data may be read-only
     calls = []
 
     def counted(*args):
