@@ -19,6 +19,7 @@ from fianchetto.operators.sampling import MAX_PUZZLES
 from fianchetto.operators.profile import rating_bounds
 
 DEFAULT_PUZZLES = 20
+PICK = ["puzzle_id", "rating", "tier", "score"]
 
 
 def normalize_requests(requests: DataFrame, puzzles: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
@@ -50,16 +51,17 @@ def parameter_sets(normalized: DataFrame) -> DataFrame:
 
 def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataFrame | None = None,
                         ladder: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Selections of every request.
+    """The selection of every request that has one, as one row with a list per
+    column: ``puzzle_id``, ``rating``, ``tier`` and ``score`` of its picks.
 
     ``keyed_for(keys)`` returns the keyed candidates for the requested keys.
-    The picks of a parameter set are numbered once by (rating, puzzle_id),
-    then fanned out to the requests that share it; adaptive execution splits
-    the join partition of a parameter set that thousands of requests share.
-    The distinct parameter sets and the counts per rating are each read
-    several times by the plan, so they are checkpointed into the shared
-    checkpoint folder once; the keyed candidates (a fan-out of the
-    catalogue) are never materialised.
+    The picks of a parameter set are put in order once, by (rating, puzzle_id),
+    then handed to the requests that share it; adaptive execution splits the
+    join partition of a parameter set that thousands of requests share.  A
+    selection moves as one small row, not as up to 100.  The distinct parameter
+    sets and the counts per rating are each read several times by the plan, so
+    they are checkpointed into the shared checkpoint folder once; the keyed
+    candidates (a fan-out of the catalogue) are never materialised.
     """
     params = parameter_sets(normalized).checkpoint(eager=True)
     if ladder is None:
@@ -70,23 +72,33 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
         picks = picks.withColumn("rating", F.col("score").cast("int"))
     else:
         picks = picks.join(score_to_rating, "puzzle_id")
-    numbered = picks.withColumn("position", F.row_number().over(
-        Window.partitionBy(*bs.PARAMS).orderBy(F.col("rating").asc_nulls_last(), "puzzle_id")).cast("int"))
-    return normalized.select("request_id", *bs.PARAMS).join(numbered, bs.PARAMS)
+    pick = F.struct(F.col("rating").isNull(), "rating", "puzzle_id", "tier", F.col("score").cast("int").alias("score"))
+    answers = picks.groupBy(*bs.PARAMS).agg(F.array_sort(F.collect_list(pick)).alias("picks")).select(
+        *bs.PARAMS, *[F.col(f"picks.{name}").alias(name) for name in PICK])
+    return normalized.select("request_id", *bs.PARAMS).join(answers, bs.PARAMS).select("request_id", *PICK)
 
 
-def request_selection(requests: DataFrame, puzzles: DataFrame, prepared: "PreparedCatalogue | None" = None
-                      ) -> DataFrame:
+def each_pick(selections: DataFrame) -> DataFrame:
+    """One row per request and pick, with its ``position`` from 1, of
+    selections that have a row per request."""
+    lists = F.arrays_zip(*[name for name in selections.columns if name != "request_id"])
+    return selections.select("request_id", F.posexplode(lists).alias("before", "pick")).select(
+        "request_id", (F.col("before") + 1).cast("int").alias("position"), "pick.*")
+
+
+def request_selection(requests: DataFrame, puzzles: DataFrame, prepared: "PreparedCatalogue | None" = None,
+                      by_request: bool = False) -> DataFrame:
     """Every request's selection, judged on the puzzles' own tags.  With
     ``prepared`` the catalogue side is taken from it instead of being built
-    for these requests."""
+    for these requests.  With ``by_request`` a selection is one row of lists."""
     if prepared is None:
         normalized = normalize_requests(requests, puzzles)
         sel = select_for_requests(normalized, lambda keys: bs.keyed_candidates_from_tags(puzzles, keys))
     else:
         normalized = normalize_requests(requests, puzzles, prepared.bounds)
         sel = select_for_requests(normalized, None, ladder=prepared.ladder)
-    return sel.select("request_id", "position", "puzzle_id", "rating", "tier")
+    sel = sel.select("request_id", "puzzle_id", "rating", "tier")
+    return sel if by_request else each_pick(sel)
 
 
 class PreparedCatalogue:
@@ -111,8 +123,7 @@ def request_selection_by_links(requests: DataFrame, puzzles: DataFrame, theme_li
         normalized,
         lambda keys: bs.keyed_candidates_from_links(puzzles, theme_links, opening_links, keys),
         score_to_rating=stored)
-    return sel.select("request_id", "position", "puzzle_id", "rating", "tier",
-                      F.col("score").cast("int").alias("link_rating"))
+    return each_pick(sel.withColumnRenamed("score", "link_rating"))
 
 
 def found_by_count(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
@@ -124,9 +135,9 @@ def found_by_count(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
     return asked.join(matches, "request_id").select("request_id", F.least("matches", "n_puzzles").alias("found"))
 
 
-def found_in(selection: DataFrame) -> DataFrame:
-    """``request_id, found`` of selections at hand."""
-    return selection.groupBy("request_id").agg(F.count(F.lit(1)).alias("found"))
+def found_in(selections: DataFrame) -> DataFrame:
+    """``request_id, found`` of selections at hand, one row per request."""
+    return selections.select("request_id", F.size("puzzle_id").alias("found"))
 
 
 def request_status(normalized: DataFrame, found: DataFrame) -> DataFrame:
@@ -172,13 +183,13 @@ def latest_saves(saved: DataFrame, requests: DataFrame) -> DataFrame:
 def export_selection(requests: DataFrame, saved: DataFrame, puzzles: DataFrame,
                      fresh: DataFrame) -> DataFrame:
     """The selection each request exports: its latest save, restricted to
-    puzzles still in the catalogue and renumbered, else ``fresh``."""
+    puzzles still in the catalogue and renumbered, else its row of ``fresh``."""
     stored = puzzles.select("puzzle_id", "rating")
     kept = latest_saves(saved, requests).join(stored, "puzzle_id")
     renum = kept.withColumn("position", F.row_number().over(
         Window.partitionBy("request_id").orderBy("position", "puzzle_id")).cast("int"))
     saved_sel = renum.select("request_id", "position", "puzzle_id", "rating", F.lit("saved").alias("source"))
-    fresh_sel = fresh.join(saved_sel.select("request_id").distinct(), "request_id", "left_anti") \
+    fresh_sel = each_pick(fresh.select("request_id", "puzzle_id", "rating").join(saved_sel.select("request_id").distinct(), "request_id", "left_anti")) \
         .select("request_id", "position", "puzzle_id", "rating", F.lit("fresh").alias("source"))
     return saved_sel.unionByName(fresh_sel)
 
@@ -206,17 +217,20 @@ def saved_pick_staleness(requests: DataFrame, saved: DataFrame, puzzles: DataFra
 
 def selection_changes(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """How two selections of the same requests differ, wherever the puzzles
-    stand in them; one row per request."""
-    old = before.select("request_id", "puzzle_id", F.col("rating").alias("old_rating"), F.lit(True).alias("old"))
-    new = after.select("request_id", "puzzle_id", F.col("rating").alias("new_rating"), F.lit(True).alias("new"))
-    both = F.col("old") & F.col("new")
-    counts = old.join(new, ["request_id", "puzzle_id"], "full_outer").groupBy("request_id").agg(
-        F.count("old").alias("found_before"), F.count("new").alias("found_after"), F.count_if(both).alias("kept"),
-        F.count_if(F.col("new").isNull()).alias("dropped"), F.count_if(F.col("old").isNull()).alias("added"),
-        F.count_if(both & ~F.col("old_rating").eqNullSafe(F.col("new_rating"))).alias("rerated"))
-    names = counts.columns[1:]
-    return requests.select("request_id").join(counts, "request_id", "left").select(
-        "request_id", *[F.coalesce(name, F.lit(0)).alias(name) for name in names])
+    stand in them; one row per request, as the selections have."""
+    def side(selections, ids, rated):
+        pick = F.transform(F.arrays_zip("puzzle_id", "rating"), lambda p: F.concat_ws(" ", p["rating"], p["puzzle_id"]))
+        return selections.select("request_id", F.col("puzzle_id").alias(ids), pick.alias(rated))
+
+    none = F.array().cast("array<string>")
+    both = (requests.select("request_id").join(side(before, "old", "old_rated"), "request_id", "left")
+            .join(side(after, "new", "new_rated"), "request_id", "left")
+            .select("request_id", *[F.coalesce(name, none).alias(name) for name in ("old", "new", "old_rated", "new_rated")])
+            .withColumn("kept", F.size(F.array_intersect("old", "new"))))
+    counts = {"found_before": F.size("old"), "found_after": F.size("new"), "kept": F.col("kept"),
+              "dropped": F.size("old") - F.col("kept"), "added": F.size("new") - F.col("kept"),
+              "rerated": F.col("kept") - F.size(F.array_intersect("old_rated", "new_rated"))}
+    return both.select("request_id", *[count.cast("bigint").alias(name) for name, count in counts.items()])
 
 
 def puzzle_exposure(requests: DataFrame, puzzles: DataFrame, selection: DataFrame) -> DataFrame:
@@ -227,7 +241,7 @@ def puzzle_exposure(requests: DataFrame, puzzles: DataFrame, selection: DataFram
     it meets its picks, so its requests do not multiply the rows."""
     asked = normalize_requests(requests, puzzles).join(requests.select("request_id", "requested_at"), "request_id")
     sets = asked.groupBy(*bs.PARAMS).agg(F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("last"), F.min("request_id").alias("request_id"))
-    served = selection.select("request_id", "puzzle_id").join(sets, "request_id").groupBy("puzzle_id").agg(
+    served = selection.join(sets, "request_id").select(F.explode("puzzle_id").alias("puzzle_id"), "requests", "last").groupBy("puzzle_id").agg(
         F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("parameter_sets"), F.max("last").alias("last_requested_at"))
     return puzzles.select("puzzle_id", "rating").join(served, "puzzle_id", "left").select(
         "puzzle_id", "rating", F.coalesce("requests", F.lit(0)).alias("requests"),

@@ -8,7 +8,7 @@ coordinate notation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fianchetto.functions import chess
@@ -19,49 +19,60 @@ from fianchetto.operators.board import solution_line
 PUZZLES_PER_PAGE = 2
 
 
-def _with_request(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame) -> DataFrame:
-    summary = filter_summary(F.col("theme"), F.col("opening"), F.col("min_rating"), F.col("max_rating"))
-    req = normalized.select("request_id", summary.alias("summary"))
-    stored = puzzles.select("puzzle_id", "fen", "moves")
-    return selection.join(req, "request_id").join(stored, "puzzle_id")
-
+def sheet_lines(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame,
+                solutions: DataFrame | None = None) -> DataFrame:
+    """Every row of ``selection`` with all that a worksheet or an answer key
+    says about it: ``black`` (whether Black is to move), ``trigger``,
+    ``solution``, ``set_size`` and ``summary``.
 
-def worksheet_rows(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame) -> DataFrame:
-    rows = _with_request(selection, normalized, puzzles)
+    Puzzles are described once, however many requests have them, and the
+    summary, the widest column, comes last: after that rows move no more. They
+    are sorted by request within each task.  ``solutions`` (``puzzle_id,
+    solution``) may give other solution lines than coordinate notation.
+    """
     trigger = F.try_element_at(tokens("moves"), F.lit(1))
     black = (chess.black_to_play(F.col("fen")) + F.when(trigger.isNotNull(), 1).otherwise(0)) % 2 == 1
+    shown = puzzles.select("puzzle_id", black.alias("black"), trigger.alias("trigger"),
+                           *([solution_line().alias("solution")] if solutions is None else []))
+    if solutions is not None:
+        shown = shown.join(solutions, "puzzle_id")
+    summary = filter_summary(F.col("theme"), F.col("opening"), F.col("min_rating"), F.col("max_rating"))
+    return (selection.join(shown, "puzzle_id").join(normalized.select("request_id", summary.alias("summary")), "request_id")
+            .withColumn("set_size", F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("int"))
+            .sortWithinPartitions("request_id", "position"))
+
+
+def worksheet(lines: DataFrame) -> DataFrame:
     n = F.col("position")
-    return rows.select(
+    return lines.select(
         "request_id", n.cast("int").alias("number"),
         (F.floor((n - 1) / PUZZLES_PER_PAGE) + 1).cast("int").alias("page"),
         ((n - 1) % PUZZLES_PER_PAGE).cast("int").alias("slot"),
-        "puzzle_id", F.col("rating").cast("int"),
-        side_to_move(black).alias("side_to_move"),
-        trigger.alias("trigger"), "summary")
+        "puzzle_id", F.col("rating").cast("int"), side_to_move(F.col("black")).alias("side_to_move"), "trigger", "summary")
+
+
+def answer_key(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "request_id", F.col("position").cast("int").alias("number"), "puzzle_id", F.col("rating").cast("int"),
+        side_to_move(F.col("black")).alias("side_to_move"), "solution", "set_size", "summary")
+
+
+def worksheet_rows(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame) -> DataFrame:
+    return worksheet(sheet_lines(selection, normalized, puzzles))
 
 
 def answer_key_rows(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame,
                     algebraic: bool = False) -> DataFrame:
     """Answer-key rows.  With ``algebraic`` the solution moves are written in
     standard algebraic notation, computed once per selected puzzle."""
-    rows = _with_request(selection, normalized, puzzles)
-    sizes = selection.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("set_size"))
-    trigger = F.try_element_at(tokens("moves"), F.lit(1))
-    black = (chess.black_to_play(F.col("fen")) + F.when(trigger.isNotNull(), 1).otherwise(0)) % 2 == 1
+    solutions = None
     if algebraic:
         from fianchetto.operators.rules import san_solution
         # The selected ids are written once so the notation plan, which is
         # large, does not carry the selection's plan inside it.
         ids = selection.select("puzzle_id").distinct().checkpoint(eager=True)
-        chosen = puzzles.join(ids, "puzzle_id", "left_semi")
-        rows = rows.join(san_solution(chosen), "puzzle_id")
-        solution = F.col("solution")
-    else:
-        solution = solution_line()
-    return rows.join(sizes, "request_id").select(
-        "request_id", F.col("position").cast("int").alias("number"), "puzzle_id",
-        F.col("rating").cast("int"), side_to_move(black).alias("side_to_move"),
-        solution.alias("solution"), "set_size", "summary")
+        solutions = san_solution(puzzles.join(ids, "puzzle_id", "left_semi"))
+    return answer_key(sheet_lines(selection, normalized, puzzles, solutions))
 
 
 def export_summary(requests: DataFrame, worksheet: DataFrame, selection: DataFrame) -> DataFrame:

@@ -56,6 +56,6 @@ def release_impact(spark: SparkSession, folder: str) -> DataFrame:
     published."""
     requests = tables.requests(spark, folder)
     loaded = cat.to_flat_form(ingested(spark, folder)["puzzles"]).checkpoint()
-    before = rq.request_selection(requests, tables.stored_puzzles(spark, folder))
-    after = rq.request_selection(requests, loaded)
+    before = rq.request_selection(requests, tables.stored_puzzles(spark, folder), by_request=True)
+    after = rq.request_selection(requests, loaded, by_request=True)
     return rq.selection_changes(requests, before, after)

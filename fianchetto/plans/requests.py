@@ -27,21 +27,25 @@ def request_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def _selections_root(spark: SparkSession, folder: str) -> str:
     """Where the selections for the present requests and puzzles are published."""
-    return f"{shared_dir(spark)}/fianchetto/selections/{tables.tables_state(spark, folder, ['requests', 'stored_puzzles'])}"
+    return f"{shared_dir(spark)}/fianchetto/selections-by-request/{tables.tables_state(spark, folder, ['requests', 'stored_puzzles'])}"
+
+
+def _publish_selections(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_table(spark, "selections", rq.request_selection(*_load(spark, folder), None, True),
+                         ["request_id"], _selections_root(spark, folder))
 
 
 def request_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Every request's selection, written as one table keyed by request."""
-    requests, puzzles = _load(spark, folder)
-    return publish_table(spark, "selections", rq.request_selection(requests, puzzles),
-                         ["request_id", "position"], _selections_root(spark, folder))
+    return rq.each_pick(_publish_selections(spark, folder))
 
 
 def published_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request's selection, as ``request_selection`` published it for
-    these same requests and puzzles; made now if that has not been done."""
+    """Every request's selection, one row each, as ``request_selection``
+    published it for these same requests and puzzles; made now if that has not
+    been done."""
     store = VersionedStore(spark, _selections_root(spark, folder))
-    return request_selection(spark, folder) if store.latest_version() is None else store.read("selections")
+    return _publish_selections(spark, folder) if store.latest_version() is None else store.read("selections")
 
 
 def request_selection_by_links(spark: SparkSession, folder: str, links_root: str | None = None) -> DataFrame:
@@ -86,15 +90,13 @@ def _export_inputs(spark, folder):
 def worksheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One worksheet table for all requests, written and read back."""
     _, puzzles, normalized, selection = _export_inputs(spark, folder)
-    return publish_table(spark, "worksheet_rows", sheets.worksheet_rows(selection, normalized, puzzles),
-                         ["request_id", "number"])
+    return publish_table(spark, "worksheet_rows", sheets.worksheet_rows(selection, normalized, puzzles))
 
 
 def answer_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One answer-key table for all requests, written and read back."""
     _, puzzles, normalized, selection = _export_inputs(spark, folder)
-    return publish_table(spark, "answer_key_rows", sheets.answer_key_rows(selection, normalized, puzzles),
-                         ["request_id", "number"])
+    return publish_table(spark, "answer_key_rows", sheets.answer_key_rows(selection, normalized, puzzles))
 
 
 def answer_key_san(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,18 +106,22 @@ def answer_key_san(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_worksheets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The whole export job.  The selection is written once and the three
-    tables are derived from the written copy, so they agree with each other;
+    """The whole export job.  The selection is written once, with what the
+    sheets say about each pick, and the three tables are derived from the
+    written copy, so they agree with each other and no pick moves again;
     drawing the pages is left to a renderer reading these tables.  Returns
     one summary row per request."""
     requests, puzzles, normalized, selection = _export_inputs(spark, folder)
     out = out_dir or new_run_dir(spark, "export")
-    selection.write.mode("overwrite").parquet(f"{out}/selection")
+
+    def write(table, name):
+        table.write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/{name}")
+
+    write(sheets.sheet_lines(selection, normalized, puzzles), "selection")
     chosen = spark.read.parquet(f"{out}/selection")
-    sheets.worksheet_rows(chosen, normalized, puzzles).write.mode("overwrite").parquet(f"{out}/worksheet_rows")
-    sheets.answer_key_rows(chosen, normalized, puzzles).write.mode("overwrite").parquet(f"{out}/answer_key_rows")
-    shown = puzzles.join(chosen.select("puzzle_id").distinct(), "puzzle_id", "left_semi")
-    start_squares(shown).write.mode("overwrite").parquet(f"{out}/start_squares")
+    write(sheets.worksheet(chosen), "worksheet_rows")
+    write(sheets.answer_key(chosen), "answer_key_rows")
+    write(start_squares(puzzles.join(chosen.select("puzzle_id").distinct(), "puzzle_id", "left_semi")), "start_squares")
     return sheets.export_summary(requests, spark.read.parquet(f"{out}/worksheet_rows"), chosen)
 
 

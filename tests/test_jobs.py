@@ -170,6 +170,23 @@ def test_rating_estimates_beat_the_median_on_held_out_puzzles(spark):
     assert 399 <= r["lo"] and r["hi"] <= 3300
 
 
+def test_a_selection_moves_as_one_row(spark):
+    path = data_dir("sf0.001")
+    stored = requests.published_selection(spark, path)
+    asked = stored.select("request_id").distinct().count()
+    assert stored.count() == asked < requests.request_selection(spark, path).count()
+
+
+def test_selection_changes_count_each_kind(spark):
+    """Made-up selections: one puzzle stays, one gets another rating, one goes, two come."""
+    lists = "request_id string, puzzle_id array<string>, rating array<int>"
+    before = spark.createDataFrame([("a", ["p", "q", "r"], [1, 2, 3])], lists)
+    after = spark.createDataFrame([("a", ["p", "q", "s", "t"], [1, 5, 6, 7]), ("b", ["p"], [1])], lists)
+    asked = spark.createDataFrame([("a",), ("b",), ("c",)], "request_id string")
+    got = sorted(tuple(row) for row in request_ops.selection_changes(asked, before, after).collect())
+    assert got == [("a", 3, 4, 2, 1, 2, 1), ("b", 0, 1, 0, 0, 1, 0), ("c", 0, 0, 0, 0, 0, 0)]
+
+
 def test_training_puzzles_spread_over_tasks(spark):
     from fianchetto.operators.estimate import spread
     puzzles = spark.range(1000).coalesce(1).select(F.col("id").cast("string").alias("puzzle_id"))
