@@ -26,19 +26,18 @@ def stream_request_selection(spark: SparkSession, landing: str, puzzles: DataFra
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        found = rq.request_selection(batch, puzzles, prepared, True).persist() if not batch.isEmpty() else None
         try:
-            if found is None:
+            if batch.isEmpty():
                 return
+            found = rq.request_selection(batch, puzzles, prepared, by_request=True).persist()
             normalized = rq.normalize_requests(batch, puzzles, prepared.bounds)
             selection = rq.each_pick(found).withColumn("batch_id", F.lit(batch_id))
             status = rq.request_status(normalized, rq.found_in(found)).withColumn("batch_id", F.lit(batch_id))
             for name, df in (("selections", selection), ("statuses", status)):
                 df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                     .partitionBy("batch_id").parquet(f"{out}/{name}")
+            found.unpersist()
         finally:
-            if found is not None:
-                found.unpersist()
             batch.unpersist()
 
     stream = landed_stream(spark, landing, schemas.REQUESTS, max_files_per_trigger)
