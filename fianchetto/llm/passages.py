@@ -132,8 +132,9 @@ def _maybe_repeated(hashes: np.ndarray, sketch: np.ndarray, bits: int) -> np.nda
 
 
 def _candidates(batches: Iterable[pa.RecordBatch], sketch: Broadcast, length: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Windows that may occur twice, under a 128-bit hash, with the first
-    place of each in its document."""
+    """Windows that may occur twice, under a 96-bit hash, with the first place
+    of each in its document. They come in the order of the text: rows that
+    share a document compress better in the shuffle."""
     for batch in words.by_size(batches, "text"):
         hashes, first, at, window = _hashed(batch, length)
         keep = _maybe_repeated(window, sketch.value, bits)
@@ -141,11 +142,11 @@ def _candidates(batches: Iterable[pa.RecordBatch], sketch: Broadcast, length: in
         doc = words.owner(first, at)
         order = np.argsort(window, kind="stable")
         same = (np.diff(window[order]) == 0) & (np.diff(doc[order]) == 0)
-        order = np.delete(order, np.flatnonzero(same) + 1)
+        order = np.sort(np.delete(order, np.flatnonzero(same) + 1))
         at, window, doc = at[order], window[order], doc[order]
         second = words.rolling(hashes, at, at + length, words.BASES[1])
         yield pa.RecordBatch.from_pydict({
-            "high": pa.array(window.view(np.int64)), "low": pa.array(second.view(np.int64)),
+            "high": pa.array(window.view(np.int64)), "low": pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
             "doc_id": batch.column("doc_id").take(pa.array(doc)),
             "start": pa.array((at - first[doc]).astype(np.int32))})
 
@@ -200,7 +201,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 20, sketch_bits: in
     sketch = docs.sparkSession.sparkContext.broadcast(window_sketch(docs, length, sketch_bits))
     settings = {"sketch": sketch, "length": length, "bits": sketch_bits}
     earliest = (docs.where("doc_id is not null")
-                .mapInArrow(partial(_candidates, **settings), "high long, low long, doc_id long, start int")
+                .mapInArrow(partial(_candidates, **settings), "high long, low int, doc_id long, start int")
                 .groupBy("high", "low").agg(F.min_by("start", "doc_id").alias("start"), F.min("doc_id").alias("doc_id"))
                 .groupBy("doc_id").agg(F.collect_list("start").alias("places")))
     return docs.join(earliest, "doc_id", "left").mapInArrow(

@@ -1,6 +1,11 @@
 import random
 import re
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+
+from fianchetto.llm import passages
 from fianchetto.llm.passages import without_repeated_passages
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -57,3 +62,10 @@ def test_different_texts_under_one_id(spark):
 
 def test_empty_table(spark):
     assert result(spark, [], 3) == []
+
+
+def test_windows_are_grouped_in_the_order_of_the_text():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [5, 3], "text": [" ".join(map(str, range(50))), " ".join(map(str, range(90, 130)))]})
+    everything = SimpleNamespace(value=np.full((passages.ROWS, 1 << 19), 255, np.uint8))
+    found = pa.Table.from_batches(passages._candidates([batch], everything, 20, 22)).to_pydict()
+    assert found["doc_id"] == [5] * 31 + [3] * 21 and found["start"] == [*range(31), *range(21)]
