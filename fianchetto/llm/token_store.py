@@ -14,12 +14,13 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fianchetto.llm import words
-from fianchetto.llm.scratch import documents
+from fianchetto.llm.scratch import documents, staged
 from fianchetto.session import new_run_dir
 
 END = 2
@@ -52,6 +53,12 @@ def _joinable(part: bytes) -> bool:
     return len(part) > 1 and part[0] == 32 and WHITE[part[1]] == 0 and WHITE[part[-1]] != 2
 
 
+def _values(column: pa.Array) -> bytes:
+    """The values of a whole binary column behind each other."""
+    values = column.buffers()[2]
+    return values.to_pybytes() if values else b""
+
+
 @lru_cache(maxsize=2)
 def text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     """A function from texts to their ids (little-endian, 32 bits) by the
@@ -83,15 +90,24 @@ def text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
 
     def ids(texts: pa.Array) -> list[bytes]:
         data, offsets = words.flat(texts)
-        starts, raw = _part_starts(data, offsets), data.tobytes()
-        bounds = starts.tolist() + [len(raw)]
-        parts = [raw[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+        starts = _part_starts(data, offsets)
+        # Arrow finds the different parts of the batch; Python sees each of them once.
+        bounds = np.append(starts, len(data)).astype(np.int64)
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        stops, text = np.cumsum(np.append(0, pc.binary_length(parts.dictionary).to_numpy())).tolist(), _values(parts.dictionary)
+        different = [text[a:b] for a, b in zip(stops, stops[1:], strict=False)]
         if len(known) > CACHED:
             known.clear()
-        learn(list(set(parts) - known.keys()))
-        edges = np.searchsorted(starts, offsets).tolist()
-        tokens = [known[part] for part in parts]
-        return [b"".join(tokens[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+        found = list(map(known.get, different))
+        new = [k for k, tokens in enumerate(found) if tokens is None]
+        learn([different[k] for k in new])
+        for k in new:
+            found[k] = known[different[k]]
+        tokens = pa.array(found, pa.large_binary()).take(parts.indices)
+        ends = np.cumsum(np.append(0, pc.binary_length(tokens).to_numpy()))
+        raw = _values(tokens)
+        edges = ends[np.searchsorted(starts, offsets)].tolist()
+        return [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]
 
     return ids
 
@@ -143,8 +159,8 @@ def token_layout(spark: SparkSession, path: str) -> DataFrame:
     Running sums stay within a file; one row per file carries the sums over.
     Rows with equal ids stand in the order of their length and checksum.
     """
-    rows = (read_tokens(spark, path).withColumn("file", F.col("_metadata.file_name"))
-            .mapInArrow(_checksums, "file string, doc_id long, n_tokens long, ids_crc32 long"))
+    rows = staged(read_tokens(spark, path).withColumn("file", F.col("_metadata.file_name"))
+                  .mapInArrow(_checksums, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-checksums")
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     # Ranges of ids do not overlap; only null ids share a file, the first.
     files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))

@@ -57,6 +57,12 @@ def test_stored_tokens_match_the_library(spark, scratch):
         start += len(expected[k])
 
 
+def test_token_files_are_read_once_for_places(spark, scratch):
+    token_store.write_tokens(frame(spark), f"{scratch}/once", token_store.tokenizer_definition())
+    plan = token_store.token_layout(spark, f"{scratch}/once")._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan  # lengths and checksums are stored, not taken again for the sums
+
+
 def test_flat_files_give_the_same_counts(spark, scratch):
     folder = f"file://{scratch}/flat"
     files = token_scan.write_flat_tokens(frame(spark), folder, token_store.tokenizer_definition())
