@@ -28,6 +28,8 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20
             end = min(max(end, at + 1), batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
+        # Idle workers keep what Arrow has freed unless it is given back.
+        pa.default_memory_pool().release_unused()
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

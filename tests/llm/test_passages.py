@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
-from fianchetto.llm import passages
+from fianchetto.llm import passages, words
 from fianchetto.llm.passages import without_repeated_passages
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -69,3 +69,10 @@ def test_windows_are_grouped_in_the_order_of_the_text():
     everything = SimpleNamespace(value=np.full((passages.ROWS, 1 << 19), 255, np.uint8))
     found = pa.Table.from_batches(passages._candidates([batch], everything, 20, 22)).to_pydict()
     assert found["doc_id"] == [5] * 31 + [3] * 21 and found["start"] == [*range(31), *range(21)]
+
+
+def test_freed_memory_is_given_back_after_each_batch(monkeypatch):
+    given = []
+    monkeypatch.setattr(words.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: given.append(1)))
+    batch = pa.RecordBatch.from_pydict({"text": ["a b", "c", "d e f"]})
+    assert [part.num_rows for part in words.by_size([batch, batch], "text", 4)] == [2, 1, 2, 1] and len(given) == 2
