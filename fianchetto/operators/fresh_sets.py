@@ -55,10 +55,15 @@ def fresh_sets(requests: DataFrame, puzzles: DataFrame) -> DataFrame:
     keyed = bs.keyed_candidates_from_tags(puzzles, params.select(*bs.KEY).distinct())
     buckets = bs.bucket_spans(bs.rating_counts(keyed), params).checkpoint(eager=True)
     served = with_turns(asked, buckets).checkpoint(eager=True)
-    spans = served.select(*TURN).distinct().join(buckets, bs.PARAMS).select(
-        *TURN, (F.col("below") + _taken(F.col("turn")) + 1).alias("from"), (F.col("below") + _taken(F.col("turn") + 1)).alias("to"))
-    picks = (spans.where(F.col("to") >= F.col("from")).select(*TURN, "from", F.explode(F.sequence("from", "to")).alias("pos"))
-             .select(*TURN, "pos", F.when(F.col("pos") == F.col("from"), 0).otherwise(1).alias("tier")))
-    position = F.row_number().over(Window.partitionBy(*TURN).orderBy("pos"))
-    found = picks.withColumn("position", position).join(bs.numbered_candidates(keyed), [*bs.KEY, "pos"])
+    # A popular parameter set has very many turns: they are spread over tasks.
+    spans = served.select(*TURN).distinct().join(buckets, bs.PARAMS).repartition(*TURN).select(
+        *TURN, "bucket", (F.col("below") + _taken(F.col("turn")) + 1).alias("from"), (F.col("below") + _taken(F.col("turn") + 1)).alias("to"))
+    # A pick's position follows from the sizes of the lower buckets' spans, so the picks are never sorted.
+    lower = Window.partitionBy(*TURN).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.greatest(F.col("to") - F.col("from") + 1, F.lit(0))).over(lower), F.lit(0))
+    picks = (spans.withColumn("before", before).where(F.col("to") >= F.col("from"))
+             .select(*TURN, "from", "before", F.explode(F.sequence("from", "to")).alias("pos"))
+             .select(*TURN, "pos", (F.col("before") + F.col("pos") - F.col("from") + 1).cast("int").alias("position"),
+                     F.when(F.col("pos") == F.col("from"), 0).otherwise(1).alias("tier")))
+    found = picks.join(bs.numbered_candidates(keyed), [*bs.KEY, "pos"])
     return served.join(found, TURN).select("request_id", "position", "puzzle_id", F.col("score").alias("rating"), "tier", "round")

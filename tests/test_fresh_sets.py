@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -68,3 +69,8 @@ def test_every_request_of_the_log(spark):
     assert rows == played(tables.requests(spark, path), tables.stored_puzzles(spark, path))
     plain = duck_rows(duck(path), statement("request_selection"))
     assert sorted(r[:2] for r in rows) == sorted(r[:2] for r in plain)
+
+
+def test_picks_are_not_sorted_for_their_positions(spark):
+    plan = plans.request_fresh_sets(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number()" in plan and not re.search(r"row_number\(\) windowspecdefinition\([^)]*\bpos#", plan)
