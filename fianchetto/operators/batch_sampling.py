@@ -162,43 +162,70 @@ def _resolved_probes(counts: DataFrame, params: DataFrame):
     return probed, rungs
 
 
-def picked_positions(probed: DataFrame) -> DataFrame:
-    """Per parameter set, the positions of its picks and their tier."""
-    last = F.col("i") == F.col("k") - F.lit(1)
-    bucket_hi = F.when(last, F.col("max_rating")).otherwise(F.col("x") + F.col("w") - F.lit(1))
-    first_pos = F.when((F.col("i") < F.col("k")) & F.col("next_score").isNotNull()
-                       & (F.col("next_score") <= bucket_hi), F.col("below") + F.lit(1))
-    per = probed.groupBy(*PARAMS, "w", "k").agg(
-        F.array_sort(F.collect_list(first_pos)).alias("tier0"),
-        F.max(F.when(F.col("i") == 0, F.col("below"))).alias("start"),
-        F.max(F.when(F.col("i") == F.col("k"), F.col("below"))).alias("end"))
+def numbered_sets(params: DataFrame) -> DataFrame:
+    """Parameter sets with a number ``set``, checkpointed so that it stays.
+    Probes and picks carry the number instead of five columns."""
+    return params.withColumn("set", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def _bucket_probes(geo: DataFrame) -> DataFrame:
+    """A probe ``x`` per bucket start with the bucket's last rating ``until``,
+    and one past ``max_rating`` without."""
+    def start(i):
+        return F.col("min_rating") + i * F.col("w")
+
+    last = F.col("k") - F.lit(1)
+    buckets = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+        start(i).cast("int").alias("x"),
+        F.when(i == last, F.col("max_rating")).otherwise(start(i) + F.col("w") - F.lit(1)).cast("int").alias("until")))
+    end = F.struct((F.col("max_rating") + F.lit(1)).cast("int").alias("x"), F.lit(None).cast("int").alias("until"))
+    return geo.select("set", *KEY, F.explode(F.concat(buckets, F.array(end))).alias("probe")).select("set", *KEY, "probe.*")
+
+
+def picked_positions(probed: DataFrame, geo: DataFrame) -> DataFrame:
+    """Per numbered parameter set of ``geo``, the positions of its picks and
+    their tier, from its answered bucket probes."""
+    first = F.when(F.col("next_score") <= F.col("until"), F.col("below") + F.lit(1))
+    # Fewer candidates are rated under a bucket's start than under the next one's.
+    per = probed.groupBy("set").agg(F.array_sort(F.collect_list(first)).alias("tier0"),
+                                    F.min("below").alias("start"), F.max("below").alias("end"))
     total = F.least(F.col("n_puzzles").cast("bigint"), F.col("end") - F.col("start"))
     span = F.when(total > 0, F.sequence(F.col("start") + F.lit(1), F.col("start") + total)) \
         .otherwise(F.array().cast("array<bigint>"))
     fill = F.slice(F.array_except(span, F.col("tier0")), 1,
                    F.greatest((total - F.size("tier0")).cast("int"), F.lit(0)))
-    zero = per.select(*PARAMS, "w", "k", F.explode("tier0").alias("pos"), F.lit(0).alias("tier"))
-    one = per.select(*PARAMS, "w", "k", F.explode(fill).alias("pos"), F.lit(1).alias("tier"))
-    return zero.unionByName(one)
 
+    def of_tier(positions, tier):
+        return F.transform(positions, lambda pos: F.struct(pos.alias("pos"), F.lit(tier).alias("tier")))
 
-def sample_parameter_sets(keyed: DataFrame, params: DataFrame, tables=None) -> DataFrame:
+    picks = F.concat(of_tier(F.col("tier0"), 0), of_tier(fill, 1))
+    return per.join(geo.select("set", *KEY, "n_puzzles"), "set").select("set", *KEY, F.explode(picks).alias("pick")).select("set", *KEY, "pick.*")
+
+
+def sample_numbered_sets(sets: DataFrame, tables: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``set, puzzle_id, score, tier`` of every pick of :func:`numbered_sets`,
+    from the result of :func:`ladder`."""
+    counts, top = tables
+    geo = with_geometry(sets)
+    probes = _bucket_probes(geo)
+    rungs, lookups = _ladder_and_lookups(counts, probes)
+    probed = probes.join(lookups, [*KEY, "x"]).select("set", "until", "below", "next_score")
+    return picked_positions(probed, geo).join(_ranked(top, rungs), [*KEY, "pos"]).select("set", "puzzle_id", "score", "tier")
+
+
+def sample_parameter_sets(keyed: DataFrame, params: DataFrame) -> DataFrame:
     """Selections of distinct normalised parameter sets.
 
     ``keyed`` holds (theme, opening, score, puzzle_id) candidates and
     ``params`` the distinct (theme, opening, min_rating, max_rating,
-    n_puzzles) sets; ``tables`` may pass the result of :func:`ladder`
-    computed earlier.  Returns one row per (parameter set, pick) with the
+    n_puzzles) sets.  Returns one row per (parameter set, pick) with the
     pick's ``puzzle_id``, ``score``, ``bucket`` and ``tier``.
     """
-    counts, top = tables if tables is not None else (rating_counts(keyed), lowest_per_rating(keyed))
-    probed, rungs = _resolved_probes(counts, params)
-    picks = picked_positions(probed)
-    ranked = _ranked(top, rungs)
-    out = picks.join(ranked, [*KEY, "pos"])
+    sets = numbered_sets(params)
+    picks = sample_numbered_sets(sets, (rating_counts(keyed), lowest_per_rating(keyed)))
     bucket = F.least(F.floor((F.col("score") - F.col("min_rating")) / F.col("w")).cast("int"),
                      F.col("k") - F.lit(1))
-    return out.select(*PARAMS, "puzzle_id", "score", bucket.alias("bucket"), F.col("tier").cast("int"))
+    return picks.join(with_geometry(sets), "set").select(*PARAMS, "puzzle_id", "score", bucket.alias("bucket"), "tier")
 
 
 def bucket_spans(counts: DataFrame, params: DataFrame) -> DataFrame:

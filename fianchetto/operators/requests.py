@@ -63,19 +63,20 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     they are checkpointed into the shared checkpoint folder once; the keyed
     candidates (a fan-out of the catalogue) are never materialised.
     """
-    params = parameter_sets(normalized).checkpoint(eager=True)
+    sets = bs.numbered_sets(parameter_sets(normalized))
     if ladder is None:
-        keyed = keyed_for(params.select(*bs.KEY).distinct())
+        keyed = keyed_for(sets.select(*bs.KEY).distinct())
         ladder = bs.ladder(keyed)
-    picks = bs.sample_parameter_sets(None, params, ladder)
+    picks = bs.sample_numbered_sets(sets, ladder)
     if score_to_rating is None:
         picks = picks.withColumn("rating", F.col("score").cast("int"))
     else:
         picks = picks.join(score_to_rating, "puzzle_id")
     pick = F.struct(F.col("rating").isNull(), "rating", "puzzle_id", "tier", F.col("score").cast("int").alias("score"))
-    answers = picks.groupBy(*bs.PARAMS).agg(F.array_sort(F.collect_list(pick)).alias("picks")).select(
-        *bs.PARAMS, *[F.col(f"picks.{name}").alias(name) for name in PICK])
-    return normalized.select("request_id", *bs.PARAMS).join(answers, bs.PARAMS).select("request_id", *PICK)
+    answers = picks.groupBy("set").agg(F.array_sort(F.collect_list(pick)).alias("picks")).select(
+        "set", *[F.col(f"picks.{name}").alias(name) for name in PICK])
+    asked = normalized.select("request_id", *bs.PARAMS).join(sets, bs.PARAMS).select("request_id", "set")
+    return asked.join(answers, "set").select("request_id", *PICK)
 
 
 def each_pick(selections: DataFrame) -> DataFrame:

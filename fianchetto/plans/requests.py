@@ -32,7 +32,7 @@ def _selections_root(spark: SparkSession, folder: str) -> str:
 
 def _publish_selections(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(spark, "selections", rq.request_selection(*_load(spark, folder), None, True),
-                         ["request_id"], _selections_root(spark, folder))
+                         store_root=_selections_root(spark, folder))
 
 
 def request_selection(spark: SparkSession, folder: str) -> DataFrame:

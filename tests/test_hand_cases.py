@@ -48,6 +48,13 @@ def test_batch_sampler_equals_single_sampler(spark):
         assert " ".join(p for _, p in picks) == expected
 
 
+def test_batch_sampler_collects_bucket_picks_once(spark):
+    params = spark.createDataFrame([("t", "", 1000, 1400, 5)], "theme string, opening string, min_rating int, max_rating int, n_puzzles int")
+    keyed = bs.keyed_candidates_from_tags(flat(spark, SAMPLER_PUZZLES), params.select(*bs.KEY).distinct())
+    plan = bs.sample_parameter_sets(keyed, params)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == 1
+
+
 def test_bucket_geometry_last_bucket_takes_the_remainder():
     assert sampling.bucket_geometry(1000, 1059, 30) == (1, 30)
     assert sampling.bucket_geometry(1000, 1400, 100) == (13, 30)
