@@ -33,6 +33,7 @@ LETTER, NUMBER, OTHER, WHITE, LAST_SPACE, LAST_WHITE, SHORT, LONG = range(8)
 CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_WHITE, SPACE, ONE, TWO = range(8)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CACHED = 1 << 19
+TOGETHER = 1 << 18  # bytes of text that a task works on at a time
 
 
 def _steps() -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +192,7 @@ def _encode(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.
     ids = remembered(lambda piece: merged(piece, table))
     length = np.zeros(max(table.values(), default=0) + 1, np.int64)
     length[list(table.values())] = [len(t) for t in table]
-    for batch in words.by_size(batches, "text"):
+    for batch in words.by_size(batches, "text", TOGETHER):
         data, offsets = words.flat(batch.column("text"))
         starts, raw = piece_starts(data, offsets), data.tobytes()
         bounds = starts.tolist() + [len(raw)]
@@ -209,7 +210,7 @@ def _decode(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.
     where = np.zeros(max(ranks.value.values(), default=0) + 1, np.int64)
     where[sorted(ranks.value.values())] = np.cumsum([0, *map(len, tokens)])[:-1]
     table = np.frombuffer(b"".join(tokens), np.uint8)
-    for batch in words.by_size(batches, "ends", 8 << 20):
+    for batch in words.by_size(batches, "ends", 8 * TOGETHER):
         texts = []
         for ids, ends in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist(), strict=True):
             ends = np.frombuffer(ends, "<u8").astype(np.int64)
