@@ -8,29 +8,26 @@ the rating domain or by the sample size, never by the catalogue:
 1. *Keyed candidates.*  Each puzzle is exploded to the (theme, opening) keys
    it can answer, ``''`` standing for "any", and kept only for keys that
    some request asks for.
-2. *Rating ladder.*  Per key and rating: the number of candidates, and the
-   100 lowest ids (a sample never takes more than 100 rows of one rating).
-   Their global position inside the key is ``below(rating) + rank``.
-3. *Probes.*  Each parameter set probes its key at the start of every bucket
-   and just past ``hi``.  A probe at ``x`` returns ``below(x)``, the
-   candidates rated under ``x``, and ``next(x)``, the lowest rating at or
-   above ``x``.  Probes and ladder rungs are merged in one window per key,
-   ordered by rating; that partition holds at most two rows per distinct
-   rating value of the key.
-4. *Positions.*  A non-empty bucket's first pick sits at position
-   ``below(start) + 1``.  The range holds positions ``below(lo) + 1`` to
-   ``below(hi + 1)``, and the top-up takes the lowest of those not already
-   picked, so every pick is a position number found without sorting the
-   range.
-5. *Resolve.*  Positions are joined back to the ladder on (key, position).
-
-Everything per parameter set is bounded by ``k + 1 <= 31`` probes and
-``n <= 100`` picks.
+2. *Rating ladder.*  Per key, one row with its distinct ratings in order, the
+   number of candidates of each and of those rated lower.  Per key and rating,
+   the 100 lowest ids (a sample never takes more than 100 rows of one rating).
+3. *Picks per rating.*  A parameter set meets its key's ladder row and walks
+   it once.  The lowest rating of each bucket gives the bucket's pick, and the
+   top-up takes what the lowest ratings of the range have left.  So a sample is
+   a short list of ratings with the number of ids it takes from each.
+4. *Resolve.*  These ratings are joined to the lowest ids on (key, rating).
+
+Everything per parameter set is bounded by ``n <= 100`` picks.
+
+Counts per bucket come from probes instead: each parameter set probes its key
+at the start of every bucket and just past ``hi``.  A probe at ``x`` returns
+``below(x)``, the candidates rated under ``x``.  Probes and ratings are merged in
+one window per key, which holds at most two rows per distinct rating value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fianchetto.functions.tokens import distinct_tokens, with_wildcard
@@ -66,22 +63,24 @@ def keyed_candidates_from_tags(puzzles: DataFrame, keys: DataFrame | None) -> Da
 
 
 def keyed_candidates_from_links(puzzles: DataFrame, theme_links: DataFrame, opening_links: DataFrame,
-                                keys: DataFrame) -> DataFrame:
+                                keys: DataFrame, current: bool = False) -> DataFrame:
     """The same rows as the link tables answer them.  The score is the
     deciding copied rating: the theme link's when a theme is asked for, else
-    the opening link's, else the puzzle's own rating."""
-    known = puzzles.select("puzzle_id")
+    the opening link's, else the puzzle's own rating.  In ``current`` link tables
+    only links of known puzzles have a rating, so these are not looked up."""
+    def known(links):
+        return links if current else links.join(puzzles.select("puzzle_id"), "puzzle_id", "left_semi")
+
     theme_keys = keys.where(F.col("theme") != "")
     opening_only = keys.where((F.col("theme") == "") & (F.col("opening") != ""))
-    tl = (theme_links.where(F.col("rating").isNotNull())
-          .join(theme_keys.select("theme").distinct(), "theme", "left_semi")
-          .join(known, "puzzle_id", "left_semi")
+    tl = (known(theme_links.where(F.col("rating").isNotNull())
+                .join(theme_keys.select("theme").distinct(), "theme", "left_semi"))
           .select("puzzle_id", "theme", F.col("rating").alias("score")))
     ol = opening_links.join(keys.select("opening").where(F.col("opening") != "").distinct(),
                             "opening", "left_semi")
     theme_only = tl.withColumn("opening", F.lit(""))
     theme_opening = tl.join(ol.select("puzzle_id", "opening"), "puzzle_id")
-    opening_keyed = (ol.where(F.col("rating").isNotNull()).join(known, "puzzle_id", "left_semi")
+    opening_keyed = (known(ol.where(F.col("rating").isNotNull()))
                      .select("puzzle_id", F.lit("").alias("theme"), "opening",
                              F.col("rating").alias("score")))
     plain = puzzles.where(F.col("rating").isNotNull()).select(
@@ -117,100 +116,87 @@ def lowest_per_rating(keyed: DataFrame) -> DataFrame:
 
 
 def ladder(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What every probe and pick is answered from: the counts per rating,
-    written to the shared checkpoint folder since several steps read them, and
-    the lowest ids per rating, which one step reads and nothing stores. The
-    catalogue is scanned once for each; its fan-out to keys is never kept."""
-    return rating_counts(keyed).checkpoint(eager=True), lowest_per_rating(keyed)
-
-
-def _ladder_and_lookups(counts: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What every sample is taken from: per key its ratings in order as
+    ``rungs``, each with its candidates and those ``below`` it, and per key and
+    rating the lowest ``ids``. The catalogue is scanned once for each; its
+    fan-out to keys is never kept."""
+    below = F.coalesce(F.sum("cnt").over(Window.partitionBy(*KEY).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rung = F.struct(F.col("score").cast("int").alias("score"), "below", "cnt")
+    # The ratings of a key are distinct, so a set holds them all.
+    rungs = rating_counts(keyed).withColumn("below", below).groupBy(*KEY).agg(F.array_sort(F.collect_set(rung)).alias("rungs"))
+    lowest = lowest_per_rating(keyed).groupBy(*KEY, "score").agg(F.array_sort(F.collect_list("puzzle_id")).alias("ids"))
+    return rungs, lowest
+
+
+def _lookups(counts: DataFrame, probes: DataFrame) -> DataFrame:
     points = probes.select(*KEY, F.col("x").alias("score")).distinct()
     merged = (counts.select(*KEY, "score", "cnt", F.lit(1).alias("kind"))
               .unionByName(points.select(*KEY, "score", F.lit(None).cast("bigint").alias("cnt"),
                                          F.lit(0).alias("kind"))))
     down = Window.partitionBy(*KEY).orderBy(F.desc("score"), F.desc("kind")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*KEY)
-    total = F.coalesce(F.sum("cnt").over(whole), F.lit(0))
-    at_or_above = F.coalesce(F.sum("cnt").over(down), F.lit(0))
-    rated = F.when(F.col("kind") == 1, F.col("score"))
-    walked = merged.select(*KEY, "score", "kind", "cnt",
-                           (total - at_or_above).alias("below_incl"),
-                           F.min(rated).over(down).alias("next_score"))
-    rungs = walked.where(F.col("kind") == 1).select(
-        *KEY, "score", (F.col("below_incl")).alias("below"))
-    lookups = walked.where(F.col("kind") == 0).select(
-        *KEY, F.col("score").alias("x"), F.col("below_incl").alias("below"), "next_score")
-    return rungs, lookups
-
-
-def _ranked(top: DataFrame, rungs: DataFrame) -> DataFrame:
-    """The lowest ids of every (key, score) with their position in the key:
-    for a ladder rung, "below" counts the candidates rated under it."""
-    return top.join(rungs, [*KEY, "score"]).select(
-        *KEY, "score", "puzzle_id", (F.col("below") + F.col("rn")).alias("pos"))
-
-
-def _resolved_probes(counts: DataFrame, params: DataFrame):
-    geo = with_geometry(params)
-    probes = _probes(geo)
-    rungs, lookups = _ladder_and_lookups(counts, probes)
-    probed = probes.join(lookups, [*KEY, "x"], "left").select(
-        *PARAMS, "w", "k", "i", "x",
-        F.coalesce(F.col("below"), F.lit(0)).alias("below"), "next_score")
-    return probed, rungs
+    total = F.coalesce(F.sum("cnt").over(Window.partitionBy(*KEY)), F.lit(0))
+    below = total - F.coalesce(F.sum("cnt").over(down), F.lit(0))
+    return merged.select(*KEY, "score", "kind", below.alias("below")).where(F.col("kind") == 0).select(
+        *KEY, F.col("score").alias("x"), "below")
 
 
 def numbered_sets(params: DataFrame) -> DataFrame:
     """Parameter sets with a number ``set``, checkpointed so that it stays.
-    Probes and picks carry the number instead of five columns."""
-    return params.withColumn("set", F.monotonically_increasing_id()).checkpoint(eager=True)
-
+    Picks carry the number instead of five columns. Sets of one key stand
+    together; those of a popular key are in several parts, named by ``part``."""
+    return (params.repartitionByRange(*PARAMS)
+            .withColumns({"set": F.monotonically_increasing_id(), "part": F.spark_partition_id()}).checkpoint(eager=True))
+
+
+def picked_ratings(climbing: DataFrame) -> DataFrame:
+    """Per parameter set, the ratings it takes puzzles from: how many it takes
+    (``take``), and whether the ``first`` of them is the pick of a bucket. The
+    sets come with their geometry and the ``rungs`` of their key."""
+    def bucket(score):
+        return f"least(({score} - min_rating) div w, k - 1)"
+
+    kept = [column for column in climbing.columns if column != "rungs"]
+    inside = climbing.select(*kept, F.expr("filter(rungs, r -> r.score between min_rating and max_rating)").alias("inside"))
+    marked = inside.select(*kept, F.expr(f"""transform(inside, (r, i) -> struct(
+        r.score, r.below - inside[0].below as below, r.cnt,
+        i = 0 or {bucket('r.score')} <> {bucket('get(inside, i - 1).score')} as first))""").alias("marked"))
+    # With few matches all are taken; else the n lowest places, less the buckets' picks among them, fill the sample.
+    firsts = marked.select(*kept, "marked", F.expr("transform(filter(marked, r -> r.first), r -> r.score)").alias("firsts"),
+                           F.expr("least(n_puzzles, coalesce(get(marked, size(marked) - 1).below + get(marked, size(marked) - 1).cnt, 0))").alias("total"))
+    taken = F.expr("""filter(transform(marked, r -> struct(r.score, r.first, int(r.first) + if(r.below < total,
+        greatest(least(total - size(firsts) - r.below + size(filter(firsts, score -> score < r.score)), r.cnt - int(r.first)), 0), 0) as take)),
+        r -> r.take > 0)""")
+    return firsts.select(*kept, F.explode(taken).alias("taken")).select("set", *KEY, "taken.*")
 
-def _bucket_probes(geo: DataFrame) -> DataFrame:
-    """A probe ``x`` per bucket start with the bucket's last rating ``until``,
-    and one past ``max_rating`` without."""
-    def start(i):
-        return F.col("min_rating") + i * F.col("w")
-
-    last = F.col("k") - F.lit(1)
-    buckets = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-        start(i).cast("int").alias("x"),
-        F.when(i == last, F.col("max_rating")).otherwise(start(i) + F.col("w") - F.lit(1)).cast("int").alias("until")))
-    end = F.struct((F.col("max_rating") + F.lit(1)).cast("int").alias("x"), F.lit(None).cast("int").alias("until"))
-    return geo.select("set", *KEY, F.explode(F.concat(buckets, F.array(end))).alias("probe")).select("set", *KEY, "probe.*")
 
+def sample_numbered_sets(sets: DataFrame, tables: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``set, score, ids, first`` of :func:`numbered_sets`, from the result of
+    :func:`ladder`: the puzzles that a sample takes from one rating, in order,
+    and whether the first of them is the pick of a bucket."""
+    rungs, lowest = tables
+    part = [*KEY, "part"]
+    climbing = with_geometry(sets).join(rungs.join(sets.select(*part).distinct(), KEY), part)
+    return picked_ratings(climbing).join(lowest, [*KEY, "score"]).select(
+        "set", "score", F.slice("ids", F.lit(1), F.col("take").cast("int")).alias("ids"), "first")
 
-def picked_positions(probed: DataFrame, geo: DataFrame) -> DataFrame:
-    """Per numbered parameter set of ``geo``, the positions of its picks and
-    their tier, from its answered bucket probes."""
-    first = F.when(F.col("next_score") <= F.col("until"), F.col("below") + F.lit(1))
-    # Fewer candidates are rated under a bucket's start than under the next one's.
-    per = probed.groupBy("set").agg(F.array_sort(F.collect_list(first)).alias("tier0"),
-                                    F.min("below").alias("start"), F.max("below").alias("end"))
-    total = F.least(F.col("n_puzzles").cast("bigint"), F.col("end") - F.col("start"))
-    span = F.when(total > 0, F.sequence(F.col("start") + F.lit(1), F.col("start") + total)) \
-        .otherwise(F.array().cast("array<bigint>"))
-    fill = F.slice(F.array_except(span, F.col("tier0")), 1,
-                   F.greatest((total - F.size("tier0")).cast("int"), F.lit(0)))
 
-    def of_tier(positions, tier):
-        return F.transform(positions, lambda pos: F.struct(pos.alias("pos"), F.lit(tier).alias("tier")))
+def _tier(first: Column, place: Column) -> Column:
+    """0 for the pick of a bucket, 1 for the top-up."""
+    return F.when(first & (place == 0), 0).otherwise(1)
 
-    picks = F.concat(of_tier(F.col("tier0"), 0), of_tier(fill, 1))
-    return per.join(geo.select("set", *KEY, "n_puzzles"), "set").select("set", *KEY, F.explode(picks).alias("pick")).select("set", *KEY, "pick.*")
 
+def in_order(samples: DataFrame) -> DataFrame:
+    """One row per set of :func:`sample_numbered_sets`, with a list per column:
+    ``puzzle_id``, ``score`` and ``tier`` of its picks by score and id."""
+    def of_each(value):
+        return F.flatten(F.transform("parts", value))
 
-def sample_numbered_sets(sets: DataFrame, tables: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """``set, puzzle_id, score, tier`` of every pick of :func:`numbered_sets`,
-    from the result of :func:`ladder`."""
-    counts, top = tables
-    geo = with_geometry(sets)
-    probes = _bucket_probes(geo)
-    rungs, lookups = _ladder_and_lookups(counts, probes)
-    probed = probes.join(lookups, [*KEY, "x"]).select("set", "until", "below", "next_score")
-    return picked_positions(probed, geo).join(_ranked(top, rungs), [*KEY, "pos"]).select("set", "puzzle_id", "score", "tier")
+    parts = F.array_sort(F.collect_list(F.struct("score", "ids", "first")))
+    return samples.groupBy("set").agg(parts.alias("parts")).select(
+        "set", of_each(lambda p: p["ids"]).alias("puzzle_id"),
+        of_each(lambda p: F.transform(p["ids"], lambda _: p["score"].cast("int"))).alias("score"),
+        of_each(lambda p: F.transform(p["ids"], lambda _, i: _tier(p["first"], i))).alias("tier"))
 
 
 def sample_parameter_sets(keyed: DataFrame, params: DataFrame) -> DataFrame:
@@ -222,7 +208,8 @@ def sample_parameter_sets(keyed: DataFrame, params: DataFrame) -> DataFrame:
     pick's ``puzzle_id``, ``score``, ``bucket`` and ``tier``.
     """
     sets = numbered_sets(params)
-    picks = sample_numbered_sets(sets, (rating_counts(keyed), lowest_per_rating(keyed)))
+    picks = sample_numbered_sets(sets, ladder(keyed)).select("set", "score", "first", F.posexplode("ids").alias("place", "puzzle_id")).select(
+        "set", "score", "puzzle_id", _tier(F.col("first"), F.col("place")).alias("tier"))
     bucket = F.least(F.floor((F.col("score") - F.col("min_rating")) / F.col("w")).cast("int"),
                      F.col("k") - F.lit(1))
     return picks.join(with_geometry(sets), "set").select(*PARAMS, "puzzle_id", "score", bucket.alias("bucket"), "tier")
@@ -231,7 +218,8 @@ def sample_parameter_sets(keyed: DataFrame, params: DataFrame) -> DataFrame:
 def bucket_spans(counts: DataFrame, params: DataFrame) -> DataFrame:
     """Per parameter set and bucket 0..k-1, its number of candidates, zero for
     an empty bucket, and how many of the key's candidates come ``below`` it."""
-    probed, _ = _resolved_probes(counts, params)
+    probes = _probes(with_geometry(params))
+    probed = probes.join(_lookups(counts, probes), [*KEY, "x"], "left").withColumn("below", F.coalesce("below", F.lit(0)))
     nxt = F.lead("below").over(Window.partitionBy(*PARAMS).orderBy("i"))
     return (probed.withColumn("upper", nxt)
             .where(F.col("i") < F.col("k"))

@@ -59,22 +59,18 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     then handed to the requests that share it; adaptive execution splits the
     join partition of a parameter set that thousands of requests share.  A
     selection moves as one small row, not as up to 100.  The distinct parameter
-    sets and the counts per rating are each read several times by the plan, so
-    they are checkpointed into the shared checkpoint folder once; the keyed
-    candidates (a fan-out of the catalogue) are never materialised.
+    sets are checkpointed into the shared checkpoint folder once; the keyed
+    candidates (a fan-out of the catalogue) are never materialised.  Scores are
+    the puzzles' ratings unless ``score_to_rating`` gives others.
     """
     sets = bs.numbered_sets(parameter_sets(normalized))
-    if ladder is None:
-        keyed = keyed_for(sets.select(*bs.KEY).distinct())
-        ladder = bs.ladder(keyed)
-    picks = bs.sample_numbered_sets(sets, ladder)
-    if score_to_rating is None:
-        picks = picks.withColumn("rating", F.col("score").cast("int"))
-    else:
-        picks = picks.join(score_to_rating, "puzzle_id")
-    pick = F.struct(F.col("rating").isNull(), "rating", "puzzle_id", "tier", F.col("score").cast("int").alias("score"))
-    answers = picks.groupBy("set").agg(F.array_sort(F.collect_list(pick)).alias("picks")).select(
-        "set", *[F.col(f"picks.{name}").alias(name) for name in PICK])
+    samples = bs.sample_numbered_sets(sets, ladder or bs.ladder(keyed_for(sets.select(*bs.KEY).distinct())))
+    answers = bs.in_order(samples).withColumn("rating", F.col("score"))
+    if score_to_rating is not None:
+        picks = answers.select("set", F.explode(F.arrays_zip("puzzle_id", "tier", "score")).alias("pick")).select("set", "pick.*")
+        pick = F.struct(F.col("rating").isNull(), "rating", "puzzle_id", "tier", "score")
+        answers = picks.join(score_to_rating, "puzzle_id").groupBy("set").agg(F.array_sort(F.collect_list(pick)).alias("picks")).select(
+            "set", *[F.col(f"picks.{name}").alias(name) for name in PICK])
     asked = normalized.select("request_id", *bs.PARAMS).join(sets, bs.PARAMS).select("request_id", "set")
     return asked.join(answers, "set").select("request_id", *PICK)
 
@@ -110,20 +106,22 @@ class PreparedCatalogue:
 
     def __init__(self, puzzles: DataFrame):
         self.bounds = rating_bounds(puzzles).checkpoint(eager=True)
-        counts, lowest = bs.ladder(bs.keyed_candidates_from_tags(puzzles, None))
-        self.ladder = counts, lowest.checkpoint(eager=True)
+        rungs, lowest = bs.ladder(bs.keyed_candidates_from_tags(puzzles, None))
+        self.ladder = rungs.checkpoint(eager=True), lowest.checkpoint(eager=True)
 
 
 def request_selection_by_links(requests: DataFrame, puzzles: DataFrame, theme_links: DataFrame,
-                               opening_links: DataFrame) -> DataFrame:
+                               opening_links: DataFrame, current: bool = False) -> DataFrame:
     """Every request's selection as the link tables answer it: matched and
-    bucketed on the deciding copied rating, returned with the stored one."""
+    bucketed on the deciding copied rating, returned with the stored one.
+    ``current`` says that every link has its puzzle's rating, none if the puzzle
+    is unknown: then the copied rating is the stored one."""
     normalized = normalize_requests(requests, puzzles)
     stored = puzzles.select("puzzle_id", "rating")
     sel = select_for_requests(
         normalized,
-        lambda keys: bs.keyed_candidates_from_links(puzzles, theme_links, opening_links, keys),
-        score_to_rating=stored)
+        lambda keys: bs.keyed_candidates_from_links(puzzles, theme_links, opening_links, keys, current),
+        score_to_rating=None if current else stored)
     return each_pick(sel.withColumnRenamed("score", "link_rating"))
 
 

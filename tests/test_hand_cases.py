@@ -55,6 +55,13 @@ def test_batch_sampler_collects_bucket_picks_once(spark):
     assert plan.count("collect_list(") == 1
 
 
+def test_a_sample_takes_many_puzzles_of_one_rating_as_one_row(spark):
+    puzzles = flat(spark, [(f"p{i:02d}", 1000) for i in range(50)] + [("q", 1300)])
+    sets = bs.numbered_sets(spark.createDataFrame([("t", "", 1000, 1400, 40)], "theme string, opening string, min_rating int, max_rating int, n_puzzles int"))
+    rows = bs.sample_numbered_sets(sets, bs.ladder(bs.keyed_candidates_from_tags(puzzles, sets.select(*bs.KEY)))).collect()
+    assert sorted((row["score"], len(row["ids"]), row["first"]) for row in rows) == [(1000, 39, True), (1300, 1, True)]
+
+
 def test_bucket_geometry_last_bucket_takes_the_remainder():
     assert sampling.bucket_geometry(1000, 1059, 30) == (1, 30)
     assert sampling.bucket_geometry(1000, 1400, 100) == (13, 30)
