@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fianchetto.operators import catalog as cat
 from fianchetto.operators import requests as rq
-from fianchetto.plans.catalog import OPENINGS, THEMES, snapshot_refresh
+from fianchetto.operators.records import normalize_valid
+from fianchetto.plans.catalog import snapshot_refresh
 from fianchetto.plans.load import CATALOG_TABLES, ingested, initial_catalog, merge_batch, publish_catalog
 from fianchetto.session import new_run_dir
 from fianchetto.sources import tables
@@ -26,12 +27,12 @@ def release(spark: SparkSession, folder: str, root: str) -> VersionedStore:
     """
     store = tables.catalog_store(spark, root)
     feed = tables.feed(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    loaded = merge_batch(store.read_all(CATALOG_TABLES) or initial_catalog(spark, folder), feed)
+    state = store.read_all(CATALOG_TABLES) or initial_catalog(spark, folder)
+    loaded = merge_batch(state, feed)
     puzzles = loaded["puzzles"].persist(StorageLevel.MEMORY_AND_DISK)
-    flat = cat.to_flat_form(puzzles)
     try:
-        for name, tags in (("theme_links", THEMES), ("opening_links", OPENINGS)):
-            links = cat.backfill_link_ratings(cat.backfill_links(loaded[name], flat, *tags), flat, tags[1])
+        for name, tags in (("theme_links", ("themes", "theme")), ("opening_links", ("openings", "opening"))):
+            links = cat.refreshed_links(state[name], normalize_valid(feed), puzzles, *tags)
             loaded[name] = links.withColumn("seq", F.lit(None).cast("bigint"))
         publish_catalog(store, {**loaded, "puzzles": puzzles}, note="release")
     finally:
@@ -47,7 +48,7 @@ def catalog_release(spark: SparkSession, folder: str, root: str | None = None) -
     release(spark, folder, root)
     return rq.request_selection_by_links(
         tables.requests(spark, folder), tables.stored_puzzles(spark, root), tables.theme_links(spark, root),
-        tables.opening_links(spark, root)).drop("link_rating")
+        tables.opening_links(spark, root), current=True).drop("link_rating")
 
 
 def release_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from collections import defaultdict
 
 from fianchetto.operators import catalog as cat
+from fianchetto.operators.records import normalize_valid
 from fianchetto.plans import catalog, load, release, select
 from fianchetto.plans.sql import statement
 from fianchetto.sources import tables
+from fianchetto.sources.store import VersionedStore
 from tests.compare import duck_rows, spark_rows
 from tests.conftest import data_dir, duck
 
@@ -51,6 +53,23 @@ def test_a_loaded_and_migrated_catalogue_is_filtered_and_sampled(spark, scratch)
     assert select.stratified_sample(spark, scratch).count() == 20
 
 
+def test_links_are_refreshed_as_by_three_steps(spark):
+    path = data_dir("odd")
+    state, feed = load.initial_catalog(spark, path), tables.feed(spark, path)
+    loaded = load.merge_batch(state, feed)
+    flat = cat.to_flat_form(loaded["puzzles"])
+    for name, tokens, text, tag in (("theme_links", "themes", "themes", "theme"), ("opening_links", "openings", "opening_tags", "opening")):
+        steps = cat.backfill_link_ratings(cat.backfill_links(loaded[name], flat, text, tag), flat, tag)
+        assert spark_rows(cat.refreshed_links(state[name], normalize_valid(feed), loaded["puzzles"], tokens, tag)) == spark_rows(steps)
+
+
+def test_publishing_leaves_a_kept_table_in_storage(spark, scratch):
+    kept = spark.range(10).persist()
+    VersionedStore(spark, scratch).publish({"numbers": kept}, {"numbers": ["id"]})
+    assert kept.storageLevel.useMemory
+    kept.unpersist()
+
+
 def selections(con):
     found = defaultdict(dict)
     for request, _, puzzle, rating, _ in con.execute(statement("request_selection")).fetchall():
