@@ -20,6 +20,7 @@ from fianchetto.operators.profile import rating_bounds
 
 DEFAULT_PUZZLES = 20
 PICK = ["puzzle_id", "rating", "tier", "score"]
+SHARED = ["set", "leads"]
 
 
 def normalize_requests(requests: DataFrame, puzzles: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def parameter_sets(normalized: DataFrame) -> DataFrame:
 
 
 def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataFrame | None = None,
-                        ladder: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                        ladder: tuple[DataFrame, DataFrame] | None = None, shared: bool = False) -> DataFrame:
     """The selection of every request that has one, as one row with a list per
     column: ``puzzle_id``, ``rating``, ``tier`` and ``score`` of its picks.
 
@@ -61,7 +62,9 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
     selection moves as one small row, not as up to 100.  The distinct parameter
     sets are checkpointed into the shared checkpoint folder once; the keyed
     candidates (a fan-out of the catalogue) are never materialised.  Scores are
-    the puzzles' ratings unless ``score_to_rating`` gives others.
+    the puzzles' ratings unless ``score_to_rating`` gives others.  With ``shared``
+    rows also say which ``set`` of equal requests they belong to, and one of
+    each ``leads`` it.
     """
     sets = bs.numbered_sets(parameter_sets(normalized))
     samples = bs.sample_numbered_sets(sets, ladder or bs.ladder(keyed_for(sets.select(*bs.KEY).distinct())))
@@ -72,29 +75,34 @@ def select_for_requests(normalized: DataFrame, keyed_for, score_to_rating: DataF
         answers = picks.join(score_to_rating, "puzzle_id").groupBy("set").agg(F.array_sort(F.collect_list(pick)).alias("picks")).select(
             "set", *[F.col(f"picks.{name}").alias(name) for name in PICK])
     asked = normalized.select("request_id", *bs.PARAMS).join(sets, bs.PARAMS).select("request_id", "set")
-    return asked.join(answers, "set").select("request_id", *PICK)
+    if not shared:
+        return asked.join(answers, "set").select("request_id", *PICK)
+    asked = asked.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    leaders = asked.groupBy("set").agg(F.min("row").alias("leader"))
+    return asked.join(answers.join(leaders, "set"), "set").select("request_id", *PICK, "set", (F.col("row") == F.col("leader")).alias("leads"))
 
 
 def each_pick(selections: DataFrame) -> DataFrame:
     """One row per request and pick, with its ``position`` from 1, of
     selections that have a row per request."""
-    lists = F.arrays_zip(*[name for name in selections.columns if name != "request_id"])
+    lists = F.arrays_zip(*[name for name in selections.columns if name not in ("request_id", *SHARED)])
     return selections.select("request_id", F.posexplode(lists).alias("before", "pick")).select(
         "request_id", (F.col("before") + 1).cast("int").alias("position"), "pick.*")
 
 
 def request_selection(requests: DataFrame, puzzles: DataFrame, prepared: "PreparedCatalogue | None" = None,
-                      by_request: bool = False) -> DataFrame:
+                      by_request: bool = False, shared: bool = False) -> DataFrame:
     """Every request's selection, judged on the puzzles' own tags.  With
     ``prepared`` the catalogue side is taken from it instead of being built
-    for these requests.  With ``by_request`` a selection is one row of lists."""
+    for these requests.  With ``by_request`` a selection is one row of lists;
+    ``shared`` is that of :func:`select_for_requests`."""
     if prepared is None:
         normalized = normalize_requests(requests, puzzles)
-        sel = select_for_requests(normalized, lambda keys: bs.keyed_candidates_from_tags(puzzles, keys))
+        sel = select_for_requests(normalized, lambda keys: bs.keyed_candidates_from_tags(puzzles, keys), shared=shared)
     else:
         normalized = normalize_requests(requests, puzzles, prepared.bounds)
-        sel = select_for_requests(normalized, None, ladder=prepared.ladder)
-    sel = sel.select("request_id", "puzzle_id", "rating", "tier")
+        sel = select_for_requests(normalized, None, ladder=prepared.ladder, shared=shared)
+    sel = sel.select("request_id", "puzzle_id", "rating", "tier", *(SHARED if shared else []))
     return sel if by_request else each_pick(sel)
 
 
@@ -179,17 +187,30 @@ def latest_saves(saved: DataFrame, requests: DataFrame) -> DataFrame:
         ["request_id", "position", "saved_at"])
 
 
-def export_selection(requests: DataFrame, saved: DataFrame, puzzles: DataFrame,
-                     fresh: DataFrame) -> DataFrame:
-    """The selection each request exports: its latest save, restricted to
-    puzzles still in the catalogue and renumbered, else its row of ``fresh``."""
+def saved_selection(requests: DataFrame, saved: DataFrame, puzzles: DataFrame) -> DataFrame:
+    """The latest save of each request that has one, restricted to puzzles
+    still in the catalogue and renumbered."""
     stored = puzzles.select("puzzle_id", "rating")
     kept = latest_saves(saved, requests).join(stored, "puzzle_id")
     renum = kept.withColumn("position", F.row_number().over(
         Window.partitionBy("request_id").orderBy("position", "puzzle_id")).cast("int"))
-    saved_sel = renum.select("request_id", "position", "puzzle_id", "rating", F.lit("saved").alias("source"))
-    fresh_sel = each_pick(fresh.select("request_id", "puzzle_id", "rating").join(saved_sel.select("request_id").distinct(), "request_id", "left_anti")) \
-        .select("request_id", "position", "puzzle_id", "rating", F.lit("fresh").alias("source"))
+    return renum.select("request_id", "position", "puzzle_id", "rating", F.lit("saved").alias("source"))
+
+
+def without_save(fresh: DataFrame, saved_sel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that take a fresh selection, with their ``set``, and the
+    selection of each set, from ``shared`` rows. Lists move once per set."""
+    return (fresh.select("request_id", "set").join(saved_sel.select("request_id").distinct(), "request_id", "left_anti"),
+            fresh.where("leads").select("set", "puzzle_id", "rating"))
+
+
+def export_selection(requests: DataFrame, saved: DataFrame, puzzles: DataFrame,
+                     fresh: DataFrame) -> DataFrame:
+    """The selection each request exports: its saved one if there is one, else
+    its row of ``fresh``, which has ``shared`` rows."""
+    saved_sel = saved_selection(requests, saved, puzzles)
+    asked, lists = without_save(fresh, saved_sel)
+    fresh_sel = each_pick(asked.join(lists, "set")).select("request_id", "position", "puzzle_id", "rating", F.lit("fresh").alias("source"))
     return saved_sel.unionByName(fresh_sel)
 
 

@@ -19,6 +19,20 @@ from fianchetto.operators.board import solution_line
 PUZZLES_PER_PAGE = 2
 
 
+def described(puzzles: DataFrame, solutions: DataFrame | None = None) -> DataFrame:
+    """What the sheets say about each puzzle, whoever gets it."""
+    trigger = F.try_element_at(tokens("moves"), F.lit(1))
+    black = (chess.black_to_play(F.col("fen")) + F.when(trigger.isNotNull(), 1).otherwise(0)) % 2 == 1
+    shown = puzzles.select("puzzle_id", black.alias("black"), trigger.alias("trigger"),
+                           *([solution_line().alias("solution")] if solutions is None else []))
+    return shown if solutions is None else shown.join(solutions, "puzzle_id")
+
+
+def summaries(normalized: DataFrame) -> DataFrame:
+    summary = filter_summary(F.col("theme"), F.col("opening"), F.col("min_rating"), F.col("max_rating"))
+    return normalized.select("request_id", summary.alias("summary"))
+
+
 def sheet_lines(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame,
                 solutions: DataFrame | None = None) -> DataFrame:
     """Every row of ``selection`` with all that a worksheet or an answer key
@@ -30,18 +44,25 @@ def sheet_lines(selection: DataFrame, normalized: DataFrame, puzzles: DataFrame,
     are sorted by request within each task.  ``solutions`` (``puzzle_id,
     solution``) may give other solution lines than coordinate notation.
     """
-    trigger = F.try_element_at(tokens("moves"), F.lit(1))
-    black = (chess.black_to_play(F.col("fen")) + F.when(trigger.isNotNull(), 1).otherwise(0)) % 2 == 1
-    shown = puzzles.select("puzzle_id", black.alias("black"), trigger.alias("trigger"),
-                           *([solution_line().alias("solution")] if solutions is None else []))
-    if solutions is not None:
-        shown = shown.join(solutions, "puzzle_id")
-    summary = filter_summary(F.col("theme"), F.col("opening"), F.col("min_rating"), F.col("max_rating"))
-    return (selection.join(shown, "puzzle_id").join(normalized.select("request_id", summary.alias("summary")), "request_id")
+    shown = described(puzzles, solutions)
+    return (selection.join(shown, "puzzle_id").join(summaries(normalized), "request_id")
             .withColumn("set_size", F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("int"))
             .sortWithinPartitions("request_id", "position"))
 
 
+def shared_lines(asked: DataFrame, lists: DataFrame, normalized: DataFrame, puzzles: DataFrame) -> DataFrame:
+    """The same columns for requests that share selections: ``asked`` has each
+    request's ``set``, and ``lists`` the ``puzzle_id`` and ``rating`` lists of
+    every set. Picks meet their puzzles once per set, however many requests
+    have it, and a described selection moves as one row."""
+    picks = lists.select("set", F.posexplode(F.arrays_zip("puzzle_id", "rating")).alias("before", "pick")).select(
+        "set", (F.col("before") + 1).cast("int").alias("position"), "pick.*")
+    line = F.struct("position", "puzzle_id", "rating", "black", "trigger", "solution")
+    sheet = picks.join(described(puzzles), "puzzle_id").groupBy("set").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    return asked.join(summaries(normalized), "request_id").join(sheet, "set").select(
+        "request_id", "summary", F.size("lines").alias("set_size"), F.inline("lines"))
+
+
 def worksheet(lines: DataFrame) -> DataFrame:
     n = F.col("position")
     return lines.select(

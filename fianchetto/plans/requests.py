@@ -27,11 +27,11 @@ def request_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def _selections_root(spark: SparkSession, folder: str) -> str:
     """Where the selections for the present requests and puzzles are published."""
-    return f"{shared_dir(spark)}/fianchetto/selections-by-request/{tables.tables_state(spark, folder, ['requests', 'stored_puzzles'])}"
+    return f"{shared_dir(spark)}/fianchetto/shared-selections/{tables.tables_state(spark, folder, ['requests', 'stored_puzzles'])}"
 
 
 def _publish_selections(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_table(spark, "selections", rq.request_selection(*_load(spark, folder), None, True),
+    return publish_table(spark, "selections", rq.request_selection(*_load(spark, folder), None, True, True),
                          store_root=_selections_root(spark, folder))
 
 
@@ -87,16 +87,24 @@ def _export_inputs(spark, folder):
     return requests, puzzles, normalized, export_selection(spark, folder)
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What the sheets say about every exported pick. Equal requests without a
+    save have equal sheets, which are described once."""
+    requests, puzzles = _load(spark, folder)
+    normalized = rq.normalize_requests(requests, puzzles)
+    saved = rq.saved_selection(requests, tables.saved_picks(spark, folder), puzzles)
+    fresh = rq.without_save(published_selection(spark, folder), saved)
+    return sheets.sheet_lines(saved, normalized, puzzles).drop("source").unionByName(sheets.shared_lines(*fresh, normalized, puzzles))
+
+
 def worksheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One worksheet table for all requests, written and read back."""
-    _, puzzles, normalized, selection = _export_inputs(spark, folder)
-    return publish_table(spark, "worksheet_rows", sheets.worksheet_rows(selection, normalized, puzzles))
+    return publish_table(spark, "worksheet_rows", sheets.worksheet(_lines(spark, folder)))
 
 
 def answer_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One answer-key table for all requests, written and read back."""
-    _, puzzles, normalized, selection = _export_inputs(spark, folder)
-    return publish_table(spark, "answer_key_rows", sheets.answer_key_rows(selection, normalized, puzzles))
+    return publish_table(spark, "answer_key_rows", sheets.answer_key(_lines(spark, folder)))
 
 
 def answer_key_san(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fianchetto.operators import board as board_ops
 from fianchetto.operators import requests as request_ops
+from fianchetto.operators import sheets
 from fianchetto.plans import board, catalog, feed, load, requests, select
 from fianchetto.plans.sql import statement
 from fianchetto.sources import tables
@@ -177,6 +178,20 @@ def test_a_selection_moves_as_one_row(spark):
     assert stored.count() == asked < requests.request_selection(spark, path).count()
 
 
+def test_equal_requests_share_a_described_selection(spark):
+    path = data_dir("sf0.001")
+    asked, puzzles = tables.requests(spark, path), tables.stored_puzzles(spark, path)
+    twice = asked.unionByName(asked.withColumn("request_id", F.concat("request_id", F.lit("-again"))))
+    normalized = request_ops.normalize_requests(twice, puzzles)
+    stored = request_ops.request_selection(twice, puzzles, None, True, True).persist()
+    takers, lists = request_ops.without_save(stored, spark.createDataFrame([], "request_id string"))
+    assert takers.count() >= 2 * lists.count() > 0
+    lines = sheets.shared_lines(takers, lists, normalized, puzzles)
+    each = sheets.sheet_lines(request_ops.each_pick(stored).drop("tier"), normalized, puzzles)
+    assert spark_rows(lines.select(*each.columns)) == spark_rows(each)
+    stored.unpersist()
+
+
 def test_selection_changes_count_each_kind(spark):
     """Made-up selections: one puzzle stays, one gets another rating, one goes, two come."""
     lists = "request_id string, puzzle_id array<string>, rating array<int>"
